@@ -6,13 +6,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # 1970-01-05 was a Monday; weekday counts are taken relative to it.
-_MONDAY = F.lit("1970-01-05").cast("date")
+MONDAY_ORIGIN = "1970-01-05"
 
 
 def weekdays_through(d: Column) -> Column:
     """Number of Monday-to-Friday dates from 1970-01-05 up to ``d`` inclusive (a counter
     whose differences give weekdays in a half-open date range; negative before 1970)."""
-    n = F.datediff(d, _MONDAY)
+    n = F.datediff(d, F.lit(MONDAY_ORIGIN).cast("date"))
     return F.floor(n / 7) * 5 + F.least(F.pmod(n, F.lit(7)) + 1, F.lit(5))
 
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # The seven payment channels of the core-banking feed, in their canonical spelling.
 CHANNELS = ("card_pos", "card_online", "transfer", "direct_debit", "atm", "fee", "interest")
@@ -46,7 +49,12 @@ def _fold_name(s: str | None) -> str | None:
     return " ".join(s.lower().split())
 
 
-@pandas_udf("string")
+# Ship this module's Python helpers to executors by value, so the UDF runs on workers
+# where the package itself is not installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+@pandas_udf(StringType())
 def fold_name(names: pd.Series) -> pd.Series:
     """Name key for matching: NFKC, accents removed, lower case, white space collapsed.
 

@@ -110,12 +110,12 @@ def asof_join(
     )
     carry = (
         wanted_buckets.unionByName(last_per_bucket)
-        .withColumn("_c", F.last("_r", ignorenulls=True).over(before_bucket))
+        .withColumn("_carry", F.last("_r", ignorenulls=True).over(before_bucket))
         .where(F.col("_kind") == 0)
-        .select(*by, "_b", "_c")
+        .select(*by, "_b", "_carry")
     )
 
-    joined = matched.join(carry, on=[*by, "_b"], how="left").withColumn("_hit", F.coalesce("_m", "_c"))
+    joined = matched.join(carry, on=[*by, "_b"], how="left").withColumn("_hit", F.coalesce("_m", "_carry"))
     if tolerance_seconds is not None:
         too_old = F.col("_hit._t") < F.col(f"_l.{left_time}") - F.expr(f"INTERVAL {int(tolerance_seconds)} SECONDS")
         joined = joined.withColumn("_hit", F.when(too_old, F.lit(None)).otherwise(F.col("_hit")))

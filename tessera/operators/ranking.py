@@ -26,3 +26,54 @@ def running_total(df: DataFrame, by: Sequence[str], order: Sequence[str | Column
     resolved by the order's later keys)."""
     w = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return df.withColumn(name, F.sum(value).over(w))
+
+
+def bucketed_running(
+    df: DataFrame,
+    by: Sequence[str],
+    bucket: Column,
+    order: Sequence[str | Column],
+    value: str,
+    with_min: bool = False,
+) -> DataFrame:
+    """Running sum (``_cum``), running count (``_seq``) and optionally the running minimum
+    of the running sum (``_cummin``, counting the empty prefix as 0; ``_prevmin`` the same
+    before the current row) of ``value`` within ``by`` in ``order``.
+
+    ``bucket`` must be monotone in ``order`` (for example the month of a timestamp that
+    leads the order). Rows are windowed per ``(by, bucket)``, so a key holding a large
+    share of the data is spread over its buckets; each bucket then adds the carry of all
+    earlier buckets, taken from a table with one row per key and bucket.
+    """
+    by = list(by)
+    d = df.withColumn("_bk", bucket)
+    inner = Window.partitionBy(*by, "_bk").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    d = d.withColumn("_icum", F.sum(value).over(inner)).withColumn("_iseq", F.count(F.lit(1)).over(inner))
+    aggs = [F.sum(value).alias("_bsum"), F.count(F.lit(1)).alias("_bcnt")]
+    if with_min:
+        before_row = Window.partitionBy(*by, "_bk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        d = d.withColumn("_imin", F.min("_icum").over(inner)).withColumn("_iminp", F.min("_icum").over(before_row))
+        aggs.append(F.min("_icum").alias("_bmin"))
+    per_bucket = d.groupBy(*by, "_bk").agg(*aggs)
+    before = Window.partitionBy(*by).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_bucket.select(
+        *by,
+        "_bk",
+        *([F.col("_bmin")] if with_min else []),
+        F.coalesce(F.sum("_bsum").over(before), F.lit(0)).alias("_off"),
+        F.coalesce(F.sum("_bcnt").over(before), F.lit(0)).alias("_offn"),
+    )
+    if with_min:
+        # Lowest running sum reached in any earlier bucket: each bucket's own minimum
+        # shifted by its offset, then a running minimum over earlier buckets.
+        carry = carry.withColumn("_absmin", F.col("_bmin") + F.col("_off")).withColumn(
+            "_pmin", F.min("_absmin").over(before)
+        ).drop("_bmin", "_absmin")
+    out = d.join(carry, [*by, "_bk"], "left")
+    out = out.withColumn("_cum", F.col("_off") + F.col("_icum")).withColumn("_seq", F.col("_offn") + F.col("_iseq"))
+    if with_min:
+        carried = F.least(F.lit(0), F.coalesce(F.col("_pmin"), F.lit(0)))
+        out = out.withColumn("_cummin", F.least(carried, F.col("_off") + F.col("_imin"))).withColumn(
+            "_prevmin", F.least(carried, F.coalesce(F.col("_off") + F.col("_iminp"), carried))
+        )
+    return out.drop("_bk", "_icum", "_iseq", "_imin", "_iminp", "_off", "_offn", "_pmin")

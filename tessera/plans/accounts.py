@@ -256,9 +256,9 @@ def cdc_out_of_order_report(spark: SparkSession, root: str) -> DataFrame:
         .agg(
             F.sum("_copies").alias("n_rows"),
             F.count(F.lit(1)).alias("n_changes"),
-            F.count(F.when("_ooo", 1)).alias("n_out_of_order"),
-            F.count(F.when("_same", 1)).alias("n_same_instant"),
-            F.count(F.when("_noop", 1)).alias("n_noop"),
+            F.count(F.when(F.col("_ooo"), 1)).alias("n_out_of_order"),
+            F.count(F.when(F.col("_same"), 1)).alias("n_same_instant"),
+            F.count(F.when(F.col("_noop"), 1)).alias("n_noop"),
         )
         .withColumn("n_redelivered", F.col("n_rows") - F.col("n_changes"))
         .where("n_redelivered > 0 OR n_out_of_order > 0 OR n_same_instant > 0 OR n_noop > 0")
