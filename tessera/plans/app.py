@@ -339,3 +339,38 @@ def shared_device_clusters(spark: SparkSession, root: str) -> DataFrame:
     sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
     devices = edges.join(labels, "account_id").groupBy("cluster_id").agg(F.count_distinct("device_id").alias("n_devices"))
     return labels.join(sizes, "cluster_id").join(devices, "cluster_id").select("account_id", "cluster_id", "cluster_size", "n_devices")
+
+
+def last_app_event_before_entry(spark: SparkSession, root: str) -> DataFrame:
+    """For each booked entry, the account's latest app event at or before booking time
+    (ties on event_time: greatest event_id), with no look-back limit (as-of join)."""
+    from tessera.operators.joins import asof_join
+    from tessera.plans.ledger import booked_entries
+
+    entries = booked_entries(spark, root).select("entry_id", "account_id", "booked_at")
+    ev = (
+        Tables(spark, root).app_events.where(F.col("account_id").isNotNull())
+        .select("account_id", "event_id", "event_type", "event_time")
+        .dropDuplicates(["event_id"])
+    )
+    return asof_join(
+        entries, ev, ["account_id"], "booked_at", "event_time", ["event_id", "event_type"], prefer=[F.col("event_id")]
+    ).select("entry_id", "account_id", "booked_at", "event_id", "event_type", "event_time")
+
+
+# Reference SQL (DuckDB dialect): brute-force as-of match of entries to app events.
+LAST_APP_EVENT_BEFORE_ENTRY_SQL = """
+WITH clean AS (
+  SELECT * FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY entry_id ORDER BY ingested_at DESC, source_file DESC, line_no DESC) AS rn
+    FROM ledger_entries) WHERE rn = 1 AND status = 'booked'
+),
+ev AS (SELECT DISTINCT account_id, event_id, event_type, event_time FROM app_events WHERE account_id IS NOT NULL),
+m AS (
+  SELECT c.entry_id, ev.event_id, ev.event_type, ev.event_time,
+         ROW_NUMBER() OVER (PARTITION BY c.entry_id ORDER BY ev.event_time DESC, ev.event_id DESC) AS k
+  FROM clean c JOIN ev ON ev.account_id = c.account_id AND ev.event_time <= c.booked_at
+)
+SELECT c.entry_id, c.account_id, c.booked_at, m.event_id, m.event_type, m.event_time
+FROM clean c LEFT JOIN m ON c.entry_id = m.entry_id AND m.k = 1
+"""
