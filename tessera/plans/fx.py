@@ -112,3 +112,18 @@ SELECT e.entry_id, e.currency, e.amount,
        CAST(e.amount AS DOUBLE) / (CASE WHEN upper(trim(e.currency)) = 'EUR' THEN 1.0 ELSE m.rate END) AS amount_eur
 FROM clean e LEFT JOIN m ON e.entry_id = m.entry_id AND m.k = 1
 """
+
+FX_DAILY_OHLC_SQL = """
+WITH q AS (
+  SELECT upper(trim(currency)) AS currency, CAST(quoted_at AS DATE) AS day, quoted_at, rate, quote_id,
+         CASE source WHEN 'feed_a' THEN 0 WHEN 'feed_b' THEN 1 ELSE 2 END AS src,
+         (rate IS NOT NULL AND rate > 0) AS ok
+  FROM fx_rates
+)
+SELECT currency, day,
+       arg_min(rate, (quoted_at, src, quote_id)) FILTER (WHERE ok) AS open,
+       MAX(rate) FILTER (WHERE ok) AS high, MIN(rate) FILTER (WHERE ok) AS low,
+       arg_max(rate, (quoted_at, -src, -quote_id)) FILTER (WHERE ok) AS close,
+       COUNT(*) FILTER (WHERE ok) AS n_quotes, COUNT(*) FILTER (WHERE NOT ok OR ok IS NULL) AS n_bad
+FROM q GROUP BY ALL
+"""

@@ -334,3 +334,29 @@ booked AS (SELECT * FROM clean WHERE status = 'booked')
 """
 
 LEDGER_ENTRY_DEDUP_SQL = "WITH " + CLEAN_LEDGER_CTE + " SELECT * FROM clean"
+
+LATE_ARRIVALS_REPORT_SQL = """
+WITH first AS (
+  SELECT entry_id, arg_min(booked_at, (ingested_at, source_file, line_no)) AS booked_at, MIN(ingested_at) AS first_arrival
+  FROM ledger_entries GROUP BY entry_id
+),
+d AS (SELECT CAST(booked_at AS DATE) AS day,
+             (epoch_us(first_arrival) - epoch_us(booked_at)) / 3600e6 AS delay_hours FROM first)
+SELECT day, COUNT(*) AS n_entries, COUNT(*) FILTER (WHERE delay_hours > 48) AS n_late,
+       COUNT(*) FILTER (WHERE delay_hours > 48) / COUNT(*) AS late_share, MAX(delay_hours) AS max_delay_hours
+FROM d GROUP BY day
+"""
+
+ENTRY_SEQUENCE_GAPS_SQL = """
+WITH lines AS (SELECT DISTINCT source_file, line_no FROM ledger_entries WHERE line_no > 1
+               UNION SELECT DISTINCT source_file, 1 FROM ledger_entries),
+n AS (SELECT source_file, line_no, LEAD(line_no) OVER (PARTITION BY source_file ORDER BY line_no) AS nxt FROM lines)
+SELECT source_file, CAST(line_no + 1 AS INTEGER) AS gap_from, CAST(nxt - 1 AS INTEGER) AS gap_to,
+       CAST(nxt - line_no - 1 AS INTEGER) AS n_missing
+FROM n WHERE nxt - line_no > 1
+"""
+
+MERCHANTS_WITHOUT_ENTRIES_SQL = """
+SELECT merchant_id, merchant_name FROM merchants m
+WHERE NOT EXISTS (SELECT 1 FROM ledger_entries l WHERE l.merchant_id = m.merchant_id)
+"""

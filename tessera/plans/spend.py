@@ -451,3 +451,87 @@ def heavy_hitter_merchants(spark: SparkSession, root: str, share: float = 0.01)
 
 
 
+
+
+def _booked_cte() -> str:
+    from tessera.plans.ledger import CLEAN_LEDGER_CTE
+
+    return CLEAN_LEDGER_CTE
+
+
+# Reference SQL (DuckDB dialect) for jobs whose result plain SQL states exactly.
+ACCOUNT_RUNNING_BALANCE_SQL = "WITH " + _booked_cte() + """
+SELECT entry_id, account_id, booked_at, amount,
+       ROW_NUMBER() OVER w AS entry_seq, SUM(amount) OVER w AS running_total
+FROM booked WINDOW w AS (PARTITION BY account_id ORDER BY booked_at, entry_id ROWS UNBOUNDED PRECEDING)
+"""
+
+FIRST_LAST_ENTRY_PER_ACCOUNT_SQL = "WITH " + _booked_cte() + """
+SELECT account_id, COUNT(*) AS n_entries,
+       arg_min(entry_id, (booked_at, entry_id)) AS first_entry_id, MIN(booked_at) AS first_booked_at,
+       arg_min(amount, (booked_at, entry_id)) AS first_amount,
+       arg_max(entry_id, (booked_at, entry_id)) AS last_entry_id, MAX(booked_at) AS last_booked_at,
+       arg_max(amount, (booked_at, entry_id)) AS last_amount
+FROM booked GROUP BY account_id
+"""
+
+MODE_CHANNEL_PER_ACCOUNT_SQL = "WITH " + _booked_cte() + """,
+per AS (SELECT account_id, lower(trim(channel)) AS c, COUNT(*) AS n FROM booked WHERE channel IS NOT NULL GROUP BY ALL)
+SELECT account_id, arg_min(c, (-n, c)) AS top_channel, MAX(n) AS n_top, SUM(n) AS n_entries, COUNT(*) AS n_channels
+FROM per GROUP BY account_id
+"""
+
+MERCHANT_MONTHLY_SUMMARY_SQL = "WITH " + _booked_cte() + """
+SELECT merchant_id, strftime(booked_at, '%Y-%m') AS month, COUNT(*) AS n_entries, COUNT(DISTINCT account_id) AS n_accounts,
+       -SUM(amount) AS total_spend, median(-CAST(amount AS DOUBLE)) AS median_spend, MAX(-amount) AS max_spend
+FROM booked WHERE merchant_id IS NOT NULL AND currency = 'EUR' GROUP BY ALL
+"""
+
+RETAINED_ACCOUNTS_SQL = "WITH " + _booked_cte() + """,
+g AS (SELECT account_id,
+             COUNT(*) FILTER (WHERE strftime(booked_at, '%Y-%m') = '2026-05') AS n_a,
+             COUNT(*) FILTER (WHERE strftime(booked_at, '%Y-%m') = '2026-06') AS n_b
+      FROM booked GROUP BY account_id)
+SELECT account_id, CASE WHEN n_a > 0 AND n_b > 0 THEN 'both' WHEN n_a > 0 THEN 'only_a' ELSE 'only_b' END AS set_name, n_a, n_b
+FROM g WHERE n_a > 0 OR n_b > 0
+"""
+
+AMOUNT_HISTOGRAM_SQL = "WITH " + _booked_cte() + """,
+x AS (SELECT -amount AS x FROM booked WHERE upper(trim(currency)) = 'EUR' AND amount < 0),
+b AS (SELECT CASE WHEN x < 0 THEN 0 WHEN x >= 500 THEN 51 ELSE CAST(floor(x / 10) AS INTEGER) + 1 END AS bin FROM x),
+bins AS (SELECT CAST(range AS INTEGER) AS bin FROM range(0, 52))
+SELECT bins.bin, CASE WHEN bins.bin = 0 THEN NULL ELSE (bins.bin - 1) * 10 END AS bin_lo,
+       CASE WHEN bins.bin = 51 THEN NULL ELSE bins.bin * 10 END AS bin_hi, COUNT(b.bin) AS n
+FROM bins LEFT JOIN b ON bins.bin = b.bin GROUP BY bins.bin
+"""
+
+
+def _enriched_ctes() -> str:
+    from tessera.plans.enriched import ENRICHED_CTES
+
+    return ENRICHED_CTES
+
+
+SPEND_SUBTOTALS_SQL = "WITH " + _enriched_ctes() + """
+SELECT region_name, branch_code, lower(trim(channel)) AS channel,
+       CAST(GROUPING(region_name, branch_code, lower(trim(channel))) AS INTEGER) AS grouping_level,
+       COUNT(*) AS n_entries, SUM(amount) AS net_amount, -SUM(CASE WHEN amount < 0 THEN amount ELSE 0 END) AS debit_total
+FROM enriched WHERE status = 'booked' AND currency = 'EUR'
+GROUP BY GROUPING SETS ((region_name, branch_code), (region_name), (lower(trim(channel))), ())
+"""
+
+CATEGORY_SPEND_SHARE_SQL = "WITH " + _enriched_ctes() + """,
+per AS (SELECT region_name, mcc_group, COUNT(*) AS n_entries, -SUM(amount) AS spend
+        FROM enriched WHERE status = 'booked' AND upper(trim(currency)) = 'EUR' AND amount < 0 GROUP BY ALL)
+SELECT region_name, mcc_group, n_entries, spend,
+       CAST(spend AS DOUBLE) / SUM(CAST(spend AS DOUBLE)) OVER (PARTITION BY region_name) AS share_of_region,
+       CAST(spend AS DOUBLE) / SUM(CAST(spend AS DOUBLE)) OVER (PARTITION BY mcc_group) AS share_of_group
+FROM per
+"""
+
+TOP_MERCHANTS_PER_GROUP_SQL = "WITH " + _enriched_ctes() + """,
+per AS (SELECT mcc_group, merchant_id, any_value(merchant_name) AS merchant_name, -SUM(amount) AS total_spend, COUNT(*) AS n_entries
+        FROM enriched WHERE status = 'booked' AND currency = 'EUR' AND merchant_id IS NOT NULL AND mcc_group IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY mcc_group ORDER BY total_spend DESC, merchant_id) AS merchant_rank FROM per)
+SELECT mcc_group, merchant_rank, merchant_id, merchant_name, total_spend, n_entries FROM r WHERE merchant_rank <= 5
+"""
