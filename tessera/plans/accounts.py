@@ -351,3 +351,16 @@ cur AS (
 """
 
 ACCOUNT_UPSERT_CURRENT_SQL = "WITH " + CURRENT_ACCOUNTS_CTE + " SELECT * FROM cur"
+
+COERCE_CREDIT_LIMITS_SQL = """
+WITH c AS (SELECT DISTINCT * FROM account_changes),
+t AS (SELECT change_id, account_id, credit_limit, regexp_replace(credit_limit, '^\\s+|\\s+$', '', 'g') AS t FROM c),
+p AS (SELECT *, CASE
+        WHEN regexp_full_match(t, '[0-9]+(\\.[0-9]{1,2})?') THEN TRY_CAST(t AS DECIMAL(18,2))
+        WHEN regexp_full_match(t, '[0-9]{1,3}(,[0-9]{3})+(\\.[0-9]{1,2})?') THEN TRY_CAST(replace(t, ',', '') AS DECIMAL(18,2))
+        WHEN regexp_full_match(t, '[0-9]+,[0-9]{1,2}') THEN TRY_CAST(replace(t, ',', '.') AS DECIMAL(18,2)) END AS v FROM t)
+SELECT change_id, account_id, credit_limit AS credit_limit_raw,
+       CASE WHEN t IS NULL OR t = '' THEN 0 ELSE coalesce(v, 0) END AS credit_limit,
+       CASE WHEN t IS NULL OR t = '' THEN 'missing' WHEN v IS NOT NULL THEN 'parsed' ELSE 'defaulted' END AS coercion
+FROM p
+"""

@@ -374,3 +374,59 @@ m AS (
 SELECT c.entry_id, c.account_id, c.booked_at, m.event_id, m.event_type, m.event_time
 FROM clean c LEFT JOIN m ON c.entry_id = m.entry_id AND m.k = 1
 """
+
+
+_IP_NUMBER_SQL = """
+  CASE WHEN regexp_full_match(trim(client_ip, ' \t\n\r'), '[0-9]{1,3}\\.[0-9]{1,3}\\.[0-9]{1,3}\\.[0-9]{1,3}')
+        AND CAST(split_part(trim(client_ip, ' \t\n\r'), '.', 1) AS INTEGER) <= 255
+        AND CAST(split_part(trim(client_ip, ' \t\n\r'), '.', 2) AS INTEGER) <= 255
+        AND CAST(split_part(trim(client_ip, ' \t\n\r'), '.', 3) AS INTEGER) <= 255
+        AND CAST(split_part(trim(client_ip, ' \t\n\r'), '.', 4) AS INTEGER) <= 255
+       THEN CAST(split_part(trim(client_ip, ' \t\n\r'), '.', 1) AS BIGINT) * 16777216
+          + CAST(split_part(trim(client_ip, ' \t\n\r'), '.', 2) AS BIGINT) * 65536
+          + CAST(split_part(trim(client_ip, ' \t\n\r'), '.', 3) AS BIGINT) * 256
+          + CAST(split_part(trim(client_ip, ' \t\n\r'), '.', 4) AS BIGINT) END
+"""
+
+# Reference SQL (DuckDB dialect): events located by a brute-force range join.
+EVENT_IP_GEOLOCATION_SQL = """
+WITH ev AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY event_id ORDER BY received_at) AS rn FROM app_events) WHERE rn = 1),
+n AS (SELECT event_id, client_ip, """ + _IP_NUMBER_SQL + """ AS ip_num FROM ev)
+SELECT n.event_id, n.client_ip, n.ip_num, arg_min(b.block_id, b.block_id) AS block_id,
+       arg_min(b.country, b.block_id) AS country, arg_min(b.city, b.block_id) AS city
+FROM n LEFT JOIN ip_blocks b ON n.ip_num BETWEEN b.ip_from AND b.ip_to
+GROUP BY n.event_id, n.client_ip, n.ip_num
+"""
+
+LOGIN_STREAKS_SQL = """
+WITH d AS (SELECT account_id, CAST(event_time AS DATE) AS day, COUNT(DISTINCT event_id) AS n
+           FROM app_events WHERE event_type = 'login' AND account_id IS NOT NULL GROUP BY ALL),
+g AS (SELECT *, day - CAST(ROW_NUMBER() OVER (PARTITION BY account_id ORDER BY day) AS INTEGER) AS grp FROM d)
+SELECT account_id, MIN(day) AS streak_start, MAX(day) AS streak_end,
+       CAST(MAX(day) - MIN(day) + 1 AS INTEGER) AS n_days, SUM(n) AS n_logins
+FROM g GROUP BY account_id, grp
+"""
+
+DAILY_ACTIVE_ACCOUNTS_SQL = """
+WITH d AS (SELECT DISTINCT account_id, CAST(event_time AS DATE) AS day
+           FROM app_events WHERE event_type = 'login' AND account_id IS NOT NULL),
+cal AS (SELECT CAST(unnest(generate_series(MIN(day), MAX(day), INTERVAL 1 DAY)) AS DATE) AS day FROM d)
+SELECT cal.day,
+       (SELECT COUNT(DISTINCT account_id) FROM d WHERE d.day = cal.day) AS dau,
+       (SELECT COUNT(DISTINCT account_id) FROM d WHERE d.day BETWEEN cal.day - 6 AND cal.day) AS wau,
+       (SELECT COUNT(DISTINCT account_id) FROM d WHERE d.day BETWEEN cal.day - 27 AND cal.day) AS mau
+FROM cal
+"""
+
+IMPOSSIBLE_TRAVEL_LOGINS_SQL = """
+WITH ev AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY event_id ORDER BY received_at) AS rn FROM app_events)
+            WHERE rn = 1 AND event_type = 'login' AND account_id IS NOT NULL),
+n AS (SELECT event_id, account_id, event_time, """ + _IP_NUMBER_SQL + """ AS ip_num FROM ev),
+loc AS (SELECT n.event_id, n.account_id, n.event_time, arg_min(b.country, b.block_id) AS country
+        FROM n JOIN ip_blocks b ON n.ip_num BETWEEN b.ip_from AND b.ip_to GROUP BY ALL),
+p AS (SELECT *, LAG(event_id) OVER w AS prev_event_id, LAG(country) OVER w AS prev_country, LAG(event_time) OVER w AS prev_time
+      FROM loc WINDOW w AS (PARTITION BY account_id ORDER BY event_time, event_id))
+SELECT event_id, account_id, event_time, country, prev_event_id, prev_country,
+       (epoch_us(event_time) - epoch_us(prev_time)) / 60e6 AS minutes_since
+FROM p WHERE prev_country <> country AND (epoch_us(event_time) - epoch_us(prev_time)) / 60e6 <= 120
+"""

@@ -27,6 +27,11 @@ CASES = [
     (spend.spend_subtotals, spend.SPEND_SUBTOTALS_SQL),
     (spend.category_spend_share, spend.CATEGORY_SPEND_SHARE_SQL),
     (spend.top_merchants_per_group, spend.TOP_MERCHANTS_PER_GROUP_SQL),
+    (app.event_ip_geolocation, app.EVENT_IP_GEOLOCATION_SQL),
+    (app.login_streaks, app.LOGIN_STREAKS_SQL),
+    (app.daily_active_accounts, app.DAILY_ACTIVE_ACCOUNTS_SQL),
+    (app.impossible_travel_logins, app.IMPOSSIBLE_TRAVEL_LOGINS_SQL),
+    (accounts.coerce_credit_limits, accounts.COERCE_CREDIT_LIMITS_SQL),
 ]
 
 
