@@ -39,7 +39,7 @@ def pick_per_key(
         F.struct(*[F.col(c) for c in cols]).alias("_row"),
     )
     chooser = F.max(packed) if pick == "max" else F.min(packed)
-    out =df.groupBy(*keys).agg(chooser.alias("_pick"), *extra_aggs)
+    out = df.groupBy(*keys).agg(chooser.alias("_pick"), *extra_aggs)
     extra_cols = [c for c in out.columns if c not in set(keys) | {"_pick"}]
     return out.select(*[F.col(f"_pick._row.{c}").alias(c) for c in cols], *extra_cols)
 

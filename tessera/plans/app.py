@@ -15,7 +15,7 @@ from tessera.functions.network import ipv4_number
 from tessera.operators.graph import connected_components
 from tessera.operators.joins import broadcast_if_bounded, range_join
 from tessera.operators.latest import pick_per_key
-from tessera.operators.ranking import bucketed_running
+from tessera.operators.ranking import bucketed_previous, bucketed_running
 from tessera.sources.tables import Tables
 
 # IPv4 blocks are cut into /16 bins (65,536 addresses) for the range join.
@@ -113,9 +113,8 @@ def impossible_travel_logins(spark: SparkSession, root: str, max_minutes: int =
     located = locate_ips(logins.select("event_id", "account_id", "event_time", "client_ip"), t.ip_blocks).where(
         F.col("country").isNotNull()
     )
-    w = Window.partitionBy("account_id").orderBy("event_time", "event_id")
-    prev = F.lag(F.struct("event_id", "event_time", "country")).over(w)
-    j = located.withColumn("_p", prev)
+    # The previous located login per account, split by day so a busy account is not one sort.
+    j = bucketed_previous(located, ["account_id"], F.to_date("event_time"), ["event_time", "event_id"], ["country"], name="_p")
     minutes = (F.unix_micros(F.col("event_time").cast("timestamp")) - F.unix_micros(F.col("_p.event_time").cast("timestamp"))) / 6e7
     return (
         j.withColumn("minutes_since", minutes)
@@ -273,13 +272,20 @@ def app_funnel(spark: SparkSession, root: str) -> DataFrame:
 def sessions(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
     """Per device, sessions of events less than ``gap_minutes`` apart (a gap of exactly
     ``gap_minutes`` starts a new session): device_id, session_start, last_event_at,
-    n_events, n_logins."""
-    w = Window.partitionBy("device_id").orderBy("event_time", "event_id")
+    n_events, n_logins.
+
+    The previous event and the running session number are both computed per device and
+    day with carries between days, so a device with a large share of the events is
+    spread over its days instead of being one sorted partition.
+    """
+    order = ["event_time", "event_id"]
+    day = F.to_date("event_time")
     gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
-    new = F.coalesce(F.lag("event_time").over(w) + gap <= F.col("event_time"), F.lit(True))
-    s = events.withColumn("_new", new.cast("int"))
-    s = s.withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    return s.groupBy("device_id", "_sid").agg(
+    s = bucketed_previous(events, ["device_id"], day, order, [])
+    new = F.coalesce(F.col("_prev.event_time") + gap <= F.col("event_time"), F.lit(True))
+    s = s.withColumn("_new", new.cast("int")).drop("_prev")
+    s = bucketed_running(s, ["device_id"], day, order, "_new")
+    return s.groupBy("device_id", F.col("_cum").alias("_sid")).agg(
         F.min("event_time").alias("session_start"),
         F.max("event_time").alias("last_event_at"),
         F.count_distinct("event_id").alias("n_events"),

@@ -15,7 +15,7 @@ from tessera.functions.calendar import month_start, month_text, months_between_s
 from tessera.functions.text import CHANNELS, channel, is_card, is_eur
 from tessera.operators.joins import broadcast_if_bounded
 
-from tessera.operators.ranking import bucketed_running, top_n
+from tessera.operators.ranking import bucketed_running, top_n, trailing_sums
 from tessera.plans.enriched import enriched_ledger, merchant_lookup
 from tessera.plans.ledger import booked_entries
 from tessera.sources.tables import Tables
@@ -63,17 +63,22 @@ def running_balance_floored(spark: SparkSession, root: str) -> DataFrame:
 
 def rolling_30day_spend(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
     """Per card entry, the account's card spend over the trailing ``days`` of booking
-    time (the interval (t - days, t], entries at the same instant included)."""
+    time (the interval (t - days, t], entries at the same instant included).
+
+    The trailing sums are computed once per account and instant from entry and expiry
+    changes (see :func:`trailing_sums`), split by month, then joined back to the entries
+    on (account, instant), so an account with a large share of the entries is spread
+    over many tasks rather than sorted in one.
+    """
     b = booked_entries(spark, root).where(is_card() & (F.col("currency") == "EUR"))
-    micros = F.unix_micros(F.col("booked_at").cast("timestamp"))
-    span = days * 86_400 * 1_000_000
-    w = Window.partitionBy("account_id").orderBy(micros).rangeBetween(-(span - 1), 0)
-    return b.select(
+    sums = trailing_sums(b, ["account_id"], "booked_at", ["amount"], days * 86_400)
+    e = b.select("entry_id", "account_id", "booked_at", F.unix_micros(F.col("booked_at").cast("timestamp")).alias("_t"))
+    return e.join(sums, ["account_id", "_t"]).select(
         "entry_id",
         "account_id",
         "booked_at",
-        _money(-F.sum("amount").over(w)).alias("spend_30d"),
-        F.count(F.lit(1)).over(w).alias("n_30d"),
+        _money(-F.col("_sum_amount")).alias("spend_30d"),
+        F.col("_n").alias("n_30d"),
     )
 
 
@@ -442,7 +447,8 @@ def heavy_hitter_merchants(spark: SparkSession, root: str, share: float = 0.01)
     """
     b = booked_entries(spark, root)
     per = b.groupBy("merchant_id").agg(F.count(F.lit(1)).alias("est_entries"))
-    total = F.sum("est_entries").over(Window.partitionBy())
+    # The grand total is a scalar subquery: its own partial count, never one partition.
+    total = per.select(F.sum("est_entries")).scalar()
     return (
         per.withColumn("_n", total)
         .where(F.col("merchant_id").isNotNull() & (F.col("est_entries") >= F.lit(share) * F.col("_n")))
@@ -466,6 +472,14 @@ SELECT entry_id, account_id, booked_at, amount,
 FROM booked WINDOW w AS (PARTITION BY account_id ORDER BY booked_at, entry_id ROWS UNBOUNDED PRECEDING)
 """
 
+ROLLING_30DAY_SPEND_SQL = "WITH " + _booked_cte() + """,
+card AS (SELECT *, epoch_us(booked_at) AS t FROM booked
+         WHERE lower(trim(channel)) IN ('card_pos', 'card_online') AND currency = 'EUR')
+SELECT entry_id, account_id, booked_at,
+       CAST(-SUM(amount) OVER w AS DECIMAL(18, 2)) AS spend_30d, COUNT(*) OVER w AS n_30d
+FROM card WINDOW w AS (PARTITION BY account_id ORDER BY t RANGE BETWEEN 2591999999999 PRECEDING AND CURRENT ROW)
+"""
+
 FIRST_LAST_ENTRY_PER_ACCOUNT_SQL = "WITH " + _booked_cte() + """
 SELECT account_id, COUNT(*) AS n_entries,
        arg_min(entry_id, (booked_at, entry_id)) AS first_entry_id, MIN(booked_at) AS first_booked_at,

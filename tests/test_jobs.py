@@ -166,3 +166,36 @@ def test_deletion_variants_find_every_close_pair(spark):
 
     close = {(x, y) for x, y in itertools.combinations(sorted(names), 2) if lev(x, y) <= 2}
     assert close <= cand
+
+
+def test_sessions_match_brute_force(spark):
+    import random
+
+    rnd = random.Random(17)
+    t0 = dt.datetime(2025, 3, 1, 22, 0)
+    rows = []
+    for i in range(250):
+        t = t0 + dt.timedelta(minutes=rnd.choice([0, 5, 29, 30, 31, 90]) * rnd.randint(0, 12))
+        rows.append((i, rnd.choice(["d1", "d2", "d3"]), t, rnd.choice(["login", "view"])))
+    # Same instant twice on one device, a gap of exactly 30 minutes and a row without a time.
+    rows += [(500, "d1", t0, "login"), (501, "d4", t0, "view"), (502, "d4", t0 + dt.timedelta(minutes=30), "view")]
+    rows.append((503, "d2", None, "login"))
+    df = spark.createDataFrame(rows, "event_id long, device_id string, event_time timestamp_ntz, event_type string")
+    got = [(r.device_id, r.session_start, r.last_event_at, r.n_events, r.n_logins) for r in app.sessions(df).collect()]
+    want = []
+    gap = dt.timedelta(minutes=30)
+    for d in sorted({r[1] for r in rows}):
+        ordered = sorted((r for r in rows if r[1] == d), key=lambda r: (r[2] is not None, r[2] or t0, r[0]))
+        cur, prev = [], None
+        groups = []
+        for r in ordered:
+            if prev is None or prev[2] is None or r[2] is None or prev[2] + gap <= r[2]:
+                cur = []
+                groups.append(cur)
+            cur.append(r)
+            prev = r
+        for g in groups:
+            times = [r[2] for r in g if r[2] is not None]
+            want.append((d, min(times) if times else None, max(times) if times else None, len(g),
+                         sum(1 for r in g if r[3] == "login")))
+    assert sorted(got, key=repr) == sorted(want, key=repr)

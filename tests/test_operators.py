@@ -10,7 +10,7 @@ from tessera.functions.network import ipv4_number
 from tessera.operators.graph import connected_components, follow_parents
 from tessera.operators.joins import asof_join, range_join
 from tessera.operators.latest import pick_per_key
-from tessera.operators.ranking import bucketed_running, top_n
+from tessera.operators.ranking import bucketed_previous, bucketed_running, top_n, trailing_sums
 
 T0 = dt.datetime(2025, 1, 1)
 
@@ -145,3 +145,46 @@ def test_follow_parents_statuses(spark):
     assert got[5] == ("cycle", [5, 6])
     assert got[7] == ("cycle", [7, 5, 6])
     assert got[8] == ("cycle", [8])
+
+
+def test_bucketed_previous_matches_lag(spark):
+    rnd = random.Random(11)
+    rows = [
+        (i, rnd.choice(["a", "b", None]), T0 + dt.timedelta(hours=rnd.randint(0, 24 * 9)), rnd.choice(["x", "y", None]))
+        for i in range(300)
+    ]
+    # A row without a time sorts first within its key, as in a window.
+    rows.append((999, "a", None, "z"))
+    df = spark.createDataFrame(rows, "id long, k string, t timestamp_ntz, v string")
+    got = bucketed_previous(df, ["k"], F.to_date("t"), ["t", "id"], ["v"])
+    got = {r.id: (r._prev.id, r._prev.v) if r._prev else None for r in got.collect()}
+    want = {}
+    for k in {r[1] for r in rows}:
+        ordered = sorted((r for r in rows if r[1] == k), key=lambda r: (r[2] is not None, r[2] or T0, r[0]))
+        prev = None
+        for r in ordered:
+            want[r[0]] = (prev[0], prev[3]) if prev else None
+            prev = r
+    assert got == want
+
+
+def test_trailing_sums_match_brute_force(spark):
+    rnd = random.Random(13)
+    span = 3 * 86_400
+    rows = []
+    for i in range(400):
+        t = T0 + dt.timedelta(hours=rnd.randint(0, 24 * 20))
+        rows.append((i, rnd.choice([1, 2, None]), t, rnd.choice([rnd.randint(-50, 50), None])))
+    # An entry exactly one span after another: the earlier one has left the interval.
+    rows += [(1000, 1, T0, 7), (1001, 1, T0 + dt.timedelta(seconds=span), 5)]
+    df = spark.createDataFrame(rows, "id long, k long, t timestamp_ntz, v long")
+    got = trailing_sums(df, ["k"], "t", ["v"], span, bucket_seconds=86_400)
+    epoch = dt.datetime(1970, 1, 1)
+    got = {(r.k, r._t): (r._n, r._sum_v) for r in got.collect()}
+    want = {}
+    for _, k, t, _ in rows:
+        inside = [r for r in rows if r[1] == k and t - dt.timedelta(seconds=span) < r[2] <= t]
+        vals = [r[3] for r in inside if r[3] is not None]
+        us = (t - epoch) // dt.timedelta(microseconds=1)
+        want[(k, us)] = (len(inside), sum(vals) if vals else None)
+    assert got == want
