@@ -136,7 +136,8 @@ def trailing_sums(
 ) -> DataFrame:
     """Per distinct ``(by, time_col)`` instant (``_t``, microseconds since the epoch of
     ``time_col`` read as a timestamp), the sums of ``values`` and the row count (``_n``)
-    over the trailing interval ``(t - span, t]``, as ``_sum_<value>`` columns.
+    over the trailing interval ``(t - span, t]``, as ``_sum_<value>`` columns. Rows
+    without a time have no interval and are left out.
 
     Each instant contributes +v at ``t`` and -v at ``t + span`` (when it leaves the
     interval), so the trailing sum at ``t`` is the running sum of these changes up to and
@@ -148,7 +149,7 @@ def trailing_sums(
     span = int(span_seconds) * 1_000_000
     # Per value, the sum of its non-null entries and their count: a trailing sum over only
     # nulls is null, as with SQL SUM.
-    per = df.groupBy(*by, us.alias("_t")).agg(
+    per = df.where(us.isNotNull()).groupBy(*by, us.alias("_t")).agg(
         F.count(F.lit(1)).alias("_dn"),
         *[F.coalesce(F.sum(v), F.lit(0)).alias(f"_d{i}") for i, v in enumerate(values)],
         *[F.count(v).alias(f"_c{i}") for i, v in enumerate(values)],

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tessera.functions.text import channel
 from tessera.operators.latest import pick_per_key
 from tessera.operators.profile import approx_profile, exact_profile
+from tessera.operators.ranking import bucketed_previous
 from tessera.sources.tables import SCHEMAS, Tables
 
 LEDGER_COLUMNS = [f.name for f in SCHEMAS["ledger_entries"].fields]
@@ -223,30 +224,26 @@ def late_arrivals_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def entry_sequence_gaps(spark: SparkSession, root: str) -> DataFrame:
+def entry_sequence_gaps(spark: SparkSession, root: str, lines_per_bucket: int = 1 << 16) -> DataFrame:
     """Ranges of line numbers missing from each export file (line 1 is the header).
 
-    Distinct line numbers per file, then ``lead`` finds the next present line: a jump
-    of more than one is a gap. The window is per file, and a file is bounded by what
-    the exporter writes, so no single key can grow with the feed.
+    Distinct line numbers per file, each paired with the previous present line: a jump
+    of more than one is a gap. The pairing runs per file and block of
+    ``lines_per_bucket`` line numbers, with the last line of the previous block carried
+    in, so one very large file is spread over many tasks.
     """
-    from pyspark.sql.window import Window
-
     lines = Tables(spark, root).ledger_entries.select("source_file", "line_no").distinct()
     # A virtual line 1 makes a gap that starts at line 2 visible.
     starts = lines.select("source_file").distinct().withColumn("line_no", F.lit(1))
-    w = Window.partitionBy("source_file").orderBy("line_no")
-    return (
-        lines.where(F.col("line_no") > 1)
-        .unionByName(starts)
-        .withColumn("_next", F.lead("line_no").over(w))
-        .where(F.col("_next") - F.col("line_no") > 1)
-        .select(
-            "source_file",
-            (F.col("line_no") + 1).cast("int").alias("gap_from"),
-            (F.col("_next") - 1).cast("int").alias("gap_to"),
-            (F.col("_next") - F.col("line_no") - 1).cast("int").alias("n_missing"),
-        )
+    present = lines.where(F.col("line_no") > 1).unionByName(starts)
+    block = F.floor(F.col("line_no") / F.lit(int(lines_per_bucket)))
+    paired = bucketed_previous(present, ["source_file"], block, ["line_no"], [])
+    prev = F.col("_prev.line_no")
+    return paired.where(F.col("line_no") - prev > 1).select(
+        "source_file",
+        (prev + 1).cast("int").alias("gap_from"),
+        (F.col("line_no") - 1).cast("int").alias("gap_to"),
+        (F.col("line_no") - prev - 1).cast("int").alias("n_missing"),
     )
 
 

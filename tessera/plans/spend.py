@@ -73,7 +73,7 @@ def rolling_30day_spend(spark: SparkSession, root: str, days: int = 30) -> DataF
     b = booked_entries(spark, root).where(is_card() & (F.col("currency") == "EUR"))
     sums = trailing_sums(b, ["account_id"], "booked_at", ["amount"], days * 86_400)
     e = b.select("entry_id", "account_id", "booked_at", F.unix_micros(F.col("booked_at").cast("timestamp")).alias("_t"))
-    return e.join(sums, ["account_id", "_t"]).select(
+    return e.join(sums, ["account_id", "_t"], "left").select(
         "entry_id",
         "account_id",
         "booked_at",

@@ -199,3 +199,41 @@ def test_sessions_match_brute_force(spark):
             want.append((d, min(times) if times else None, max(times) if times else None, len(g),
                          sum(1 for r in g if r[3] == "login")))
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_dispute_history_features_equal_plain_windows(spark, data_dir):
+    from pyspark.sql.window import Window
+
+    from tessera.functions.text import is_card
+    from tessera.plans import models
+
+    for scale in ("sf0.01", "odd"):
+        root = os.path.join(data_dir, scale)
+        e = ledger.clean_ledger(spark, root).where(is_card())
+        secs = F.unix_seconds(F.col("booked_at").cast("timestamp"))
+        size = F.abs(F.col("amount").cast("double"))
+        by_row = Window.partitionBy("account_id").orderBy(secs, "entry_id")
+        earlier = by_row.rowsBetween(Window.unboundedPreceding, -1)
+        day_before = Window.partitionBy("account_id").orderBy(secs).rangeBetween(-86_400, -1)
+        want = e.select(
+            "entry_id",
+            F.log1p(F.count(F.lit(1)).over(earlier).cast("double")).alias("w_prior"),
+            F.coalesce(F.log1p(F.try_divide(size, F.avg(size).over(earlier))), F.lit(0.0)).alias("w_rel"),
+            F.log1p(F.count(F.lit(1)).over(day_before).cast("double")).alias("w_24h"),
+            F.coalesce(F.log1p((secs - F.lag(secs).over(by_row)).cast("double")), F.lit(20.0)).alias("w_gap"),
+        )
+        got = models.dispute_features(spark, root)
+        j = got.join(want, "entry_id", "full")
+        pairs = [("log_prior_entries", "w_prior"), ("rel_amount", "w_rel"), ("log_entries_24h", "w_24h"), ("log_gap_s", "w_gap")]
+        off = " OR ".join(f"NOT (abs(coalesce({a}, -1e9) - coalesce({b}, -1e9)) < 1e-9)" for a, b in pairs)
+        assert j.count() == want.count()
+        assert j.where(off).count() == 0
+
+
+def test_dispute_model_beats_chance_on_held_out_period(spark, data_dir):
+    from tessera.plans import models
+
+    report = models.dispute_model_report(spark, os.path.join(data_dir, "sf0.01"))
+    # Entries booked after the training cut-off are never seen in fitting.
+    assert report["test_auc"] > 0.6
+    assert report["train_auc"] >= report["test_auc"] - 0.05

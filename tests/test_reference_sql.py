@@ -41,3 +41,11 @@ CASES = [
 def test_job_matches_reference_sql(spark, data_dir, job, sql, scale):
     root = os.path.join(data_dir, scale)
     assert_same_rows(spark_rows(job(spark, root)), duck_rows(duck_connect(root), sql))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_sequence_gaps_with_small_line_blocks(spark, data_dir, scale):
+    # Blocks of seven lines make almost every pairing cross a block boundary.
+    root = os.path.join(data_dir, scale)
+    got = spark_rows(ledger.entry_sequence_gaps(spark, root, lines_per_bucket=7))
+    assert_same_rows(got, duck_rows(duck_connect(root), ledger.ENTRY_SEQUENCE_GAPS_SQL))
