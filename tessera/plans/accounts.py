@@ -9,6 +9,8 @@ by batch in any split, as long as deletions are kept as tombstones.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -26,24 +28,26 @@ CURRENT_COLUMNS = ["account_id", *TRACKED, "last_changed_at", "last_change_id"]
 STATE_BUCKETS = 64
 
 
-def latest_changes(changes: DataFrame) -> DataFrame:
+def latest_changes(changes: DataFrame, tracked: Sequence[str] = TRACKED) -> DataFrame:
     """Per account, the change with the greatest (changed_at, change_id), deletes included."""
-    return pick_per_key(changes.select(*CHANGE_COLUMNS), ["account_id"], ["changed_at", "change_id"], pick="max")
+    cols = ["change_id", "account_id", "op", "changed_at", *tracked]
+    return pick_per_key(changes.select(*cols), ["account_id"], ["changed_at", "change_id"], pick="max")
 
 
-def to_current(latest: DataFrame) -> DataFrame:
+def to_current(latest: DataFrame, tracked: Sequence[str] = TRACKED) -> DataFrame:
     return latest.where(F.col("op") != "D").select(
-        "account_id", *TRACKED, F.col("changed_at").alias("last_changed_at"), F.col("change_id").alias("last_change_id")
+        "account_id", *tracked, F.col("changed_at").alias("last_changed_at"), F.col("change_id").alias("last_change_id")
     )
 
 
-def current_accounts_from(changes: DataFrame) -> DataFrame:
-    return to_current(latest_changes(changes))
+def current_accounts_from(changes: DataFrame, tracked: Sequence[str] = TRACKED) -> DataFrame:
+    return to_current(latest_changes(changes, tracked), tracked)
 
 
-def current_accounts(spark: SparkSession, root: str) -> DataFrame:
-    """The current accounts table: one row per account whose deciding change is not a D."""
-    return current_accounts_from(Tables(spark, root).account_changes)
+def current_accounts(spark: SparkSession, root: str, tracked: Sequence[str] = TRACKED) -> DataFrame:
+    """The current accounts table: one row per account whose deciding change is not a D.
+    ``tracked`` limits the attribute columns carried (default: all)."""
+    return current_accounts_from(Tables(spark, root).account_changes, tracked)
 
 
 def account_upsert_current(spark: SparkSession, root: str) -> DataFrame:
@@ -301,7 +305,7 @@ def dormant_accounts(spark: SparkSession, root: str, as_of: str = "2026-07-01 00
     cutoff = F.to_timestamp_ntz(F.lit(as_of))
     start = cutoff - F.expr(f"INTERVAL {int(days)} DAYS")
     activity = (
-        booked_entries(spark, root)
+        booked_entries(spark, root, ["account_id", "booked_at"])
         .where(F.col("booked_at") < cutoff)
         .groupBy("account_id")
         .agg(
@@ -309,7 +313,7 @@ def dormant_accounts(spark: SparkSession, root: str, as_of: str = "2026-07-01 00
             F.max(F.when(F.col("booked_at") >= start, 1)).alias("_recent"),
         )
     )
-    cur = current_accounts(spark, root).select("account_id", "status", "tier")
+    cur = current_accounts(spark, root, ["status", "tier"]).select("account_id", "status", "tier")
     return (
         cur.join(activity, "account_id", "left")
         .where(F.col("_recent").isNull())
@@ -321,7 +325,7 @@ def account_balance_rank(spark: SparkSession, root: str) -> DataFrame:
     """Rank accounts by latest balance within their branch."""
     snaps = Tables(spark, root).balance_snapshots
     bal = pick_per_key(snaps.select("account_id", "snapshot_date", "balance"), ["account_id"], ["snapshot_date", "balance"])
-    cur = current_accounts(spark, root).select("account_id", "branch_code")
+    cur = current_accounts(spark, root, ["branch_code"]).select("account_id", "branch_code")
     j = bal.join(cur, "account_id")
     by_balance = Window.partitionBy("branch_code").orderBy(F.col("balance").desc())
     total = Window.partitionBy("branch_code").orderBy(F.col("balance").desc(), "account_id")

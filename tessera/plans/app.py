@@ -353,7 +353,7 @@ def last_app_event_before_entry(spark: SparkSession, root: str) -> DataFrame:
     from tessera.operators.joins import asof_join
     from tessera.plans.ledger import booked_entries
 
-    entries = booked_entries(spark, root).select("entry_id", "account_id", "booked_at")
+    entries = booked_entries(spark, root, ["entry_id", "account_id", "booked_at"])
     ev = (
         Tables(spark, root).app_events.where(F.col("account_id").isNotNull())
         .select("account_id", "event_id", "event_type", "event_time")

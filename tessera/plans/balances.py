@@ -85,7 +85,7 @@ def balance_ledger_reconciliation(spark: SparkSession, root: str) -> DataFrame:
         F.col("_n").alias("_pn"), F.col("balance").alias("prev_balance"),
     )
     movement = (
-        booked_entries(spark, root)
+        booked_entries(spark, root, ["account_id", "value_date", "amount"])
         .where(F.col("value_date").isNotNull())
         .groupBy("account_id", F.col("value_date").alias("snapshot_date"))
         .agg(F.sum("amount").alias("movement"))

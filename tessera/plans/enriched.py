@@ -17,7 +17,7 @@ from tessera.functions.text import is_card
 from tessera.operators.joins import broadcast_if_bounded, range_join
 from tessera.operators.ranking import top_n
 from tessera.plans.accounts import current_accounts
-from tessera.plans.ledger import booked_entries, clean_ledger
+from tessera.plans.ledger import ENTRY_CORE, booked_entries, clean_ledger
 from tessera.sources.tables import Tables
 
 # Category codes are four digits; bins of 100 codes keep the range explosion small.
@@ -58,7 +58,7 @@ def merchant_mcc_group(spark: SparkSession, root: str) -> DataFrame:
 def account_regions(spark: SparkSession, root: str) -> DataFrame:
     """Current accounts with their branch and the branch's region (null when unknown)."""
     branches = broadcast_if_bounded(Tables(spark, root).branches.select("branch_code", "region_name"))
-    return current_accounts(spark, root).select("account_id", "branch_code").join(branches, "branch_code", "left")
+    return current_accounts(spark, root, ["branch_code"]).select("account_id", "branch_code").join(branches, "branch_code", "left")
 
 
 def enrich(ledger: DataFrame, spark: SparkSession, root: str) -> DataFrame:
@@ -74,7 +74,7 @@ ENRICHED_COLUMNS = [
 
 
 def enriched_ledger(spark: SparkSession, root: str) -> DataFrame:
-    return enrich(clean_ledger(spark, root), spark, root).select(*ENRICHED_COLUMNS)
+    return enrich(clean_ledger(spark, root, ENTRY_CORE), spark, root).select(*ENRICHED_COLUMNS)
 
 
 def ledger_enriched(spark: SparkSession, root: str) -> DataFrame:
@@ -89,7 +89,7 @@ def top_spenders_per_region(spark: SparkSession, root: str, n: int = 3) -> DataF
     account; the per-region ranking then forwards at most ``n`` rows per region and
     map task.
     """
-    card = booked_entries(spark, root).where(is_card() & (F.col("currency") == "EUR"))
+    card = booked_entries(spark, root, ENTRY_CORE).where(is_card() & (F.col("currency") == "EUR"))
     spend = card.groupBy("account_id").agg(
         F.count(F.lit(1)).alias("n_entries"), (-F.sum("amount")).cast("decimal(18,2)").alias("total_spend")
     )

@@ -73,7 +73,7 @@ def ledger_fx_conversion(spark: SparkSession, root: str, max_age_days: int = 7)
     time-bucketed as-of join keyed by currency, so one busy currency is spread over its
     days rather than sorted in one task.
     """
-    e = clean_ledger(spark, root).select("entry_id", "currency", "amount", "booked_at").withColumn("ccy", norm_upper("currency"))
+    e = clean_ledger(spark, root, ["entry_id", "currency", "amount", "booked_at"]).withColumn("ccy", norm_upper("currency"))
     quotes = Tables(spark, root).fx_rates.where(valid_quote()).select(
         norm_upper("currency").alias("ccy"), "quoted_at", "rate", "quote_id"
     )

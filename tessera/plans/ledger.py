@@ -7,6 +7,8 @@ The raw feed repeats whole files (identical rows) and re-sends entries with a la
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,14 +19,20 @@ from tessera.operators.ranking import bucketed_previous
 from tessera.sources.tables import SCHEMAS, Tables
 
 LEDGER_COLUMNS = [f.name for f in SCHEMAS["ledger_entries"].fields]
+# The entry columns most analytics need; the free-text and feed-bookkeeping columns are
+# left out so that they are neither scanned nor shuffled.
+ENTRY_CORE = ["entry_id", "account_id", "merchant_id", "booked_at", "amount", "currency", "channel", "status"]
 
 
-def clean_ledger_from(raw: DataFrame) -> DataFrame:
+def clean_ledger_from(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per entry_id: its latest version (greatest ingested_at, then source_file,
     then line_no), with ``versions`` = number of distinct rows of that entry.
 
     One shuffle on entry_id serves both steps: identical reloaded rows are dropped inside
     the entry's partition and the survivor is picked by a grouped max over a struct.
+    ``columns`` limits the carried columns (default: all). Spark cannot prune fields of
+    the picked struct by itself, so jobs that need a few columns name them here and the
+    scan and shuffle carry only those.
     """
     distinct_rows = raw.repartition("entry_id").dropDuplicates()
     return pick_per_key(
@@ -32,18 +40,22 @@ def clean_ledger_from(raw: DataFrame) -> DataFrame:
         ["entry_id"],
         ["ingested_at", "source_file", "line_no"],
         pick="max",
-        columns=LEDGER_COLUMNS,
+        columns=list(columns or LEDGER_COLUMNS),
         extra_aggs=[F.count(F.lit(1)).alias("versions")],
     )
 
 
-def clean_ledger(spark: SparkSession, root: str) -> DataFrame:
-    return clean_ledger_from(Tables(spark, root).ledger_entries)
+def clean_ledger(spark: SparkSession, root: str, columns: Sequence[str] | None = None) -> DataFrame:
+    return clean_ledger_from(Tables(spark, root).ledger_entries, columns)
 
 
-def booked_entries(spark: SparkSession, root: str) -> DataFrame:
-    """Booked entries of the clean ledger (status exactly 'booked')."""
-    return clean_ledger(spark, root).where(F.col("status") == "booked")
+def booked_entries(spark: SparkSession, root: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Booked entries of the clean ledger (status exactly 'booked'), optionally only
+    ``columns`` of them."""
+    if columns is None:
+        return clean_ledger(spark, root).where(F.col("status") == "booked")
+    cols = list(dict.fromkeys([*columns, "status"]))
+    return clean_ledger(spark, root, cols).where(F.col("status") == "booked").select(*columns)
 
 
 def ledger_entry_dedup(spark: SparkSession, root: str) -> DataFrame:

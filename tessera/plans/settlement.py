@@ -38,7 +38,7 @@ def settlement_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     settled = settlement_records(spark, root).groupBy("entry_id").agg(
         F.sum("amount").cast("decimal(18,2)").alias("settled_amount"), F.count(F.lit(1)).alias("settle_records")
     )
-    ledger = booked_entries(spark, root).where(is_card()).select("entry_id", (-F.col("amount")).cast("decimal(18,2)").alias("ledger_amount"))
+    ledger = booked_entries(spark, root, ["entry_id", "amount", "channel"]).where(is_card()).select("entry_id", (-F.col("amount")).cast("decimal(18,2)").alias("ledger_amount"))
     j = ledger.join(settled, "entry_id", "full")
     outcome = (
         F.when(F.col("ledger_amount").isNull(), "missing_in_ledger")

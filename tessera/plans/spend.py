@@ -17,7 +17,7 @@ from tessera.operators.joins import broadcast_if_bounded
 
 from tessera.operators.ranking import bucketed_running, top_n, trailing_sums
 from tessera.plans.enriched import enriched_ledger, merchant_lookup
-from tessera.plans.ledger import booked_entries
+from tessera.plans.ledger import ENTRY_CORE, booked_entries
 from tessera.sources.tables import Tables
 
 MONEY = "decimal(18,2)"
@@ -29,7 +29,7 @@ def _money(c):
 
 def account_running_balance(spark: SparkSession, root: str) -> DataFrame:
     """Running total of booked amounts per account in (booked_at, entry_id) order."""
-    b = booked_entries(spark, root).select("entry_id", "account_id", "booked_at", "amount")
+    b = booked_entries(spark, root, ENTRY_CORE).select("entry_id", "account_id", "booked_at", "amount")
     r = bucketed_running(b, ["account_id"], month_start("booked_at"), ["booked_at", "entry_id"], "amount")
     return r.select(
         "entry_id", "account_id", "booked_at", "amount", F.col("_seq").alias("entry_seq"), _money(F.col("_cum")).alias("running_total")
@@ -44,7 +44,7 @@ def running_balance_floored(spark: SparkSession, root: str) -> DataFrame:
     strict minimum below 0. Both are window aggregates, so the rule runs in the JVM and
     splits hot accounts by month like the plain running total.
     """
-    b = booked_entries(spark, root).where(is_eur()).select("entry_id", "account_id", "booked_at", "amount")
+    b = booked_entries(spark, root, ENTRY_CORE).where(is_eur()).select("entry_id", "account_id", "booked_at", "amount")
     month = month_start("booked_at")
     order = ["booked_at", "entry_id"]
     r = bucketed_running(b, ["account_id"], month, order, "amount", with_min=True)
@@ -70,7 +70,7 @@ def rolling_30day_spend(spark: SparkSession, root: str, days: int = 30) -> DataF
     on (account, instant), so an account with a large share of the entries is spread
     over many tasks rather than sorted in one.
     """
-    b = booked_entries(spark, root).where(is_card() & (F.col("currency") == "EUR"))
+    b = booked_entries(spark, root, ENTRY_CORE).where(is_card() & (F.col("currency") == "EUR"))
     sums = trailing_sums(b, ["account_id"], "booked_at", ["amount"], days * 86_400)
     e = b.select("entry_id", "account_id", "booked_at", F.unix_micros(F.col("booked_at").cast("timestamp")).alias("_t"))
     return e.join(sums, ["account_id", "_t"], "left").select(
@@ -84,7 +84,7 @@ def rolling_30day_spend(spark: SparkSession, root: str, days: int = 30) -> DataF
 
 def first_last_entry_per_account(spark: SparkSession, root: str) -> DataFrame:
     """First and last booked entry per account, in one grouped pass."""
-    b = booked_entries(spark, root)
+    b = booked_entries(spark, root, ENTRY_CORE)
     key = F.struct("booked_at", "entry_id", "amount")
     g = b.groupBy("account_id").agg(F.count(F.lit(1)).alias("n_entries"), F.min(key).alias("f"), F.max(key).alias("l"))
     return g.select(
@@ -101,7 +101,7 @@ def first_last_entry_per_account(spark: SparkSession, root: str) -> DataFrame:
 
 def mode_channel_per_account(spark: SparkSession, root: str) -> DataFrame:
     """Most used normalized channel per account; ties go to the alphabetically first."""
-    b = booked_entries(spark, root).where(F.col("channel").isNotNull())
+    b = booked_entries(spark, root, ENTRY_CORE).where(F.col("channel").isNotNull())
     per = b.groupBy("account_id", channel().alias("c")).agg(F.count(F.lit(1)).alias("n"))
     g = per.groupBy("account_id").agg(
         F.min(F.struct((-F.col("n")).alias("neg"), F.col("c"))).alias("top"),
@@ -125,7 +125,7 @@ def amount_histogram(spark: SparkSession, root: str, lo: int = 0, hi: int = 500,
     """
     width = (hi - lo) / bins
     x = -F.col("amount")
-    b = booked_entries(spark, root).where(is_eur() & (F.col("amount") < 0))
+    b = booked_entries(spark, root, ENTRY_CORE).where(is_eur() & (F.col("amount") < 0))
     bin_of = (
         F.when(x < lo, 0).when(x >= hi, bins + 1).otherwise(F.floor((x - lo) / F.lit(width)).cast("int") + 1)
     )
@@ -141,7 +141,7 @@ def amount_histogram(spark: SparkSession, root: str, lo: int = 0, hi: int = 500,
 def amount_outliers_zscore(spark: SparkSession, root: str, min_n: int = 10, threshold: float = 4.0) -> DataFrame:
     """Booked EUR entries more than ``threshold`` population standard deviations away
     from their account's mean (accounts with at least ``min_n`` entries)."""
-    b = booked_entries(spark, root).where(is_eur()).select("entry_id", "account_id", "booked_at", "amount")
+    b = booked_entries(spark, root, ENTRY_CORE).where(is_eur()).select("entry_id", "account_id", "booked_at", "amount")
     stats = b.groupBy("account_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(F.col("amount").cast("double")).alias("mean_amount"),
@@ -158,7 +158,7 @@ def amount_outliers_zscore(spark: SparkSession, root: str, min_n: int = 10, thre
 
 def account_monthly_statement(spark: SparkSession, root: str) -> DataFrame:
     """Monthly statement per account from its first to last active month, gaps included."""
-    b = booked_entries(spark, root).where(is_eur())
+    b = booked_entries(spark, root, ENTRY_CORE).where(is_eur())
     per = b.groupBy("account_id", month_start("booked_at").alias("month")).agg(
         F.sum(F.when(F.col("amount") > 0, F.col("amount")).otherwise(F.lit(0))).alias("credits"),
         F.sum(F.when(F.col("amount") < 0, F.col("amount")).otherwise(F.lit(0))).alias("debits"),
@@ -188,7 +188,7 @@ def account_monthly_statement(spark: SparkSession, root: str) -> DataFrame:
 
 def account_channel_pivot(spark: SparkSession, root: str) -> DataFrame:
     """Per account and month, net EUR amount per channel as one column per channel."""
-    b = booked_entries(spark, root).where((F.col("currency") == "EUR") & channel().isin(*CHANNELS))
+    b = booked_entries(spark, root, ENTRY_CORE).where((F.col("currency") == "EUR") & channel().isin(*CHANNELS))
     p = (
         b.withColumn("c", channel())
         .groupBy("account_id", month_text("booked_at").alias("month"))
@@ -199,7 +199,7 @@ def account_channel_pivot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merchant_monthly(spark: SparkSession, root: str) -> DataFrame:
-    b = booked_entries(spark, root).where(F.col("merchant_id").isNotNull() & (F.col("currency") == "EUR"))
+    b = booked_entries(spark, root, ENTRY_CORE).where(F.col("merchant_id").isNotNull() & (F.col("currency") == "EUR"))
     s = -F.col("amount")
     return b.groupBy("merchant_id", month_text("booked_at").alias("month")).agg(
         F.count(F.lit(1)).alias("n_entries"),
@@ -255,7 +255,7 @@ def merchant_pareto_abc(spark: SparkSession, root: str) -> DataFrame:
     Spend is aggregated per merchant first; the cumulative share is then a window over
     the merchant table, whose size is bounded by the merchant reference table.
     """
-    b = booked_entries(spark, root).where(F.col("merchant_id").isNotNull() & is_eur() & (F.col("amount") < 0))
+    b = booked_entries(spark, root, ENTRY_CORE).where(F.col("merchant_id").isNotNull() & is_eur() & (F.col("amount") < 0))
     per = b.groupBy("merchant_id").agg(_money(-F.sum("amount")).alias("spend"))
     order = Window.orderBy(F.col("spend").desc(), "merchant_id")
     upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -357,7 +357,7 @@ def merchant_fee_estimate(spark: SparkSession, root: str) -> DataFrame:
     """Acquiring fees per merchant and month at the fee rate of the narrowest category range."""
     t = Tables(spark, root)
     fees = broadcast_if_bounded(merchant_lookup(t.merchants, t.mcc_groups).select("merchant_id", "fee_bps"))
-    b = booked_entries(spark, root).where(is_card() & is_eur() & (F.col("amount") < 0) & F.col("merchant_id").isNotNull())
+    b = booked_entries(spark, root, ENTRY_CORE).where(is_card() & is_eur() & (F.col("amount") < 0) & F.col("merchant_id").isNotNull())
     j = b.join(fees, "merchant_id", "left").withColumn("fee_bps", F.coalesce("fee_bps", F.lit(0)))
     fee = F.round(-F.col("amount") * F.col("fee_bps") / F.lit(10000), 2)
     return j.groupBy("merchant_id", month_start("booked_at").alias("month")).agg(
@@ -370,12 +370,12 @@ def merchant_fee_estimate(spark: SparkSession, root: str) -> DataFrame:
 
 def _activity(spark: SparkSession, root: str) -> DataFrame:
     """Distinct (account, month) pairs with booked activity."""
-    return booked_entries(spark, root).select("account_id", month_start("booked_at").alias("month")).distinct()
+    return booked_entries(spark, root, ENTRY_CORE).select("account_id", month_start("booked_at").alias("month")).distinct()
 
 
 def retained_accounts(spark: SparkSession, root: str, month_a: str = "2026-05", month_b: str = "2026-06") -> DataFrame:
     """Accounts active in both months, only the first, or only the second."""
-    b = booked_entries(spark, root).withColumn("m", month_text("booked_at")).where(F.col("m").isin(month_a, month_b))
+    b = booked_entries(spark, root, ENTRY_CORE).withColumn("m", month_text("booked_at")).where(F.col("m").isin(month_a, month_b))
     g = b.groupBy("account_id").agg(
         F.count(F.when(F.col("m") == month_a, 1)).alias("n_a"), F.count(F.when(F.col("m") == month_b, 1)).alias("n_b")
     )
@@ -420,7 +420,7 @@ def cohort_retention(spark: SparkSession, root: str, end_month: str = "2026-06")
 
 def approx_distinct_accounts_per_merchant_day(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Exact entry counts and HyperLogLog estimates of distinct accounts per merchant and day."""
-    b = booked_entries(spark, root).where(F.col("merchant_id").isNotNull())
+    b = booked_entries(spark, root, ENTRY_CORE).where(F.col("merchant_id").isNotNull())
     g = b.groupBy("merchant_id", F.to_date("booked_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n_entries"), F.approx_count_distinct("account_id", rsd).alias("_approx")
     )
@@ -445,7 +445,7 @@ def heavy_hitter_merchants(spark: SparkSession, root: str, share: float = 0.01)
     task is bounded by the number of distinct merchants in it (a bounded reference
     table). The total includes entries without a merchant.
     """
-    b = booked_entries(spark, root)
+    b = booked_entries(spark, root, ENTRY_CORE)
     per = b.groupBy("merchant_id").agg(F.count(F.lit(1)).alias("est_entries"))
     # The grand total is a scalar subquery: its own partial count, never one partition.
     total = per.select(F.sum("est_entries")).scalar()
