@@ -113,14 +113,38 @@ def bucketed_previous(
     of the key's nearest earlier non-empty bucket, from a table with one row per key and
     bucket. ``order`` must be a total order within each key.
     """
+    return _bucketed_neighbour(df, by, bucket, order, fields, name, ahead=False)
+
+
+def bucketed_next(
+    df: DataFrame,
+    by: Sequence[str],
+    bucket: Column,
+    order: Sequence[str],
+    fields: Sequence[str],
+    name: str = "_next",
+) -> DataFrame:
+    """Like :func:`bucketed_previous`, but the next row (``lead``) instead."""
+    return _bucketed_neighbour(df, by, bucket, order, fields, name, ahead=True)
+
+
+def _bucketed_neighbour(df, by, bucket, order, fields, name, ahead):
     by = list(by)
     keep = list(dict.fromkeys([*order, *fields]))
     row = F.struct(*[F.col(c) for c in keep])
     d = df.withColumn("_bk", bucket)
-    inner = Window.partitionBy(*by, "_bk").orderBy(*order)
+    if ahead:
+        # Walking backwards: descending with nulls last is the exact reverse of the
+        # ascending, nulls-first order, and a bucket's last row in it is its minimum.
+        inner = Window.partitionBy(*by, "_bk").orderBy(*[F.col(c).desc_nulls_last() for c in order])
+        edge = F.min(row)
+        between = Window.partitionBy(*by).orderBy(F.col("_bk").desc_nulls_last())
+    else:
+        inner = Window.partitionBy(*by, "_bk").orderBy(*order)
+        edge = F.max(row)
+        between = Window.partitionBy(*by).orderBy("_bk")
     d = d.withColumn("_ilag", F.lag(row).over(inner))
-    last = d.groupBy(*by, "_bk").agg(F.max(row).alias("_blast"))
-    between = Window.partitionBy(*by).orderBy("_bk")
+    last = d.groupBy(*by, "_bk").agg(edge.alias("_blast"))
     carry = last.select(*by, "_bk", F.lag("_blast").over(between).alias("_carry"))
     out = _join_carry(d, carry, [*by, "_bk"])
     return out.withColumn(name, F.coalesce(F.col("_ilag"), F.col("_carry"))).drop("_bk", "_ilag", "_carry")

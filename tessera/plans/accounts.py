@@ -17,6 +17,7 @@ from pyspark.sql.utils import AnalysisException
 from pyspark.sql.window import Window
 
 from tessera.operators.latest import pick_per_key
+from tessera.operators.ranking import bucketed_next, bucketed_previous, bucketed_running
 from tessera.sources.tables import Tables
 
 TRACKED = ["holder_name", "email", "iban", "status", "tier", "branch_code", "credit_limit", "address"]
@@ -98,8 +99,31 @@ def current_from_state(spark: SparkSession, state_dir: str) -> DataFrame:
     return to_current(spark.read.parquet(state_dir).drop("_bucket"))
 
 
-def _ordered(changes: DataFrame) -> Window:
-    return Window.partitionBy("account_id").orderBy("changed_at", "change_id")
+CHANGE_ORDER = ["changed_at", "change_id"]
+
+
+def _month(c: str = "changed_at"):
+    return F.trunc(F.col(c), "month")
+
+
+def _first_timed(bounds: DataFrame) -> DataFrame:
+    """Per account, the earliest change time among ``bounds`` (one row per account)."""
+    return bounds.where(F.col("changed_at").isNotNull()).groupBy("account_id").agg(F.min("changed_at").alias("_first_t"))
+
+
+def _with_valid_to(starts: DataFrame, bounds: DataFrame) -> DataFrame:
+    """``valid_to`` of each start row: the time of the next boundary row with a time.
+
+    Starts with a time take it from their ``_next`` boundary (every later row has a
+    time, as rows without one sort first). The few starts without a time take the
+    account's first timed boundary from a table with one row per account.
+    """
+    timed = starts.where(F.col("changed_at").isNotNull()).withColumn("valid_to", F.col("_next.changed_at"))
+    untimed = starts.where(F.col("changed_at").isNull())
+    first = _first_timed(bounds).withColumnRenamed("account_id", "_a")
+    untimed = untimed.join(first, untimed["account_id"].eqNullSafe(first["_a"]), "left")
+    untimed = untimed.withColumn("valid_to", F.col("_first_t")).drop("_a", "_first_t")
+    return timed.unionByName(untimed)
 
 
 def account_history_from(changes: DataFrame) -> DataFrame:
@@ -107,23 +131,24 @@ def account_history_from(changes: DataFrame) -> DataFrame:
 
     An I or U change opens a version when no version is in force or its tracked
     attributes differ (null-safely) from the change before it; a version ends at the next
-    opening change or D. All in one window pass per account.
+    opening change or D. The previous change, the next boundary and the version number
+    are computed per account and month with carries between months, so an account with
+    a very long change log is spread over many tasks.
     """
     c = changes.dropDuplicates(["change_id"]).select(*CHANGE_COLUMNS)
-    w = _ordered(c)
+    p = bucketed_previous(c, ["account_id"], _month(), CHANGE_ORDER, ["op", *TRACKED])
     attrs = F.struct(*TRACKED)
-    prev_op = F.lag("op").over(w)
-    prev_attrs = F.lag(attrs).over(w)
+    prev_attrs = F.when(F.col("_prev").isNotNull(), F.struct(*[F.col(f"_prev.{a}").alias(a) for a in TRACKED]))
+    prev_op = F.col("_prev.op")
     opens = (F.col("op") != "D") & (prev_op.isNull() | (prev_op == "D") | ~prev_attrs.eqNullSafe(attrs))
-    flagged = c.withColumn("_opens", opens)
-    bound = F.col("_opens") | (F.col("op") == "D")
-    following = w.rowsBetween(1, Window.unboundedFollowing)
-    flagged = flagged.withColumn("valid_to", F.first(F.when(bound, F.col("changed_at")), ignorenulls=True).over(following))
-    versions = flagged.where("_opens")
-    vw = Window.partitionBy("account_id").orderBy("changed_at", "change_id")
-    return versions.select(
+    flagged = p.withColumn("_opens", opens).drop("_prev")
+    bounds = flagged.where(F.col("_opens") | (F.col("op") == "D"))
+    linked = bucketed_next(bounds, ["account_id"], _month(), CHANGE_ORDER, [])
+    versions = _with_valid_to(linked.where("_opens"), bounds).withColumn("_one", F.lit(1))
+    numbered = bucketed_running(versions, ["account_id"], _month(), CHANGE_ORDER, "_one")
+    return numbered.select(
         "account_id",
-        F.row_number().over(vw).cast("int").alias("version_no"),
+        F.col("_seq").cast("int").alias("version_no"),
         F.col("changed_at").alias("valid_from"),
         "valid_to",
         F.col("valid_to").isNull().alias("is_current"),
@@ -148,27 +173,35 @@ def refresh_history(history: DataFrame, change_log: DataFrame, new_changes: Data
 
 
 def account_status_intervals(spark: SparkSession, root: str) -> DataFrame:
-    """Pack each account's changes into intervals of unchanged (normalized) status."""
+    """Pack each account's changes into intervals of unchanged (normalized) status.
+
+    Like the history, the previous change, change numbers and next boundary are computed
+    per account and month with carries between months.
+    """
     c = Tables(spark, root).account_changes.dropDuplicates(["change_id"]).select(
         "account_id", "change_id", "op", "changed_at", F.lower(F.trim("status")).alias("s")
     )
-    w = _ordered(c)
-    prev_op = F.lag("op").over(w)
-    starts = (F.col("op") != "D") & (prev_op.isNull() | (prev_op == "D") | ~F.lag("s").over(w).eqNullSafe(F.col("s")))
-    c = c.withColumn("_start", starts).withColumn("_rn", F.row_number().over(w))
-    bound = F.col("_start") | (F.col("op") == "D")
-    following = w.rowsBetween(1, Window.unboundedFollowing)
-    c = (
-        c.withColumn("valid_to", F.first(F.when(bound, F.col("changed_at")), ignorenulls=True).over(following))
-        .withColumn("_next_rn", F.first(F.when(bound, F.col("_rn")), ignorenulls=True).over(following))
-        .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("account_id")))
-    )
-    return c.where("_start").select(
+    c = bucketed_running(c.withColumn("_one", F.lit(1)), ["account_id"], _month(), CHANGE_ORDER, "_one")
+    c = c.withColumn("_rn", F.col("_seq")).drop("_cum", "_seq", "_one")
+    c = bucketed_previous(c, ["account_id"], _month(), CHANGE_ORDER, ["op", "s"])
+    prev_op = F.col("_prev.op")
+    prev_s = F.when(F.col("_prev").isNotNull(), F.col("_prev.s"))
+    starts = (F.col("op") != "D") & (prev_op.isNull() | (prev_op == "D") | ~prev_s.eqNullSafe(F.col("s")))
+    c = c.withColumn("_start", starts).drop("_prev")
+    bounds = c.where(F.col("_start") | (F.col("op") == "D"))
+    linked = bucketed_next(bounds, ["account_id"], _month(), CHANGE_ORDER, ["_rn"])
+    out = _with_valid_to(linked.where("_start"), bounds)
+    # The last interval of an account runs to its last change: it needs the change count.
+    last = out.where(F.col("_next").isNull())
+    counts = c.groupBy("account_id").agg(F.max("_rn").alias("_n")).withColumnRenamed("account_id", "_a")
+    last = last.join(counts, last["account_id"].eqNullSafe(counts["_a"]), "left").drop("_a")
+    out = out.where(F.col("_next").isNotNull()).withColumn("_n", F.lit(None).cast("long")).unionByName(last)
+    return out.select(
         "account_id",
         F.col("s").alias("status"),
         F.col("changed_at").alias("valid_from"),
         "valid_to",
-        (F.coalesce(F.col("_next_rn"), F.col("_n") + 1) - F.col("_rn")).cast("long").alias("n_changes"),
+        (F.coalesce(F.col("_next._rn"), F.col("_n") + 1) - F.col("_rn")).cast("long").alias("n_changes"),
     )
 
 

@@ -237,3 +237,37 @@ def test_dispute_model_beats_chance_on_held_out_period(spark, data_dir):
     # Entries booked after the training cut-off are never seen in fitting.
     assert report["test_auc"] > 0.6
     assert report["train_auc"] >= report["test_auc"] - 0.05
+
+
+def _brute_history(rows):
+    out = []
+    for acct in {r[1] for r in rows}:
+        ordered = sorted((r for r in rows if r[1] == acct), key=lambda r: (r[3] is not None, r[3] or T0, r[0]))
+        opens = []
+        for i, r in enumerate(ordered):
+            prev = ordered[i - 1] if i else None
+            changed = prev is None or prev[2] is None or prev[2] == "D" or prev[4:] != r[4:]
+            opens.append(r[2] is not None and r[2] != "D" and changed)
+        bound = [o or r[2] == "D" for o, r in zip(opens, ordered)]
+        n = 0
+        for i, r in enumerate(ordered):
+            if not opens[i]:
+                continue
+            n += 1
+            later = [s[3] for s, b in zip(ordered[i + 1:], bound[i + 1:]) if b and s[3] is not None]
+            out.append((acct, n, r[3], later[0] if later else None, r[0]))
+    return sorted(out, key=repr)
+
+
+def test_history_matches_brute_force_with_untimed_changes(spark):
+    import random
+
+    rnd = random.Random(23)
+    rows = []
+    for cid in range(1, 160):
+        op = rnd.choice(["I", "U", "U", "D", None])
+        at = None if rnd.random() < 0.1 else T0 + dt.timedelta(hours=rnd.randint(0, 24 * 70))
+        rows.append(_change(cid, rnd.choice([10, 11, None]), op, at, status=rnd.choice(["active", "frozen"])))
+    df = spark.createDataFrame(rows, SCHEMAS["account_changes"])
+    got = [(r.account_id, r.version_no, r.valid_from, r.valid_to, r.opened_by) for r in accounts.account_history_from(df).collect()]
+    assert sorted(got, key=repr) == _brute_history(rows)

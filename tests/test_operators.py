@@ -10,7 +10,7 @@ from tessera.functions.network import ipv4_number
 from tessera.operators.graph import connected_components, follow_parents
 from tessera.operators.joins import asof_join, range_join
 from tessera.operators.latest import pick_per_key
-from tessera.operators.ranking import bucketed_previous, bucketed_running, top_n, trailing_sums
+from tessera.operators.ranking import bucketed_next, bucketed_previous, bucketed_running, top_n, trailing_sums
 
 T0 = dt.datetime(2025, 1, 1)
 
@@ -188,3 +188,17 @@ def test_trailing_sums_match_brute_force(spark):
         us = (t - epoch) // dt.timedelta(microseconds=1)
         want[(k, us)] = (len(inside), sum(vals) if vals else None)
     assert got == want
+
+
+def test_bucketed_next_matches_lead(spark):
+    rnd = random.Random(19)
+    rows = [(i, rnd.choice(["a", "b", None]), T0 + dt.timedelta(hours=rnd.randint(0, 24 * 9))) for i in range(300)]
+    rows += [(900, "a", None), (901, "a", None)]
+    df = spark.createDataFrame(rows, "id long, k string, t timestamp_ntz")
+    got = {r.id: r._next.id if r._next else None for r in bucketed_next(df, ["k"], F.to_date("t"), ["t", "id"], []).collect()}
+    want = {}
+    for k in {r[1] for r in rows}:
+        ordered = sorted((r for r in rows if r[1] == k), key=lambda r: (r[2] is not None, r[2] or T0, r[0]))
+        for a, b in zip(ordered, ordered[1:] + [None]):
+            want[a[0]] = b[0] if b else None
+    assert got == want
