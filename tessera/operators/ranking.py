@@ -28,7 +28,7 @@ def running_total(df: DataFrame, by: Sequence[str], order: Sequence[str | Column
     return df.withColumn(name, F.sum(value).over(w))
 
 
-def _join_carry(d: DataFrame, carry: DataFrame, keys: Sequence[str]) -> DataFrame:
+def join_carry(d: DataFrame, carry: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left join of rows to their per-key-and-bucket carry, null keys matching null keys
     as they do in a window partition."""
     c = carry.select(*[F.col(k).alias(f"_c{k}") for k in keys], *[x for x in carry.columns if x not in keys])
@@ -83,7 +83,7 @@ def bucketed_running(
         carry = carry.withColumn("_absmin", F.col("_bmin") + F.col("_off")).withColumn(
             "_pmin", F.min("_absmin").over(before)
         ).drop("_bmin", "_absmin")
-    out = _join_carry(d, carry, [*by, "_bk"])
+    out = join_carry(d, carry, [*by, "_bk"])
     out = out.withColumn("_cum", F.col("_off") + F.col("_icum")).withColumn("_seq", F.col("_offn") + F.col("_iseq"))
     for i, c in enumerate(also):
         out = out.withColumn(f"_cum_{c}", F.col(f"_off{i}") + F.col(f"_icum{i}")).drop(f"_off{i}", f"_icum{i}")
@@ -146,7 +146,7 @@ def _bucketed_neighbour(df, by, bucket, order, fields, name, ahead):
     d = d.withColumn("_ilag", F.lag(row).over(inner))
     last = d.groupBy(*by, "_bk").agg(edge.alias("_blast"))
     carry = last.select(*by, "_bk", F.lag("_blast").over(between).alias("_carry"))
-    out = _join_carry(d, carry, [*by, "_bk"])
+    out = join_carry(d, carry, [*by, "_bk"])
     return out.withColumn(name, F.coalesce(F.col("_ilag"), F.col("_carry"))).drop("_bk", "_ilag", "_carry")
 
 

@@ -17,7 +17,7 @@ from pyspark.sql.utils import AnalysisException
 from pyspark.sql.window import Window
 
 from tessera.operators.latest import pick_per_key
-from tessera.operators.ranking import bucketed_next, bucketed_previous, bucketed_running
+from tessera.operators.ranking import bucketed_next, bucketed_previous, bucketed_running, join_carry
 from tessera.sources.tables import Tables
 
 TRACKED = ["holder_name", "email", "iban", "status", "tier", "branch_code", "credit_limit", "address"]
@@ -272,21 +272,35 @@ def pii_masked_accounts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def cdc_out_of_order_report(spark: SparkSession, root: str) -> DataFrame:
-    """Per account: redeliveries, out-of-order commits, same-instant changes, no-op updates."""
+def cdc_out_of_order_report(spark: SparkSession, root: str, ids_per_block: int = 1 << 16) -> DataFrame:
+    """Per account: redeliveries, out-of-order commits, same-instant changes, no-op updates.
+
+    A change is out of order when an earlier change id of the account carries a later
+    time. That running maximum is computed per account and block of ``ids_per_block``
+    change ids, plus the maximum of all earlier blocks; the no-op check takes the
+    previous change by time from :func:`bucketed_previous`. Neither sorts a whole
+    account's log in one task.
+    """
     raw = Tables(spark, root).account_changes.select(*CHANGE_COLUMNS)
     per_change = raw.groupBy(*CHANGE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-    by_id = Window.partitionBy("account_id").orderBy("change_id").rowsBetween(Window.unboundedPreceding, -1)
-    by_time = Window.partitionBy("account_id").orderBy("changed_at", "change_id")
+    block = F.floor(F.col("change_id") / F.lit(int(ids_per_block)))
+    d = per_change.withColumn("_blk", block)
+    in_block = Window.partitionBy("account_id", "_blk").orderBy("change_id").rowsBetween(Window.unboundedPreceding, -1)
+    d = d.withColumn("_imax", F.max("changed_at").over(in_block))
+    per_block = d.groupBy("account_id", "_blk").agg(F.max("changed_at").alias("_bmax"))
+    earlier_blocks = Window.partitionBy("account_id").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_block.select("account_id", "_blk", F.max("_bmax").over(earlier_blocks).alias("_cmax"))
+    d = join_carry(d, carry, ["account_id", "_blk"])
+    d = bucketed_previous(d, ["account_id"], _month(), CHANGE_ORDER, TRACKED)
     same_instant = Window.partitionBy("account_id", "changed_at")
-    attrs = F.struct("account_id", *TRACKED)
-    flags = per_change.select(
+    attrs = F.struct(*TRACKED)
+    prev_attrs = F.struct(*[F.col(f"_prev.{a}").alias(a) for a in TRACKED])
+    flags = d.select(
         "account_id",
         "_copies",
-        (F.max("changed_at").over(by_id) > F.col("changed_at")).alias("_ooo"),
+        (F.greatest("_imax", "_cmax") > F.col("changed_at")).alias("_ooo"),
         (F.count(F.lit(1)).over(same_instant) > 1).alias("_same"),
-        ((F.col("op") == "U") & F.coalesce(F.lag(attrs).over(by_time).eqNullSafe(attrs), F.lit(False))
-         & F.lag("change_id").over(by_time).isNotNull()).alias("_noop"),
+        ((F.col("op") == "U") & F.col("_prev.change_id").isNotNull() & F.coalesce(prev_attrs.eqNullSafe(attrs), F.lit(False))).alias("_noop"),
     )
     return (
         flags.groupBy("account_id")
@@ -389,6 +403,36 @@ cur AS (
 
 ACCOUNT_UPSERT_CURRENT_SQL = "WITH " + CURRENT_ACCOUNTS_CTE + " SELECT * FROM cur"
 
+# Reference SQL (DuckDB dialect) for the change-feed quality report. Nulls sort first, as in Spark.
+CDC_OUT_OF_ORDER_REPORT_SQL = """
+WITH per_change AS (
+  SELECT change_id, account_id, op, changed_at, holder_name, email, iban, status, tier, branch_code,
+         credit_limit, address, COUNT(*) AS copies
+  FROM account_changes GROUP BY ALL
+),
+flags AS (
+  SELECT account_id, copies,
+         MAX(changed_at) OVER (PARTITION BY account_id ORDER BY change_id NULLS FIRST
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) > changed_at AS ooo,
+         COUNT(*) OVER (PARTITION BY account_id, changed_at) > 1 AS same,
+         op = 'U' AND LAG(change_id) OVER w IS NOT NULL
+           AND coalesce(LAG(struct_pack(holder_name, email, iban, status, tier, branch_code, credit_limit, address)) OVER w
+                        IS NOT DISTINCT FROM struct_pack(holder_name, email, iban, status, tier, branch_code, credit_limit, address),
+                        false) AS noop
+  FROM per_change
+  WINDOW w AS (PARTITION BY account_id ORDER BY changed_at NULLS FIRST, change_id NULLS FIRST)
+),
+per_account AS (
+  SELECT account_id, SUM(copies) AS n_rows, COUNT(*) AS n_changes,
+         COUNT(*) FILTER (WHERE ooo) AS n_out_of_order, COUNT(*) FILTER (WHERE same) AS n_same_instant,
+         COUNT(*) FILTER (WHERE noop) AS n_noop
+  FROM flags GROUP BY account_id
+)
+SELECT account_id, n_rows, n_rows - n_changes AS n_redelivered, n_changes, n_out_of_order, n_same_instant, n_noop
+FROM per_account
+WHERE n_rows > n_changes OR n_out_of_order > 0 OR n_same_instant > 0 OR n_noop > 0
+"""
+
 COERCE_CREDIT_LIMITS_SQL = """
 WITH c AS (SELECT DISTINCT * FROM account_changes),
 t AS (SELECT change_id, account_id, credit_limit, regexp_replace(credit_limit, '^\\s+|\\s+$', '', 'g') AS t FROM c),

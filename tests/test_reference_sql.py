@@ -33,6 +33,7 @@ CASES = [
     (app.daily_active_accounts, app.DAILY_ACTIVE_ACCOUNTS_SQL),
     (app.impossible_travel_logins, app.IMPOSSIBLE_TRAVEL_LOGINS_SQL),
     (accounts.coerce_credit_limits, accounts.COERCE_CREDIT_LIMITS_SQL),
+    (accounts.cdc_out_of_order_report, accounts.CDC_OUT_OF_ORDER_REPORT_SQL),
 ]
 
 
@@ -49,3 +50,11 @@ def test_sequence_gaps_with_small_line_blocks(spark, data_dir, scale):
     root = os.path.join(data_dir, scale)
     got = spark_rows(ledger.entry_sequence_gaps(spark, root, lines_per_bucket=7))
     assert_same_rows(got, duck_rows(duck_connect(root), ledger.ENTRY_SEQUENCE_GAPS_SQL))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_cdc_report_with_small_id_blocks(spark, data_dir, scale):
+    # Blocks of five change ids make the running maximum cross blocks almost everywhere.
+    root = os.path.join(data_dir, scale)
+    got = spark_rows(accounts.cdc_out_of_order_report(spark, root, ids_per_block=5))
+    assert_same_rows(got, duck_rows(duck_connect(root), accounts.CDC_OUT_OF_ORDER_REPORT_SQL))
