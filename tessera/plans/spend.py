@@ -252,19 +252,21 @@ def merchant_spend_trend(spark: SparkSession, root: str, origin: str = "2025-01"
 def merchant_pareto_abc(spark: SparkSession, root: str) -> DataFrame:
     """A/B/C class by cumulative share of total card spend.
 
-    Spend is aggregated per merchant first; the cumulative share is then a window over
-    the merchant table, whose size is bounded by the merchant reference table.
+    Spend is aggregated per merchant first. The cumulative spend in (spend desc,
+    merchant_id) order is a running sum over log-scale spend buckets (descending
+    spend means ascending bucket), each bucket adding the spend of all larger ones, so
+    no single task sorts every merchant; the total is a scalar subquery.
     """
     b = booked_entries(spark, root, ENTRY_CORE).where(F.col("merchant_id").isNotNull() & is_eur() & (F.col("amount") < 0))
     per = b.groupBy("merchant_id").agg(_money(-F.sum("amount")).alias("spend"))
-    order = Window.orderBy(F.col("spend").desc(), "merchant_id")
-    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = F.sum("spend").over(Window.partitionBy())
-    cum = F.sum("spend").over(upto)
-    r = per.select(
+    total = per.select(F.sum("spend")).scalar()
+    bucket = -F.floor(F.log2(F.lit(1.0) + F.col("spend").cast("double")) * F.lit(8))
+    run = bucketed_running(per, [], bucket, [F.col("spend").desc(), F.col("merchant_id")], "spend")
+    cum = F.col("_cum")
+    r = run.select(
         "merchant_id",
         "spend",
-        F.row_number().over(order).cast("int").alias("spend_rank"),
+        F.col("_seq").cast("int").alias("spend_rank"),
         (cum.cast("double") / total.cast("double")).alias("cum_share"),
         ((cum - F.col("spend")).cast("double") / total.cast("double")).alias("prev_share"),
     )
@@ -480,6 +482,18 @@ SELECT entry_id, account_id, booked_at,
 FROM card WINDOW w AS (PARTITION BY account_id ORDER BY t RANGE BETWEEN 2591999999999 PRECEDING AND CURRENT ROW)
 """
 
+MERCHANT_PARETO_ABC_SQL = "WITH " + _booked_cte() + """,
+per AS (SELECT merchant_id, CAST(-SUM(amount) AS DECIMAL(18, 2)) AS spend FROM booked
+        WHERE merchant_id IS NOT NULL AND upper(trim(currency)) = 'EUR' AND amount < 0 GROUP BY merchant_id),
+r AS (SELECT merchant_id, spend, ROW_NUMBER() OVER w AS spend_rank, SUM(spend) OVER w AS cum,
+             SUM(spend) OVER () AS total
+      FROM per WINDOW w AS (ORDER BY spend DESC, merchant_id ROWS UNBOUNDED PRECEDING))
+SELECT merchant_id, spend, CAST(spend_rank AS INTEGER) AS spend_rank, CAST(cum AS DOUBLE) / CAST(total AS DOUBLE) AS cum_share,
+       CASE WHEN CAST(cum - spend AS DOUBLE) / CAST(total AS DOUBLE) < 0.8 THEN 'A'
+            WHEN CAST(cum - spend AS DOUBLE) / CAST(total AS DOUBLE) < 0.95 THEN 'B' ELSE 'C' END AS abc_class
+FROM r
+"""
+
 FIRST_LAST_ENTRY_PER_ACCOUNT_SQL = "WITH " + _booked_cte() + """
 SELECT account_id, COUNT(*) AS n_entries,
        arg_min(entry_id, (booked_at, entry_id)) AS first_entry_id, MIN(booked_at) AS first_booked_at,

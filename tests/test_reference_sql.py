@@ -20,6 +20,7 @@ CASES = [
     (app.last_app_event_before_entry, app.LAST_APP_EVENT_BEFORE_ENTRY_SQL),
     (spend.account_running_balance, spend.ACCOUNT_RUNNING_BALANCE_SQL),
     (spend.rolling_30day_spend, spend.ROLLING_30DAY_SPEND_SQL),
+    (spend.merchant_pareto_abc, spend.MERCHANT_PARETO_ABC_SQL),
     (spend.first_last_entry_per_account, spend.FIRST_LAST_ENTRY_PER_ACCOUNT_SQL),
     (spend.mode_channel_per_account, spend.MODE_CHANNEL_PER_ACCOUNT_SQL),
     (spend.merchant_monthly_summary, spend.MERCHANT_MONTHLY_SUMMARY_SQL),
