@@ -23,6 +23,11 @@ def text_or_empty(column: str | Column) -> Column:
     return F.coalesce(F.col(column) if isinstance(column, str) else column, F.lit(""))
 
 
+def whole_row(docs: DataFrame) -> Column:
+    """All columns of ``docs`` as one struct, so that working columns cannot clash with them."""
+    return F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row")
+
+
 def lookup_spread(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, ways: int = 16) -> DataFrame:
     """Left join of ``rows`` to ``lookup`` (unique on ``on``) that no single key can overload.
 
