@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tessera.llm.common import read_documents, text_or_empty, whole_row
+from tessera.session import scratch_path
 
 # A repeated run of at least GRAM_WORDS + WINDOW_WORDS words is always found, one under GRAM_WORDS never.
 GRAM_WORDS = 25
@@ -18,9 +19,9 @@ def _lines(text: str | Column) -> Column:
     return F.split(text_or_empty(text), "\n")
 
 
-def _starting_within(low: int, high: int):
-    """Lines of the same document that start ``low`` to ``high`` words from the start of this one."""
-    return Window.partitionBy(*DOCUMENT).orderBy("start").rangeBetween(low, high)
+def _within(order: str, low: int, high: int):
+    """Lines of the same document whose ``order`` (in words) is ``low`` to ``high`` from that of this one."""
+    return Window.partitionBy(*DOCUMENT).orderBy(order).rangeBetween(low, high)
 
 
 def _agreeing(one: Column, other: Column) -> Column:
@@ -36,11 +37,12 @@ def line_fingerprints(docs: DataFrame, id_col: str, text_col: str, gram: int = G
     ``window`` words the gram with the smallest hash is selected, the last one on ties, so equal
     passages select equal grams wherever they stand. Returns ``id``, ``text_hash``, ``at`` (line
     number), ``lines`` (of the gram), ``gram`` and ``check`` (two hashes of it), ``before`` and
-    ``after`` (hashes of the neighbouring lines, nearest first).
+    ``after`` (hashes of the lines within ``gram + window`` words of it, nearest first).
     """
-    rows = docs.select(
-        F.col(id_col).alias("id"), F.xxhash64(text_or_empty(text_col)).alias("text_hash"), F.posexplode(_lines(text_col)).alias("at", "line")
-    ).select(
+    split = docs.select(
+        F.col(id_col).alias("id"), F.xxhash64(text_or_empty(text_col)).alias("text_hash"), _lines(text_col).alias("lines")
+    )
+    rows = split.select("id", "text_hash", F.posexplode("lines").alias("at", "line")).select(
         "id",
         "text_hash",
         "at",
@@ -51,8 +53,14 @@ def line_fingerprints(docs: DataFrame, id_col: str, text_col: str, gram: int = G
     in_order = Window.partitionBy(*DOCUMENT).orderBy("at")
     # Rows that repeat an id with its text count as one document.
     single = rows.withColumn("last_at", F.lag("at").over(in_order)).where("last_at IS NULL OR last_at < at")
-    placed = single.withColumn("start", F.sum("words").over(in_order) - F.col("words"))
-    own, near = _starting_within(0, gram - 1), gram + window
+    placed = (
+        single.withColumn("end", F.sum("words").over(in_order))
+        .withColumn("hash_before", F.lag("hash").over(in_order))
+        .withColumn("hash_after", F.lead("hash").over(in_order))
+        .withColumn("start", F.col("end") - F.col("words"))
+        .withColumn("following", F.collect_list("hash_after").over(_within("end", 0, gram + window - 1)))
+    )
+    own = _within("start", 0, gram - 1)
     grams = placed.select(
         "id",
         "text_hash",
@@ -62,25 +70,16 @@ def line_fingerprints(docs: DataFrame, id_col: str, text_col: str, gram: int = G
         F.sum("words").over(own).alias("gram_words"),
         F.xxhash64(F.collect_list("hash").over(own)).alias("gram"),
         F.bit_xor("check").over(own).alias("check"),
-        F.collect_list("hash").over(in_order.rowsBetween(-near, -1)).alias("lines_before"),
-        F.collect_list("hash").over(in_order.rowsBetween(1, near + gram)).alias("lines_after"),
+        F.reverse(F.collect_list("hash_before").over(_within("start", 1 - gram - window, 0))).alias("before"),
+        F.last("following").over(own).alias("after"),
     ).where(F.col("gram_words") >= gram)
-    smallest = F.min(F.struct("gram", (-F.col("at")).alias("back"))).over(_starting_within(0, window - 1))
-    chosen_nearby = F.collect_list("chosen").over(_starting_within(1 - window, 0))
+    smallest = F.min(F.struct("gram", (-F.col("at")).alias("back"))).over(_within("start", 0, window - 1))
+    chosen_nearby = F.collect_list("chosen").over(_within("start", 1 - window, 0))
     return (
         grams.withColumn("chosen", -smallest["back"])
         .withColumn("selected", F.array_contains(chosen_nearby, F.col("at")))
         .where("selected")
-        .select(
-            "id",
-            "text_hash",
-            "at",
-            "lines",
-            "gram",
-            "check",
-            F.reverse("lines_before").alias("before"),
-            F.slice("lines_after", F.col("lines"), F.lit(near)).alias("after"),
-        )
+        .select("id", "text_hash", "at", "lines", "gram", "check", "before", "after")
     )
 
 
@@ -91,7 +90,9 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     extended both ways for as long as the lines agree. Every deleted line has an equal one before
     it, so one copy of each always remains. Null ids come last.
     """
-    found = line_fingerprints(docs, id_col, text_col)
+    written = scratch_path(docs.sparkSession, "line-fingerprints")
+    line_fingerprints(docs, id_col, text_col).write.parquet(written)
+    found = docs.sparkSession.read.parquet(written)
     place = F.struct(F.col("id").isNull().alias("no_id"), "id", "text_hash", "at")
     first = found.groupBy("gram", "check").agg(F.min(F.struct(place.alias("place"), "before", "after")).alias("first"))
     later = found.join(first, ["gram", "check"]).where(place > F.col("first.place"))
@@ -108,16 +109,15 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     A null text stays null and an empty one empty.
     """
     spans = repeated_lines(docs, id_col, text_col).withColumnsRenamed({"id": "span_id", "text_hash": "span_hash"})
-    rows = docs.select(
-        F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_or_empty(text_col)).alias("text_hash"), whole_row(docs)
-    )
+    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_or_empty(text_col)).alias("text_hash"), whole_row(docs))
+    text = F.col("row")[text_col]
     joined = rows.join(spans, (F.col("text_hash") == F.col("span_hash")) & F.col("id").eqNullSafe(F.col("span_id")), "left")
     numbers = F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(s["from"], s["to"]))))
-    cut = joined.withColumn("cut", numbers).withColumn("lines", F.when(F.col("cut").isNotNull(), _lines("text")))
+    cut = joined.withColumn("cut", numbers).withColumn("lines", F.when(F.col("cut").isNotNull(), _lines(text)))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("cut"))
     left = F.array_join(F.transform(kept, lambda k: F.get(F.col("lines"), k)), "\n")
     return cut.select(
-        "row", F.when(F.col("cut").isNull(), F.col("text")).otherwise(left).alias("text"), F.coalesce(F.size("cut"), F.lit(0)).alias("removed")
+        "row", F.when(F.col("cut").isNull(), text).otherwise(left).alias("text"), F.coalesce(F.size("cut"), F.lit(0)).alias("removed")
     )
 
 
