@@ -4,20 +4,22 @@ from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import tiktoken
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import read_documents, text_or_empty
+from tessera.llm.common import read_documents
 
 # How the vocabulary's own texts were split before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
 LEAF = 16_384  # code points or ids that are handled in one piece
+ROWS_AT_ONCE = 64
 WINDOW = 64  # first width of the window that is encoded again at a joint
 
 
@@ -92,39 +94,41 @@ def read_ranks(tokenizer_dir: str | None = None) -> bytes:
         return file.read()
 
 
-def token_ids(text: Column, ranks: bytes) -> Column:
-    """Array of token ids of each text, without special tokens; a null text has no ids."""
+def encode_texts(rows: DataFrame, ranks: bytes, decoded: bool = False) -> DataFrame:
+    """``id`` and ``ids``, the token ids without special tokens, of rows with ``id`` and ``text``.
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        codec = TreeCodec(ranks)
-        return pd.Series([codec.encode(text or "") for text in texts], dtype=object)
-
-    return encode(text)
-
-
-def token_bytes(ids: Column, ranks: bytes) -> Column:
-    """The bytes that each array of token ids stands for."""
+    With ``decoded``, a column of that name holds the bytes that the ids stand for. A null text has
+    no ids. A few rows are returned at a time, so memory is bounded by the texts among them.
+    """
 
-    @F.pandas_udf("binary")
-    def decode(arrays: pd.Series) -> pd.Series:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = TreeCodec(ranks)
-        return pd.Series([codec.decode(array) for array in arrays], dtype=object)
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(start, ROWS_AT_ONCE)
+                ids = [codec.encode(text or "") for text in part.column("text").to_pylist()]
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                columns = {"id": part.column("id"), "ids": pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))}
+                if decoded:
+                    columns["decoded"] = pa.array([codec.decode(own) for own in ids], pa.binary())
+                yield pa.RecordBatch.from_pydict(columns)
 
-    return decode(ids)
+    schema = f"id {rows.schema['id'].dataType.simpleString()}, ids array<int>" + ", decoded binary" * decoded
+    return rows.select("id", "text").mapInArrow(encode, schema)
 
 
 def encode_documents(docs: DataFrame, ranks: bytes) -> DataFrame:
     """``doc_id``, ``ids`` and ``n_tokens`` of every row of ``docs``."""
-    return docs.select("doc_id", token_ids(text_or_empty("text"), ranks).alias("ids")).withColumn("n_tokens", F.size("ids").cast("long"))
+    encoded = encode_texts(docs.select(F.col("doc_id").alias("id"), "text"), ranks)
+    return encoded.select(F.col("id").alias("doc_id"), "ids", F.size("ids").cast("long").alias("n_tokens"))
 
 
 def document_tokens(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
-    ranks = read_ranks(tokenizer_dir)
-    return encode_documents(read_documents(spark, root), ranks).select(
-        "doc_id",
-        "n_tokens",
+    docs = read_documents(spark, root).select(F.col("doc_id").alias("id"), "text")
+    return encode_texts(docs, read_ranks(tokenizer_dir), decoded=True).select(
+        F.col("id").alias("doc_id"),
+        F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(token_bytes(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
