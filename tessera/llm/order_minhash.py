@@ -15,6 +15,7 @@ from tessera.llm.common import read_documents, text_or_empty
 GRAM = 8  # code points of a k-mer: a power of two
 SLOTS = 64  # entries of a fingerprint: a power of two
 PER_SLOT = 2  # k-mers whose order each entry records
+RANGES_PER_TASK = 16  # of ids: enough that hashing deals them out evenly
 SLOT_BITS = SLOTS.bit_length() - 1
 
 
@@ -81,7 +82,7 @@ def likeness(one: np.ndarray, other: np.ndarray) -> float:
     return float((one == other)[used].mean() ** (1 / PER_SLOT)) if used.any() else 1.0
 
 
-def in_descending_order(docs: DataFrame, id_col: str, ranges: int) -> DataFrame:
+def in_descending_order(docs: DataFrame, id_col: str, tasks: int) -> DataFrame:
     """Rows dealt by ranges of the id, each followed by the row that comes next after its range.
 
     Adds ``_range``, ``_guest`` (true for the row that belongs to the next range and is only there
@@ -89,6 +90,7 @@ def in_descending_order(docs: DataFrame, id_col: str, ranges: int) -> DataFrame:
     that occur, so the guests are known before anything is sorted. The first row of all follows
     the last. Null ids come last, rows of one id in the order of a hash of their text.
     """
+    ranges = RANGES_PER_TASK * tasks
     ids = docs.select(F.coalesce(F.col(id_col), F.lit(-(1 << 63))).alias("_id"))
     shares = [k / ranges for k in range(1, ranges + 1)]
     found = ids.agg(F.percentile_approx("_id", shares, F.lit(20 * ranges))).first()[0]
@@ -106,7 +108,7 @@ def in_descending_order(docs: DataFrame, id_col: str, ranges: int) -> DataFrame:
         placed.withColumn("_guest", F.col("_in") < 0)
         .withColumn("_range", F.when(F.col("_guest"), -1 - F.col("_in")).otherwise(F.col("_in")))
         .drop("_in")
-        .repartition(ranges, "_range")
+        .repartition(tasks, "_range")
         .sortWithinPartitions("_range", "_guest", F.desc("_id"), F.xxhash64("text"))
     )
 
@@ -154,5 +156,5 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     different documents apart. A null text counts as empty.
     """
     docs = read_documents(spark, root).select("doc_id", text_or_empty("text").alias("text"))
-    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return in_descending_order(docs, "doc_id", ranges).mapInPandas(_compared_with_next, RESULT)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return in_descending_order(docs, "doc_id", tasks).mapInPandas(_compared_with_next, RESULT)
