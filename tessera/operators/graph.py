@@ -11,11 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.joins import broadcast_if_bounded
 from tessera.session import cut_lineage
 
-MAX_ROUNDS = 10_000
-
 
 def connected_components(edges: DataFrame, node: str, via: str) -> DataFrame:
     """Connected components of ``node`` values linked when they share a ``via`` value.
@@ -28,7 +25,7 @@ def connected_components(edges: DataFrame, node: str, via: str) -> DataFrame:
     e = edges.select(F.col(node).alias("n"), F.col(via).alias("v")).distinct()
     e = cut_lineage(e)
     labels = cut_lineage(e.select("n").distinct().withColumn("label", F.col("n")))
-    for _ in range(MAX_ROUNDS):
+    while True:
         via_label = e.join(labels, "n").groupBy("v").agg(F.min("label").alias("vl"))
         hooked = e.join(via_label, "v").groupBy("n").agg(F.min("vl").alias("label"))
         jumped = (
@@ -50,16 +47,14 @@ def follow_parents(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     Returns (node, path, status): ``path`` lists the nodes reached, starting with the
     node itself, without repeats; ``status`` is 'ok' when the walk ends at a null
     parent, 'orphan' when a parent id names no node, 'cycle' when it reaches a node
-    already on the path. The parent table is broadcast after a size check.
+    already on the path.
     """
-    links = broadcast_if_bounded(
-        nodes.select(F.col(node).alias("_cur"), F.col(parent).alias("_next"), F.lit(True).alias("_found"))
-    )
+    links = nodes.select(F.col(node).alias("_cur"), F.col(parent).alias("_next"), F.lit(True).alias("_found"))
     state = nodes.select(
         F.col(node).alias("id"), F.array(F.col(node)).alias("path"), F.col(parent).alias("_cur"), F.lit(None).cast("string").alias("status")
     )
     state = cut_lineage(state)
-    for _ in range(MAX_ROUNDS):
+    while True:
         done = state.where(F.col("status").isNotNull())
         active = state.where(F.col("status").isNull()).join(links, "_cur", "left")
         status = (

@@ -12,19 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-# Upper bound on rows for broadcasting a lookup table. Above it the join stays a
-# shuffle join (adaptive execution may still switch it at run time).
-BROADCAST_MAX_ROWS = 2_000_000
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Left join of ``rows`` to ``lookup``, which is unique on the whole-number column ``key``.
 
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it is cheap for the small lookup
-    tables it is meant for and bounded for anything else.
+    Spark broadcasts the lookup when its size in bytes allows. Where it has to shuffle, rows
+    without a key, which match nothing, are dealt out by ``spread_by`` instead of meeting in one
+    task.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    dealt = F.coalesce(F.col(key), F.xxhash64(spread_by))
+    named = lookup.withColumnRenamed(key, "_lookup_key")
+    keyed = rows.withColumn("_key", dealt)
+    return keyed.join(named, (F.col("_key") == F.col("_lookup_key")) & F.col(key).isNotNull(), "left").drop("_key", "_lookup_key")
 
 
 def time_bucket(ts: str | Column, seconds: int) -> Column:

@@ -30,18 +30,19 @@ def pick_per_key(
     (``pick='min'``) value of the ``order`` expressions, compared left to right.
 
     To mix directions, negate numeric keys in ``order`` (e.g. ``-F.col('quote_id')``).
-    Nulls in an ordering key rank lowest. ``extra_aggs`` are computed over the whole
+    Nulls in an ordering key rank lowest. ``columns`` limits what is carried and returned. ``extra_aggs`` are computed over the whole
     group in the same pass (for example a count of versions).
     """
     cols = list(columns or df.columns)
     packed = F.struct(
         *[_as_col(o).alias(f"_o{i}") for i, o in enumerate(order)],
-        F.struct(*[F.col(c) for c in cols]).alias("_row"),
+        F.struct(*[F.col(c) for c in cols if c not in keys], F.lit(True).alias("_there")).alias("_row"),
     )
     chooser = F.max(packed) if pick == "max" else F.min(packed)
     out = df.groupBy(*keys).agg(chooser.alias("_pick"), *extra_aggs)
     extra_cols = [c for c in out.columns if c not in set(keys) | {"_pick"}]
-    return out.select(*[F.col(f"_pick._row.{c}").alias(c) for c in cols], *extra_cols)
+    # The grouping keys themselves are returned, so Spark knows how the result is partitioned.
+    return out.select(*[F.col(c if c in keys else f"_pick._row.{c}").alias(c) for c in cols], *extra_cols)
 
 
 def first_copy(df: DataFrame, key: str, by: str) -> DataFrame:

@@ -191,3 +191,21 @@ def trailing_sums(
         F.col("_cum").alias("_n"),
         *[F.when(F.col(f"_cum__c{i}") > 0, F.col(f"_cum__d{i}")).alias(f"_sum_{v}") for i, v in enumerate(values)],
     )
+
+
+def grouped_median(df: DataFrame, by: str, value: str) -> DataFrame:
+    """Exact median of the non-negative column ``value`` for each ``by``: columns ``by`` and ``median``.
+
+    Equal values are counted first. The middle places are then found on running counts that are
+    split by the magnitude of the values, so no task holds all values of a group.
+    """
+    counts = df.groupBy(by, value).agg(F.count(F.lit(1)).alias("_n"))
+    magnitude = F.floor(F.log2(F.lit(1.0) + F.col(value)) * 8)
+    total = df.groupBy(by).agg(F.count(value).alias("_total"))
+    placed = bucketed_running(counts.where(F.col(value).isNotNull()), [by], magnitude, [value], "_n").join(total, by)
+
+    def at(place) -> Column:
+        return F.max(F.when((F.col("_cum") >= place) & (F.col("_cum") - F.col("_n") < place), F.col(value)))
+
+    low, high = F.floor((F.col("_total") + 1) / 2), F.floor(F.col("_total") / 2) + 1
+    return placed.groupBy(by).agg(((at(low) + at(high)) / 2).alias("median"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tessera.functions.text import is_card
-from tessera.operators.joins import broadcast_if_bounded, range_join
+from tessera.operators.joins import lookup_join, range_join
 from tessera.operators.ranking import top_n
 from tessera.plans.accounts import current_accounts
 from tessera.plans.ledger import ENTRY_CORE, booked_entries, clean_ledger
@@ -57,14 +57,19 @@ def merchant_mcc_group(spark: SparkSession, root: str) -> DataFrame:
 
 def account_regions(spark: SparkSession, root: str) -> DataFrame:
     """Current accounts with their branch and the branch's region (null when unknown)."""
-    branches = broadcast_if_bounded(Tables(spark, root).branches.select("branch_code", "region_name"))
+    branches = Tables(spark, root).branches.select("branch_code", "region_name")
     return current_accounts(spark, root, ["branch_code"]).select("account_id", "branch_code").join(branches, "branch_code", "left")
 
 
-def enrich(ledger: DataFrame, spark: SparkSession, root: str) -> DataFrame:
+def with_merchants(ledger: DataFrame, spark: SparkSession, root: str) -> DataFrame:
+    """Entries with the name, code and category group of their merchant."""
     t = Tables(spark, root)
-    lookup = broadcast_if_bounded(merchant_lookup(t.merchants, t.mcc_groups).select("merchant_id", "merchant_name", "mcc", "mcc_group"))
-    return ledger.join(lookup, "merchant_id", "left").join(account_regions(spark, root), "account_id", "left")
+    lookup = merchant_lookup(t.merchants, t.mcc_groups).select("merchant_id", "merchant_name", "mcc", "mcc_group")
+    return lookup_join(ledger, lookup, "merchant_id", "entry_id")
+
+
+def enrich(ledger: DataFrame, spark: SparkSession, root: str) -> DataFrame:
+    return with_merchants(ledger, spark, root).join(account_regions(spark, root), "account_id", "left")
 
 
 ENRICHED_COLUMNS = [
@@ -77,6 +82,11 @@ def enriched_ledger(spark: SparkSession, root: str) -> DataFrame:
     return enrich(clean_ledger(spark, root, ENTRY_CORE), spark, root).select(*ENRICHED_COLUMNS)
 
 
+def merchant_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Clean ledger with merchants only, for jobs that need no account attributes."""
+    return with_merchants(clean_ledger(spark, root, ENTRY_CORE), spark, root)
+
+
 def ledger_enriched(spark: SparkSession, root: str) -> DataFrame:
     """Each clean ledger entry with merchant, category group, branch and region."""
     return enriched_ledger(spark, root)

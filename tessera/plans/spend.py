@@ -13,10 +13,9 @@ from pyspark.sql.window import Window
 
 from tessera.functions.calendar import month_start, month_text, months_between_starts
 from tessera.functions.text import CHANNELS, channel, is_card, is_eur
-from tessera.operators.joins import broadcast_if_bounded
 
 from tessera.operators.ranking import bucketed_running, top_n, trailing_sums
-from tessera.plans.enriched import enriched_ledger, merchant_lookup
+from tessera.plans.enriched import enriched_ledger, merchant_ledger, merchant_lookup
 from tessera.plans.ledger import ENTRY_CORE, booked_entries
 from tessera.sources.tables import Tables
 
@@ -306,7 +305,7 @@ def yoy_monthly_spend(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_group_change(spark: SparkSession, root: str) -> DataFrame:
     """Month-over-month change of card spend per category group."""
-    e = enriched_ledger(spark, root).where((F.col("status") == "booked") & (F.col("currency") == "EUR") & is_card())
+    e = merchant_ledger(spark, root).where((F.col("status") == "booked") & (F.col("currency") == "EUR") & is_card())
     per = e.groupBy("mcc_group", month_text("booked_at").alias("month")).agg(_money(-F.sum("amount")).alias("spend"))
     prev = per.select(
         "mcc_group",
@@ -343,7 +342,7 @@ def spend_subtotals(spark: SparkSession, root: str) -> DataFrame:
 
 def top_merchants_per_group(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """The ``n`` merchants with the highest spend in each category group."""
-    e = enriched_ledger(spark, root).where(
+    e = merchant_ledger(spark, root).where(
         (F.col("status") == "booked") & (F.col("currency") == "EUR") & F.col("merchant_id").isNotNull() & F.col("mcc_group").isNotNull()
     )
     per = e.groupBy("mcc_group", "merchant_id").agg(
@@ -358,7 +357,7 @@ def top_merchants_per_group(spark: SparkSession, root: str, n: int = 5) -> DataF
 def merchant_fee_estimate(spark: SparkSession, root: str) -> DataFrame:
     """Acquiring fees per merchant and month at the fee rate of the narrowest category range."""
     t = Tables(spark, root)
-    fees = broadcast_if_bounded(merchant_lookup(t.merchants, t.mcc_groups).select("merchant_id", "fee_bps"))
+    fees = merchant_lookup(t.merchants, t.mcc_groups).select("merchant_id", "fee_bps")
     b = booked_entries(spark, root, ENTRY_CORE).where(is_card() & is_eur() & (F.col("amount") < 0) & F.col("merchant_id").isNotNull())
     j = b.join(fees, "merchant_id", "left").withColumn("fee_bps", F.coalesce("fee_bps", F.lit(0)))
     fee = F.round(-F.col("amount") * F.col("fee_bps") / F.lit(10000), 2)
@@ -406,8 +405,8 @@ def cohort_retention(spark: SparkSession, root: str, end_month: str = "2026-06")
     first = act.groupBy("account_id").agg(F.min("month").alias("cohort"))
     j = act.join(first, "account_id").withColumn("month_offset", months_between_starts(F.col("month"), F.col("cohort")))
     active = j.groupBy("cohort", "month_offset").agg(F.count(F.lit(1)).alias("n_active"))
-    sizes = first.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
     end = F.to_date(F.lit(f"{end_month}-01"))
+    sizes = first.where(F.col("cohort") <= end).groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
     grid = sizes.select(
         "cohort", "cohort_size", F.explode(F.sequence(F.lit(0), months_between_starts(end, F.col("cohort")))).alias("month_offset")
     )
@@ -420,18 +419,22 @@ def cohort_retention(spark: SparkSession, root: str, end_month: str = "2026-06")
     )
 
 
-def approx_distinct_accounts_per_merchant_day(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Exact entry counts and HyperLogLog estimates of distinct accounts per merchant and day."""
+def approx_distinct_accounts_per_merchant_day(spark: SparkSession, root: str, log2_entries: int = 13) -> DataFrame:
+    """Exact entry counts and HyperLogLog estimates of distinct accounts per merchant and day.
+
+    A sketch lists its values while they are few, so the many small groups stay small; full ones
+    have a standard error of about 1%.
+    """
     b = booked_entries(spark, root, ENTRY_CORE).where(F.col("merchant_id").isNotNull())
     g = b.groupBy("merchant_id", F.to_date("booked_at").alias("day")).agg(
-        F.count(F.lit(1)).alias("n_entries"), F.approx_count_distinct("account_id", rsd).alias("_approx")
+        F.count(F.lit(1)).alias("n_entries"), F.hll_sketch_estimate(F.hll_sketch_agg("account_id", log2_entries)).alias("_approx")
     )
     return g.select("merchant_id", "day", "n_entries", F.least("_approx", "n_entries").alias("approx_accounts"))
 
 
 def approx_amount_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of debit size per category group."""
-    e = enriched_ledger(spark, root).where((F.col("status") == "booked") & is_eur() & (F.col("amount") < 0))
+    e = merchant_ledger(spark, root).where((F.col("status") == "booked") & is_eur() & (F.col("amount") < 0))
     g = e.groupBy("mcc_group").agg(
         F.count(F.lit(1)).alias("n"), F.percentile_approx(-F.col("amount"), [0.5, 0.9, 0.99], accuracy).alias("q")
     )
