@@ -13,7 +13,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 from pyspark.sql.window import Window
 
 from tessera.operators.latest import pick_per_key
@@ -24,10 +23,6 @@ TRACKED = ["holder_name", "email", "iban", "status", "tier", "branch_code", "cre
 CHANGE_COLUMNS = ["change_id", "account_id", "op", "changed_at", *TRACKED]
 CURRENT_COLUMNS = ["account_id", *TRACKED, "last_changed_at", "last_change_id"]
 
-# Number of hash buckets of the merged current-accounts table; a batch rewrites only the
-# buckets it touches.
-STATE_BUCKETS = 64
-
 
 def latest_changes(changes: DataFrame, tracked: Sequence[str] = TRACKED) -> DataFrame:
     """Per account, the change with the greatest (changed_at, change_id), deletes included."""
@@ -55,48 +50,20 @@ def account_upsert_current(spark: SparkSession, root: str) -> DataFrame:
     return current_accounts(spark, root)
 
 
-def _bucket(col: str = "account_id"):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(STATE_BUCKETS)).cast("int")
-
-
-def read_state(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(state_dir)
-    except AnalysisException:
-        return None
-
-
-def merge_changes(spark: SparkSession, state_dir: str, batch: DataFrame, staging_dir: str) -> None:
+def merge_changes(state_dir: str, batch: DataFrame, batch_id: int) -> None:
     """Merge a batch of changes into the state table at ``state_dir``.
 
-    The state holds the deciding change per account, tombstones included, partitioned
-    into hash buckets. Only buckets touched by the batch are read, merged by the same
-    max rule and rewritten through a staging folder with dynamic partition overwrite.
-    Re-running a batch, fully or after a partial failure, leaves the same state.
+    The state is what each batch decides: the latest change per account in it, tombstones
+    included, in a folder of the batch's own. A batch therefore writes no more than its own
+    accounts and touches nothing that others wrote. Running it again, also after it stopped half
+    way, replaces its folder. Readers apply the same rule over all batches.
     """
-    incoming = latest_changes(batch).withColumn("_bucket", _bucket())
-    touched = [r["_bucket"] for r in incoming.select("_bucket").distinct().collect()]
-    if not touched:
-        return
-    state = read_state(spark, state_dir)
-    merged_input = incoming
-    if state is not None:
-        merged_input = state.where(F.col("_bucket").isin(touched)).select(*CHANGE_COLUMNS, "_bucket").unionByName(incoming)
-    merged = pick_per_key(merged_input, ["account_id"], ["changed_at", "change_id"], pick="max")
-    merged.write.mode("overwrite").parquet(staging_dir)
-    (
-        spark.read.parquet(staging_dir)
-        .repartition("_bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("_bucket")
-        .parquet(state_dir)
-    )
+    latest_changes(batch).write.mode("overwrite").parquet(f"{state_dir}/batch_id={batch_id}")
 
 
 def current_from_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Current accounts published from a merged state table (tombstones dropped)."""
-    return to_current(spark.read.parquet(state_dir).drop("_bucket"))
+    """Current accounts as the batches merged so far leave them."""
+    return current_accounts_from(spark.read.parquet(state_dir))
 
 
 CHANGE_ORDER = ["changed_at", "change_id"]
@@ -172,6 +139,22 @@ def refresh_history(history: DataFrame, change_log: DataFrame, new_changes: Data
     return kept.unionByName(rebuilt), log
 
 
+def write_history(spark: SparkSession, path: str, new_changes: DataFrame, previous: str | None = None) -> DataFrame:
+    """Write the history after ``new_changes`` below ``path`` and return it.
+
+    ``previous`` is the folder of the run before; without it the history starts with these
+    changes. Each run writes a folder of its own, so one that stops half way is simply repeated.
+    """
+    if previous:
+        history, log = (spark.read.parquet(f"{previous}/{part}") for part in ("history", "change_log"))
+        history, log = refresh_history(history, log, new_changes)
+    else:
+        history, log = account_history_from(new_changes), new_changes.select(*CHANGE_COLUMNS).dropDuplicates(["change_id"])
+    log.write.mode("overwrite").parquet(f"{path}/change_log")
+    history.write.mode("overwrite").parquet(f"{path}/history")
+    return spark.read.parquet(f"{path}/history")
+
+
 def account_status_intervals(spark: SparkSession, root: str) -> DataFrame:
     """Pack each account's changes into intervals of unchanged (normalized) status.
 
@@ -272,6 +255,12 @@ def pii_masked_accounts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def write_masked_accounts(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """Publish the masked accounts to ``path``, replacing what is there."""
+    pii_masked_accounts(spark, root).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def cdc_out_of_order_report(spark: SparkSession, root: str, ids_per_block: int = 1 << 16) -> DataFrame:
     """Per account: redeliveries, out-of-order commits, same-instant changes, no-op updates.
 

@@ -7,25 +7,29 @@ The feed replays events (same event_id, later received_at) and delivers some twi
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tessera.functions.network import ipv4_number
 from tessera.operators.graph import connected_components
-from tessera.operators.joins import broadcast_if_bounded, range_join
+from tessera.operators.joins import range_join
 from tessera.operators.latest import pick_per_key
-from tessera.operators.ranking import bucketed_previous, bucketed_running
+from tessera.operators.ranking import bucketed_previous, bucketed_running, grouped_median
 from tessera.sources.tables import Tables
 
 # IPv4 blocks are cut into /16 bins (65,536 addresses) for the range join.
 IP_BIN = 65_536
 SESSION_GAP_MINUTES = 30
+SESSION_COLUMNS = ["device_id", "event_time", "event_type"]
 
 
-def distinct_events(events: DataFrame) -> DataFrame:
-    """Each event_id once: its copy with the earliest received_at."""
-    return pick_per_key(events, ["event_id"], ["received_at"], pick="min")
+def distinct_events(events: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Each event_id once: its copy with the earliest received_at, with only ``columns`` if given."""
+    kept = ["event_id", *columns] if columns else None
+    return pick_per_key(events, ["event_id"], ["received_at"], pick="min", columns=kept)
 
 
 def app_events(spark: SparkSession, root: str) -> DataFrame:
@@ -83,12 +87,11 @@ def login_streaks(spark: SparkSession, root: str) -> DataFrame:
 def locate_ips(events: DataFrame, blocks: DataFrame, ip_col: str = "client_ip") -> DataFrame:
     """Add ip_num and the containing block (smallest block_id if several) to each row.
 
-    Blocks are a bounded reference table: they are binned by /16 and broadcast, so the
-    events are never shuffled for the lookup. Rows must be unique on ``event_id``.
+    Blocks are binned by /16 and met on the bin. Rows must be unique on ``event_id``.
     """
-    blocks_b = broadcast_if_bounded(blocks.select("block_id", "ip_from", "ip_to", "country", "city"))
+    named = blocks.select("block_id", "ip_from", "ip_to", "country", "city")
     ev = events.withColumn("ip_num", ipv4_number(F.col(ip_col)))
-    matched = range_join(ev, blocks_b, "ip_num", "ip_from", "ip_to", IP_BIN, how="left")
+    matched = range_join(ev, named, "ip_num", "ip_from", "ip_to", IP_BIN, how="left")
     cols = [c for c in ev.columns]
     best = F.min(F.struct("block_id", "country", "city"))
     return (
@@ -101,7 +104,7 @@ def locate_ips(events: DataFrame, blocks: DataFrame, ip_col: str = "client_ip")
 def event_ip_geolocation(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct event's client address located in the IP block table."""
     t = Tables(spark, root)
-    ev = distinct_events(t.app_events).select("event_id", "client_ip")
+    ev = distinct_events(t.app_events, ["client_ip"])
     return locate_ips(ev, t.ip_blocks).select("event_id", "client_ip", "ip_num", "block_id", "country", "city")
 
 
@@ -109,7 +112,7 @@ def impossible_travel_logins(spark: SparkSession, root: str, max_minutes: int =
     """Logins located in another country than the account's previous located login at
     most ``max_minutes`` earlier."""
     t = Tables(spark, root)
-    logins = distinct_events(t.app_events).where((F.col("event_type") == "login") & F.col("account_id").isNotNull())
+    logins = distinct_events(t.app_events, ["event_type", "account_id", "event_time", "client_ip"]).where((F.col("event_type") == "login") & F.col("account_id").isNotNull())
     located = locate_ips(logins.select("event_id", "account_id", "event_time", "client_ip"), t.ip_blocks).where(
         F.col("country").isNotNull()
     )
@@ -146,7 +149,7 @@ def _payload_object(payload: Column) -> tuple[Column, Column]:
 
 def event_payload_flatten(spark: SparkSession, root: str) -> DataFrame:
     """Typed columns from each event's JSON payload; malformed payloads give nulls."""
-    ev = distinct_events(Tables(spark, root).app_events).select("event_id", "payload")
+    ev = distinct_events(Tables(spark, root).app_events, ["payload"])
     v, ok = _payload_object(F.col("payload"))
     ev = ev.select("event_id", ok.alias("payload_ok"), F.when(ok, v).alias("v"))
 
@@ -183,38 +186,57 @@ def event_payload_flatten(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# A JSON string, or a number outside strings.
+STRING_OR_NUMBER = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(-?[0-9][-+0-9.eE]*)'
+# A number that was turned into a string, as it appears in nested JSON text.
+MARKED_NUMBER = r'"\\u0001([^"]*)"'
+
+
+def _numbers_as_strings(payload: Column) -> Column:
+    """JSON text with every number as a string that starts with the control character 1.
+
+    Valid JSON holds no bare control characters, so they can mark what was matched: two stand
+    after a string, one on each side of a number.
+    """
+    marked = F.regexp_replace(F.regexp_replace(payload, STRING_OR_NUMBER, "$1\x01$2\x01"), "\x01\x01", "")
+    return F.regexp_replace(marked, "\x01([^\x01]*)\x01", r'"\\u0001$1"')
+
+
 def payload_entries(events: DataFrame) -> DataFrame:
     """(event_id, received_at, key, value_type, value_text) per top-level payload key.
 
     The VARIANT parse gives each value's JSON type; the text comes from a map parse,
-    which keeps nested members in their original order.
+    which keeps nested members in their original order. Parsers rewrite numbers (``12.50``
+    becomes ``12.5``), so the map parse sees them as marked strings.
     """
     v, ok = _payload_object(F.col("payload"))
     objs = events.where(ok).select(
         "event_id",
         "received_at",
         F.from_json("payload", "map<string,variant>").alias("mv"),
-        F.from_json("payload", "map<string,string>").alias("mt"),
+        F.from_json(_numbers_as_strings(F.col("payload")), "map<string,string>").alias("mt"),
     )
     kv = objs.select("event_id", "received_at", "mt", F.explode("mv").alias("key", "val"))
     vtype = json_type(F.schema_of_variant(F.col("val")))
+    own = F.element_at(F.col("mt"), F.col("key"))
     text = (
         F.when(vtype == "null", None)
-        .when(vtype == "number", F.to_json(F.col("val")))
-        .otherwise(F.element_at(F.col("mt"), F.col("key")))
+        .when(vtype == "number", F.substring(own, 2, F.length(own)))
+        .when(vtype.isin("object", "array"), F.regexp_replace(own, MARKED_NUMBER, "$1"))
+        .otherwise(own)
     )
     return kv.select("event_id", "received_at", "key", vtype.alias("value_type"), text.alias("value_text"))
 
 
 def payload_key_values(spark: SparkSession, root: str) -> DataFrame:
     """Key/value rows of each event's JSON payload with the JSON type of each value."""
-    ev = distinct_events(Tables(spark, root).app_events).select("event_id", "received_at", "payload")
+    ev = distinct_events(Tables(spark, root).app_events, ["received_at", "payload"])
     return payload_entries(ev).select("event_id", "key", "value_type", "value_text")
 
 
 def payload_key_drift(spark: SparkSession, root: str) -> DataFrame:
     """Per receipt day and payload key: frequency, share, JSON types, and first sighting."""
-    ev = distinct_events(Tables(spark, root).app_events).select("event_id", "received_at", "payload")
+    ev = distinct_events(Tables(spark, root).app_events, ["received_at", "payload"])
     _, ok = _payload_object(F.col("payload"))
     per_day = ev.where(ok).groupBy(F.to_date("received_at").alias("day")).agg(F.count(F.lit(1)).alias("_n_day"))
     kv = payload_entries(ev).withColumn("day", F.to_date("received_at"))
@@ -229,7 +251,7 @@ def payload_key_drift(spark: SparkSession, root: str) -> DataFrame:
 
 def timing_position_means(spark: SparkSession, root: str) -> DataFrame:
     """Mean render time per event type and step position (element-wise array mean)."""
-    ev = distinct_events(Tables(spark, root).app_events).select("event_type", "timings")
+    ev = distinct_events(Tables(spark, root).app_events, ["event_type", "timings"])
     x = ev.select("event_type", F.posexplode("timings").alias("p", "ms"))
     return x.groupBy("event_type", (F.col("p") + 1).cast("int").alias("position")).agg(
         F.count(F.lit(1)).alias("n_values"), F.avg("ms").alias("mean_ms")
@@ -248,9 +270,8 @@ def app_funnel(spark: SparkSession, root: str) -> DataFrame:
     step's time, joined on (device, day); the joins share that key, so the partitioning
     is reused and no device-day is ever collected into a list.
     """
-    ev = distinct_events(Tables(spark, root).app_events).select("device_id", "event_type", "event_time").withColumn(
-        "day", F.to_date("event_time")
-    )
+    events = distinct_events(Tables(spark, root).app_events, ["device_id", "event_type", "event_time"])
+    ev = events.where(F.col("event_type").isin(*FUNNEL_STEPS)).withColumn("day", F.to_date("event_time"))
     keys = ["device_id", "day"]
     reached = ev.where(F.col("event_type") == FUNNEL_STEPS[0]).groupBy(*keys).agg(F.min("event_time").alias("t1"))
     for k, step in enumerate(FUNNEL_STEPS[1:], start=2):
@@ -295,18 +316,17 @@ def sessions(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataF
 
 def session_length_stats(spark: SparkSession, root: str) -> DataFrame:
     """Sessions (30-minute gap) summarized per day of session start."""
-    s = sessions(distinct_events(Tables(spark, root).app_events))
+    s = sessions(distinct_events(Tables(spark, root).app_events, SESSION_COLUMNS))
     dur = (F.unix_micros(F.col("last_event_at").cast("timestamp")) - F.unix_micros(F.col("session_start").cast("timestamp"))) / 1e6
-    return (
-        s.withColumn("duration_s", dur)
-        .groupBy(F.to_date("session_start").alias("day"))
-        .agg(
-            F.count(F.lit(1)).alias("n_sessions"),
-            F.count_distinct("device_id").alias("n_devices"),
-            F.avg("n_events").alias("avg_events"),
-            F.percentile("duration_s", 0.5).alias("median_duration_s"),
-            F.max("duration_s").alias("max_duration_s"),
-        )
+    timed = s.withColumn("duration_s", dur).withColumn("day", F.to_date("session_start"))
+    stats = timed.groupBy("day").agg(
+        F.count(F.lit(1)).alias("n_sessions"),
+        F.count_distinct("device_id").alias("n_devices"),
+        F.avg("n_events").alias("avg_events"),
+        F.max("duration_s").alias("max_duration_s"),
+    )
+    return stats.join(grouped_median(timed, "day", "duration_s"), "day").select(
+        "day", "n_sessions", "n_devices", "avg_events", F.col("median").alias("median_duration_s"), "max_duration_s"
     )
 
 
@@ -317,7 +337,7 @@ def peak_concurrent_sessions(spark: SparkSession, root: str) -> DataFrame:
     before ends at the same instant, as intervals are closed). The running count per
     day is split by hour, with carries between hours, so a busy day is not one sort.
     """
-    s = sessions(distinct_events(Tables(spark, root).app_events)).select("session_start", "last_event_at")
+    s = sessions(distinct_events(Tables(spark, root).app_events, SESSION_COLUMNS)).select("session_start", "last_event_at")
     days = s.select(
         "session_start", "last_event_at",
         F.explode(F.sequence(F.to_date("session_start"), F.to_date("last_event_at"))).alias("day"),

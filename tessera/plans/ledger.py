@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import channel
+from tessera.operators.joins import lookup_join
 from tessera.operators.latest import pick_per_key
 from tessera.operators.profile import approx_profile, exact_profile
 from tessera.operators.ranking import bucketed_previous
@@ -93,19 +94,15 @@ def with_booking_month(df: DataFrame) -> DataFrame:
 def write_by_booking_month(df: DataFrame, path: str, months: list[str] | None = None) -> None:
     """Write ledger rows partitioned by booking_month.
 
-    With ``months`` given, only those partitions are replaced (dynamic partition
-    overwrite); other months on disk stay as they are.
+    With ``months`` given, only those are replaced, also by nothing when they have no rows now;
+    other months on disk stay as they are. Large months are written by several tasks.
     """
     out = with_booking_month(df)
-    if months is not None:
-        out = out.where(F.col("booking_month").isin(*months))
-    (
-        out.repartition("booking_month")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("booking_month")
-        .parquet(path)
-    )
+    if months is None:
+        out.hint("rebalance", "booking_month").write.mode("overwrite").partitionBy("booking_month").parquet(path)
+        return
+    for month in months:
+        out.where(F.col("booking_month") == month).drop("booking_month").write.mode("overwrite").parquet(f"{path}/booking_month={month}")
 
 
 def read_by_booking_month(spark: SparkSession, path: str) -> DataFrame:
@@ -151,12 +148,8 @@ def rule_violations(df: DataFrame, rules: dict[str, str], key: str) -> DataFrame
 
 
 def _ledger_with_merchant_flag(spark: SparkSession, root: str) -> DataFrame:
-    from tessera.operators.joins import broadcast_if_bounded
-
-    merchants = broadcast_if_bounded(
-        Tables(spark, root).merchants.select("merchant_id").distinct().withColumn("_merchant_found", F.lit(True))
-    )
-    return clean_ledger(spark, root).join(merchants, "merchant_id", "left").withColumn(
+    merchants = Tables(spark, root).merchants.select("merchant_id").distinct().withColumn("_merchant_found", F.lit(True))
+    return lookup_join(clean_ledger(spark, root), merchants, "merchant_id", "entry_id").withColumn(
         "_merchant_found", F.coalesce("_merchant_found", F.lit(False))
     )
 

@@ -35,7 +35,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     d = d.withColumn("_f", f).withColumn("kind", F.upper(F.col("_f")[0]))
 
     def fld(i: int) -> Column:
-        return F.element_at(F.col("_f"), i + 1)
+        return F.get(F.col("_f"), i)
 
     n = F.size("_f")
     ts_ok = fld(5).rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$")

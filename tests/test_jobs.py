@@ -64,7 +64,7 @@ def test_upsert_merge_is_idempotent_and_order_free(spark, scratch):
     state = os.path.join(scratch, "state")
     by_id = df.orderBy("change_id")
     for n, part in enumerate([by_id.where("change_id <= 3"), by_id.where("change_id > 3"), by_id.where("change_id > 3")]):
-        accounts.merge_changes(spark, state, part, os.path.join(scratch, f"stage{n}"))
+        accounts.merge_changes(state, part, min(n, 1))  # the last one is run again
     assert sorted(tuple(r) for r in accounts.current_from_state(spark, state).collect()) == want
 
 
@@ -115,15 +115,17 @@ def test_settlement_parsing_and_quarantine(spark):
         ("f", 7, ""),
         ("f", 8, "X|1"),
         ("f", 9, "T|1|14.50"),
+        ("g", 1, "T|5"),
+        ("g", 2, "D"),
     ]
     df = spark.createDataFrame(lines, SCHEMAS["settlement_lines"])
     parsed = parse_lines(df)
     recs = valid_records(parsed).collect()
     assert [(r.line_no, r.entry_id, str(r.amount), r.currency) for r in recs] == [(2, 100, "14.50", "EUR")]
-    bad = {r.line_no: r.reason for r in quarantine(parsed).collect()}
+    bad = {r.line_no: r.reason for r in quarantine(parsed).where("file_name = 'f'").collect()}
     assert bad == {3: "bad_amount", 4: "bad_entry_id", 5: "bad_settled_at", 6: "field_count", 8: "unknown_record_type"}
-    check = trailer_check(parsed).collect()[0]
-    assert check.balanced
+    check = {r.file_name: r.balanced for r in trailer_check(parsed).collect()}
+    assert check == {"f": True, "g": False}
 
 
 def test_payload_parsing(spark):
@@ -134,6 +136,7 @@ def test_payload_parsing(spark):
         (3, '{"screen": "home"'),
         (4, '[1, 2]'),
         (5, None),
+        (6, r'{"a": 12.50, "b":1e2, "c": "say \"1.0\", \\ 2", "d": {"x": [1.0, {"7": "8.0"}], "y": -0.10}, "e": true, "f": null}'),
     ]
     ev = spark.createDataFrame([(i, "dev", None, "view", T0, T0, None, p, None) for i, p in rows], SCHEMAS["app_events"])
     kv = app.payload_entries(ev)
@@ -142,7 +145,9 @@ def test_payload_parsing(spark):
     assert got[(1, "ms")] == ("string", "2723")
     assert got[(2, "ms")] == ("number", "12.5")
     assert got[(2, "ab")] == ("array", "[1,2]")
-    assert {k[0] for k in got} == {1, 2}
+    assert got[(6, "a")] == ("number", "12.50") and got[(6, "b")] == ("number", "1e2") and got[(6, "c")] == ("string", 'say "1.0", \\ 2')
+    assert got[(6, "d")] == ("object", '{"x":[1.0,{"7":"8.0"}],"y":-0.10}') and got[(6, "e")] == ("boolean", "true") and got[(6, "f")] == ("null", None)
+    assert {k[0] for k in got} == {1, 2, 6}
 
 
 def test_deletion_variants_find_every_close_pair(spark):
@@ -235,7 +240,7 @@ def test_dispute_model_beats_chance_on_held_out_period(spark, data_dir):
 
     report = models.dispute_model_report(spark, os.path.join(data_dir, "sf0.01"))
     # Entries booked after the training cut-off are never seen in fitting.
-    assert report["test_auc"] > 0.6
+    assert report["test_auc"] >= 0.65
     assert report["train_auc"] >= report["test_auc"] - 0.05
 
 
