@@ -18,6 +18,8 @@ from tessera.llm.common import read_documents, text_or_empty, whole_row
 SAMPLE_DOCS = 200
 DICTIONARY_BYTES = 32_768
 BLOCK_BYTES = 1_024
+# Blanks after each block. Without them zstandard stores short texts as they are, in any language.
+PADDING = b" " * 64
 LEVEL = 6
 # Below this share of saved bytes the two best languages are too close to call.
 NARROW_MARGIN = 0.005
@@ -85,7 +87,7 @@ class Classifier:
         if not text or not self.compressors or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         words = _letters(text)
-        blocks = [words[at : at + BLOCK_BYTES] for at in range(0, len(words), BLOCK_BYTES)]
+        blocks = [words[at : at + BLOCK_BYTES] + PADDING for at in range(0, len(words), BLOCK_BYTES)]
         sizes = sorted((sum(len(c.compress(b)) for b in blocks), lang) for lang, c in self.compressors.items())
         (best, lang), (second, _) = sizes[0], sizes[min(1, len(sizes) - 1)]
         return lang, (1 - best / second) if len(sizes) > 1 else 1.0
@@ -103,7 +105,8 @@ def language_columns(dictionaries: Mapping[str, bytes], text_col: str = "text"):
         classifier = Classifier(dictionaries)
         return pd.DataFrame([classifier(text) for text in texts], columns=["lang", "margin"])
 
-    return classify(F.col(text_col))
+    # Spark copies a deterministic column into filters on it, and would classify twice.
+    return classify.asNondeterministic()(F.col(text_col))
 
 
 def drop_unclear_languages(docs: DataFrame, min_margin: float = NARROW_MARGIN) -> DataFrame:
