@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tessera.llm.common import read_documents, text_or_empty, whole_row
-from tessera.session import cut_lineage
 
 # Weights go to the sources in order of their names, over and over.
 WEIGHTS = (5, 2, 1)
@@ -134,7 +133,7 @@ def plan_mix(rows: DataFrame, weights: Sequence[float] = WEIGHTS, share: float =
     document that fills the gap best, so whole documents come close to any target. Documents of
     equal id and size share their fate.
     """
-    slim = cut_lineage(rows.select("sources", _pattern("sources").alias("p"), _turn("id", "size").alias("turn"), "size"))
+    slim = rows.select("sources", _pattern("sources").alias("p"), _turn("id", "size").alias("turn"), "size").persist()
     patterns = slim.groupBy("p").agg(F.first("sources").alias("sources"), F.sum("size").alias("size")).collect()
     sizes: dict[str | None, int] = defaultdict(int)
     for row in patterns:
@@ -174,6 +173,7 @@ def plan_mix(rows: DataFrame, weights: Sequence[float] = WEIGHTS, share: float =
         .agg(F.min(F.struct(misfit.alias("misfit"), "turn")).alias("best"))
     )
     extras = {r.p: r.best.turn for r in extra.collect()}
+    slim.unpersist()
     decisions = spark.createDataFrame(
         [(p, whole, lasts.get(p, (-1, 0))[0], extras.get(p, -1)) for p, (whole, _) in rounds.items()],
         "_pattern string, _rounds long, _last_turn long, _extra_turn long",
@@ -194,8 +194,8 @@ def mix_documents(docs: DataFrame) -> DataFrame:
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words that the mix takes of every document, beside the size and target of its source."""
-    rows = cut_lineage(
-        read_documents(spark, root).select(F.col("doc_id").alias("id"), F.array("source").alias("sources"), "source", word_count("text").alias("size"))
+    rows = read_documents(spark, root).select(
+        F.col("doc_id").alias("id"), F.array("source").alias("sources"), "source", word_count("text").alias("size")
     )
     mix = plan_mix(rows)
     sources = spark.createDataFrame(
