@@ -147,6 +147,12 @@ def _payload_object(payload: Column) -> tuple[Column, Column]:
     return v, F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
 
+def _string_list(path: str) -> Column:
+    """The list of strings at ``path`` of the VARIANT ``v``, empty ones included; else null."""
+    kind = F.schema_of_variant(F.variant_get(F.col("v"), path, "variant"))
+    return F.when(kind.isin("ARRAY<STRING>", "ARRAY<VOID>"), F.try_variant_get(F.col("v"), path, "array<string>"))
+
+
 def event_payload_flatten(spark: SparkSession, root: str) -> DataFrame:
     """Typed columns from each event's JSON payload; malformed payloads give nulls."""
     ev = distinct_events(Tables(spark, root).app_events, ["payload"])
@@ -172,8 +178,7 @@ def event_payload_flatten(spark: SparkSession, root: str) -> DataFrame:
         .when(amt_type.isNotNull() & ~amt_type.isin("STRING", "BOOLEAN", "VOID") & ~amt_type.startswith("OBJECT")
               & ~amt_type.startswith("ARRAY"), amt_text)
     ).try_cast("decimal(18,2)")
-    ab_type = F.schema_of_variant(F.variant_get(F.col("v"), "$.ab", "variant"))
-    ab = F.when(ab_type.isin("ARRAY<STRING>"), F.try_variant_get(F.col("v"), "$.ab", "array<string>"))
+    ab = _string_list("$.ab")
     return ev.select(
         "event_id",
         "payload_ok",
@@ -290,6 +295,66 @@ def app_funnel(spark: SparkSession, root: str) -> DataFrame:
     return counts.select("day", F.explode(steps).alias("s")).select("day", "s.step", "s.step_name", "s.n_devices")
 
 
+def experiment_readout(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+    """Transfer conversion of the devices that saw each A/B label, against other tested devices.
+
+    A device counts from its first sight of a label and converts with a submitted transfer within
+    ``days``. The others are judged from their first sight of any label: their numbers are those of
+    all tested devices less the ones that saw this label.
+    """
+    events = distinct_events(Tables(spark, root).app_events, ["device_id", "event_type", "event_time", "payload"])
+    parsed, ok = _payload_object(F.col("payload"))
+    labels = F.explode(_string_list("$.ab")).alias("label")
+    seen = events.select("device_id", "event_time", F.when(ok, parsed).alias("v")).select("device_id", "event_time", labels).where("label IS NOT NULL")
+    exposed = seen.groupBy("device_id", "label").agg(F.min("event_time").alias("since"))
+    tested = exposed.groupBy("device_id").agg(F.min("since").alias("since")).withColumn("label", F.lit(None).cast("string"))
+    submits = events.where(F.col("event_type") == "transfer_submit").select("device_id", F.col("event_time").alias("at"))
+    in_time = (F.col("at") >= F.col("since")) & (F.col("at") < F.col("since") + F.expr(f"INTERVAL {int(days)} DAYS"))
+    judged = (
+        exposed.unionByName(tested)
+        .join(submits, "device_id", "left")
+        .groupBy("device_id", "label")
+        .agg(F.coalesce(F.max(in_time.cast("int")), F.lit(0)).alias("converted"))
+    )
+    anyhow = judged.where("label IS NULL").select("device_id", F.col("converted").alias("anyhow"))
+    everyone = anyhow.agg(F.count(F.lit(1)).alias("n"), F.sum("anyhow").alias("c"))
+    n_all, c_all = everyone.select("n").scalar(), everyone.select("c").scalar()
+    per = judged.where("label IS NOT NULL").join(anyhow, "device_id").groupBy("label").agg(
+        F.count(F.lit(1)).alias("n_devices"),
+        F.sum("converted").alias("n_converted"),
+        (n_all - F.count(F.lit(1))).alias("rest_devices"),
+        (c_all - F.sum("anyhow")).alias("rest_converted"),
+    )
+    own, rest = F.col("n_converted") / F.col("n_devices"), F.try_divide("rest_converted", "rest_devices")
+    p = (F.col("n_converted") + F.col("rest_converted")) / (F.col("n_devices") + F.col("rest_devices"))
+    spread = F.sqrt(p * (1 - p) * (1 / F.col("n_devices") + F.try_divide(F.lit(1), "rest_devices")))
+    return per.select(
+        "label", "n_devices", "n_converted", own.alias("conversion_rate"), "rest_devices", "rest_converted", rest.alias("rest_rate"),
+        F.try_divide(own - rest, spread).alias("z"),
+    )
+
+
+EXPERIMENT_READOUT_SQL = """
+WITH e AS (SELECT * FROM app_events QUALIFY ROW_NUMBER() OVER (PARTITION BY event_id ORDER BY received_at) = 1),
+j AS (SELECT *, CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT' THEN payload END AS p FROM e),
+l AS (SELECT device_id, event_time, unnest(CAST(json_extract(p, '$.ab') AS VARCHAR[])) AS label FROM j
+      WHERE json_type(p, '$.ab') = 'ARRAY' AND len(list_filter(json_extract(p, '$.ab[*]'), lambda x: json_type(x) NOT IN ('VARCHAR', 'NULL'))) = 0),
+x AS (SELECT device_id, label, MIN(event_time) AS t FROM l WHERE label IS NOT NULL GROUP BY ALL),
+a AS (SELECT device_id, MIN(t) AS t FROM x GROUP BY ALL),
+s AS (SELECT device_id, event_time AS done_at FROM e WHERE event_type = 'transfer_submit'),
+cx AS (SELECT x.*, EXISTS (SELECT 1 FROM s WHERE s.device_id = x.device_id AND done_at >= t AND done_at < t + INTERVAL 7 DAY) AS c FROM x),
+ca AS (SELECT a.*, EXISTS (SELECT 1 FROM s WHERE s.device_id = a.device_id AND done_at >= t AND done_at < t + INTERVAL 7 DAY) AS c FROM a),
+g AS (SELECT label, COUNT(*) AS n, COUNT(*) FILTER (WHERE c) AS k,
+             (SELECT COUNT(*) FROM ca WHERE device_id NOT IN (SELECT device_id FROM x y WHERE y.label = cx.label)) AS rn,
+             (SELECT COUNT(*) FROM ca WHERE c AND device_id NOT IN (SELECT device_id FROM x y WHERE y.label = cx.label)) AS rk
+      FROM cx GROUP BY label)
+SELECT label, n, k, k / n, rn, rk, CASE WHEN rn > 0 THEN rk / rn END,
+       CASE WHEN rn > 0 AND k + rk > 0 AND k + rk < n + rn
+            THEN (k / n - rk / rn) / sqrt(((k + rk) / (n + rn)) * (1 - (k + rk) / (n + rn)) * (1 / n + 1 / rn)) END
+FROM g
+"""
+
+
 def sessions(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
     """Per device, sessions of events less than ``gap_minutes`` apart (a gap of exactly
     ``gap_minutes`` starts a new session): device_id, session_start, last_event_at,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tessera.operators.latest import pick_per_key
-from tessera.plans.ledger import booked_entries
+from tessera.plans.ledger import CLEAN_LEDGER_CTE, booked_entries
 from tessera.sources.tables import Tables
 
 COMPARED = ["balance", "available", "status"]
@@ -110,3 +110,48 @@ def write_break_report(spark: SparkSession, root: str, out_path: str) -> DataFra
     """Write the reconciliation breaks to ``out_path`` and return the written table."""
     balance_ledger_reconciliation(spark, root).write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)
+
+
+def account_balance_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts whose end-of-day balance leaves the first one plus booked movement.
+
+    Days with conflicting balances are skipped. Balances and movement are one row per account and
+    day before they are put in order.
+    """
+    snapshots = Tables(spark, root).balance_snapshots.groupBy("account_id", F.col("snapshot_date").alias("day")).agg(
+        F.min("balance").alias("balance"), F.max("balance").alias("_other")
+    ).where("balance = _other").drop("_other")
+    movement = (
+        booked_entries(spark, root, ["account_id", "value_date", "amount"])
+        .where(F.col("value_date").isNotNull())
+        .groupBy("account_id", F.col("value_date").alias("day"))
+        .agg(F.sum("amount").alias("moved"))
+    )
+    so_far = Window.partitionBy("account_id").orderBy("day")
+    start = F.first(F.when(F.col("balance").isNotNull(), F.struct("day", "balance")), ignorenulls=True).over(so_far)
+    days = snapshots.join(movement, ["account_id", "day"], "full").withColumn("start", start)
+    counts = F.when(F.col("day") > F.col("start.day"), F.col("moved"))
+    drift = F.col("balance") - F.col("start.balance") - F.coalesce(F.sum(counts).over(so_far), F.lit(0))
+    drifts = days.withColumn("drift", drift.cast("decimal(18,2)")).where(F.col("balance").isNotNull())
+    off = F.col("drift") != 0
+    return drifts.groupBy("account_id").agg(
+        F.min("day").alias("start_date"),
+        F.max("day").alias("last_date"),
+        (F.count(F.lit(1)) - 1).cast("int").alias("n_days"),
+        F.count_if(off).cast("int").alias("n_drift_days"),
+        F.min(F.when(off, F.col("day"))).alias("first_drift_date"),
+        F.max(F.abs("drift")).alias("max_abs_drift"),
+        F.max_by("drift", "day").alias("last_drift"),
+    ).where("n_drift_days > 0")
+
+
+ACCOUNT_BALANCE_DRIFT_SQL = "WITH " + CLEAN_LEDGER_CTE + """,
+s AS (SELECT account_id, snapshot_date AS d, MIN(balance) AS b FROM balance_snapshots GROUP BY ALL HAVING COUNT(DISTINCT balance) = 1),
+f AS (SELECT account_id, MIN(d) AS d0, arg_min(b, d) AS b0 FROM s GROUP BY account_id),
+x AS (SELECT s.account_id, d0, d, b - b0 - COALESCE((SELECT SUM(amount) FROM booked e WHERE e.account_id = s.account_id
+             AND e.value_date > d0 AND e.value_date <= d), 0) AS drift
+      FROM s JOIN f USING (account_id))
+SELECT account_id, d0, MAX(d), CAST(COUNT(*) - 1 AS INTEGER), CAST(COUNT(*) FILTER (WHERE drift <> 0) AS INTEGER), MIN(d) FILTER (WHERE drift <> 0),
+       CAST(MAX(ABS(drift)) AS DECIMAL(18,2)), CAST(arg_max(drift, d) AS DECIMAL(18,2))
+FROM x GROUP BY account_id, d0 HAVING COUNT(*) FILTER (WHERE drift <> 0) > 0
+"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tessera.functions.text import norm_upper
 from tessera.operators.joins import asof_join
@@ -91,6 +92,47 @@ def ledger_fx_conversion(spark: SparkSession, root: str, max_age_days: int = 7)
     )
 
 
+def fx_quote_gaps(spark: SparkSession, root: str, allowance_days: int = 7) -> DataFrame:
+    """Stretches of more than ``allowance_days`` days without a valid quote, per currency.
+
+    A gap longer than a day lies between days, so only the first and last valid quote of each
+    day are put in order. The ends of the table's whole period close the outer stretches.
+    """
+    q = Tables(spark, root).fx_rates.select(norm_upper("currency").alias("currency"), "quoted_at", valid_quote().alias("valid"))
+    period = q.agg(F.min("quoted_at").alias("first"), F.max("quoted_at").alias("last"))
+    start, end = period.select("first").scalar(), period.select("last").scalar()
+    currencies = q.select("currency").distinct()
+    days = q.where("valid").groupBy("currency", F.to_date("quoted_at").alias("day")).agg(F.min("quoted_at").alias("first"), F.max("quoted_at").alias("last"))
+    points = (
+        days.select("currency", F.lit(1).alias("kind"), "first", "last")
+        .unionByName(currencies.select("currency", F.lit(0).alias("kind"), start.alias("first"), start.alias("last")))
+        .unionByName(currencies.select("currency", F.lit(2).alias("kind"), end.alias("first"), end.alias("last")))
+    )
+    in_order = Window.partitionBy("currency").orderBy("first", "kind")
+    gaps = points.select(
+        "currency",
+        F.lag("last").over(in_order).alias("gap_from"),
+        F.col("first").alias("gap_to"),
+        (F.lag("kind").over(in_order) == 0).alias("open_start"),
+        (F.col("kind") == 2).alias("open_end"),
+    ).where(F.col("gap_to") - F.col("gap_from") > F.expr(f"INTERVAL {int(allowance_days)} DAYS"))
+    bad = q.where(~F.col("valid")).select(F.col("currency").alias("_currency"), "quoted_at")
+    inside = (F.col("currency") == F.col("_currency")) & F.col("quoted_at").between(F.col("gap_from"), F.col("gap_to"))
+    hours = (F.unix_micros(F.col("gap_to").cast("timestamp")) - F.unix_micros(F.col("gap_from").cast("timestamp"))) / 3.6e9
+    return gaps.join(bad, inside, "left").groupBy("currency", "gap_from", "gap_to", hours.alias("gap_hours"), "open_start", "open_end").agg(
+        F.count("quoted_at").alias("n_bad")
+    )
+
+
+FX_QUOTE_GAPS_SQL = """
+WITH q AS (SELECT upper(trim(currency)) AS c, quoted_at AS t, coalesce(rate > 0, false) AS ok FROM fx_rates),
+p AS (SELECT MIN(t) AS a, MAX(t) AS b FROM q),
+pts AS (SELECT DISTINCT c, t, 1 AS k FROM q WHERE ok UNION ALL SELECT DISTINCT c, a, 0 FROM q, p UNION ALL SELECT DISTINCT c, b, 2 FROM q, p),
+g AS (SELECT c, LAG(t) OVER w AS a, t AS b, LAG(k) OVER w = 0 AS s, k = 2 AS e FROM pts WINDOW w AS (PARTITION BY c ORDER BY t, k))
+SELECT c, a, b, epoch_us(b) / 3.6e9 - epoch_us(a) / 3.6e9, s, e, (SELECT COUNT(*) FROM q WHERE q.c = g.c AND NOT ok AND t BETWEEN a AND b)
+FROM g WHERE b - a > INTERVAL 7 DAY
+"""
+
 # Reference SQL (DuckDB dialect) for the as-of conversion.
 LEDGER_FX_CONVERSION_SQL = """
 WITH clean AS (

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from helpers import assert_same_rows, duck_connect, duck_rows, spark_rows
-from tessera.plans import accounts, app, enriched, fx, ledger, spend
+from tessera.plans import accounts, app, balances, customers, enriched, fx, ledger, monitoring, spend
 
 CASES = [
     (ledger.ledger_entry_dedup, ledger.LEDGER_ENTRY_DEDUP_SQL),
@@ -34,6 +34,17 @@ CASES = [
     (app.daily_active_accounts, app.DAILY_ACTIVE_ACCOUNTS_SQL),
     (app.impossible_travel_logins, app.IMPOSSIBLE_TRAVEL_LOGINS_SQL),
     (accounts.coerce_credit_limits, accounts.COERCE_CREDIT_LIMITS_SQL),
+    (customers.account_360, customers.ACCOUNT_360_SQL),
+    (customers.ledger_account_as_booked, customers.LEDGER_ACCOUNT_AS_BOOKED_SQL),
+    (customers.closed_account_erasure, customers.CLOSED_ACCOUNT_ERASURE_SQL),
+    (monitoring.merchant_dispute_rate, monitoring.MERCHANT_DISPUTE_RATE_SQL),
+    (monitoring.transfer_pass_through, monitoring.TRANSFER_PASS_THROUGH_SQL),
+    (monitoring.recurring_payments, monitoring.RECURRING_PAYMENTS_SQL),
+    (monitoring.month_close_restatements, monitoring.MONTH_CLOSE_RESTATEMENTS_SQL),
+    (monitoring.reference_integrity_report, monitoring.REFERENCE_INTEGRITY_REPORT_SQL),
+    (fx.fx_quote_gaps, fx.FX_QUOTE_GAPS_SQL),
+    (balances.account_balance_drift, balances.ACCOUNT_BALANCE_DRIFT_SQL),
+    (app.experiment_readout, app.EXPERIMENT_READOUT_SQL),
     (accounts.cdc_out_of_order_report, accounts.CDC_OUT_OF_ORDER_REPORT_SQL),
 ]
 

@@ -5,7 +5,7 @@ import os
 
 from tessera.operators.joins import lookup_join
 from tessera.operators.ranking import grouped_median
-from tessera.plans import accounts, ledger, models
+from tessera.plans import accounts, customers, ledger, models
 from tessera.sources.tables import SCHEMAS
 
 T0 = dt.datetime(2025, 5, 1, 8, 0, 0)
@@ -82,3 +82,13 @@ def test_lookup_join_matches_null_keys_with_nothing(spark):
     joined = lookup_join(rows, names, "k", "id")
     assert joined.columns == ["id", "k", "name"]
     assert {r.id: r.name for r in joined.collect()} == {1: "five", 2: None, 3: None, 4: None}
+
+
+def test_erasure_runs_again_on_its_own_copies_without_effect(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "sf0.001")
+    report = customers.erase_closed_accounts(spark, root, f"{scratch}/1")
+    erased = {r.account_id for r in report.collect()}
+    entries = spark.read.parquet(f"{scratch}/1/ledger_entries.parquet")
+    assert entries.count() == spark.read.parquet(f"{root}/ledger_entries.parquet").count()
+    assert entries.where(entries.account_id.isin(*erased) & (entries.description.isNotNull() | entries.tags.isNotNull())).count() == 0
+    assert customers.erase_closed_accounts(spark, f"{scratch}/1", f"{scratch}/2").count() == 0
