@@ -11,12 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tessera.operators.latest import pick_per_key
-from tessera.operators.ranking import bucketed_next, bucketed_previous, bucketed_running, join_carry
+from tessera.operators.ranking import bucketed_previous, bucketed_running, join_carry
 from tessera.sources.tables import Tables
 
 TRACKED = ["holder_name", "email", "iban", "status", "tier", "branch_code", "credit_limit", "address"]
@@ -69,53 +69,86 @@ def current_from_state(spark: SparkSession, state_dir: str) -> DataFrame:
 CHANGE_ORDER = ["changed_at", "change_id"]
 
 
-def _month(c: str = "changed_at"):
-    return F.trunc(F.col(c), "month")
+def version_starts(changes: DataFrame, compared: Sequence[Column]) -> DataFrame:
+    """Changes that open a new version of an account, in the order of ``CHANGE_ORDER``.
 
+    An I or U change opens a version when none is in force or when the ``compared`` expressions
+    differ (null-safely) from the change before it. Adds ``version_no``, ``valid_to`` (time of the
+    next change with a time that opens a version or is a D) and ``n_changes`` (changes up to the next
+    such change, timed or not). Identical rows count once.
 
-def _first_timed(bounds: DataFrame) -> DataFrame:
-    """Per account, the earliest change time among ``bounds`` (one row per account)."""
-    return bounds.where(F.col("changed_at").isNotNull()).groupBy("account_id").agg(F.min("changed_at").alias("_first_t"))
-
-
-def _with_valid_to(starts: DataFrame, bounds: DataFrame) -> DataFrame:
-    """``valid_to`` of each start row: the time of the next boundary row with a time.
-
-    Starts with a time take it from their ``_next`` boundary (every later row has a
-    time, as rows without one sort first). The few starts without a time take the
-    account's first timed boundary from a table with one row per account.
+    Changes are put in order per account and month. What a month needs from the others (the change
+    before it, the numbers so far and the next boundary) comes from one table with a row per account
+    and month. An account with a very long log is spread over its months.
     """
-    timed = starts.where(F.col("changed_at").isNotNull()).withColumn("valid_to", F.col("_next.changed_at"))
-    untimed = starts.where(F.col("changed_at").isNull())
-    first = _first_timed(bounds).withColumnRenamed("account_id", "_a")
-    untimed = untimed.join(first, untimed["account_id"].eqNullSafe(first["_a"]), "left")
-    untimed = untimed.withColumn("valid_to", F.col("_first_t")).drop("_a", "_first_t")
-    return timed.unionByName(untimed)
+    keys = ["_account", "_month"]
+    month = F.coalesce(F.trunc("changed_at", "month"), F.lit("0001-01-01").cast("date"))
+    c = changes.withColumns({"_account": F.coalesce("account_id", F.lit(-(1 << 63))), "_month": month})
+    in_month = Window.partitionBy(*keys).orderBy(*CHANGE_ORDER)
+    state = F.struct(F.coalesce("op", F.lit("D")).alias("op"), F.struct(*(e.alias(f"c{i}") for i, e in enumerate(compared))).alias("values"))
+    d = (
+        c.repartition(*keys)
+        .dropDuplicates([*keys, "change_id"])
+        .withColumn("_state", state)
+        .withColumns({"_at": F.row_number().over(in_month), "_before": F.lag("_state").over(in_month)})
+    )
 
+    def opens(now: str, before: str) -> Column:
+        same = (F.col(f"{before}.op") != "D") & F.col(f"{before}.values").eqNullSafe(F.col(f"{now}.values"))
+        return (F.col(f"{now}.op") != "D") & ~F.coalesce(same, F.lit(False))
+
+    first = F.col("_at") == 1
+    ends = F.col("op").eqNullSafe("D")
+    d = d.withColumn("_opens", ~first & opens("_state", "_before")).drop("_before")
+    d = d.withColumn("_bound", ~first & (F.col("_opens") | ends))
+    months = d.groupBy(*keys).agg(
+        F.max(F.when(first, F.struct("_state", ends.alias("ends"), "changed_at"))).alias("first"),
+        F.max_by("_state", "_at").alias("last"),
+        F.count(F.lit(1)).alias("n"),
+        F.count_if("_opens").alias("n_opens"),
+        F.min(F.when(F.col("_bound"), F.col("_at"))).alias("bound_at"),
+        F.min(F.when(F.col("_bound"), F.col("changed_at"))).alias("bound_time"),
+    )
+    account = Window.partitionBy("_account").orderBy("_month")
+    earlier, later = account.rowsBetween(Window.unboundedPreceding, -1), account.rowsBetween(1, Window.unboundedFollowing)
+    months = (
+        months.withColumn("before", F.lag("last").over(account))
+        .withColumn("state", F.col("first._state"))
+        .withColumn("first_opens", opens("state", "before"))
+        .withColumn("first_bound", F.col("first_opens") | F.col("first.ends"))
+        .withColumn("rows_before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+        .withColumn("bound_at", F.col("rows_before") + F.when(F.col("first_bound"), 1).otherwise(F.col("bound_at")))
+        .withColumn("bound_time", F.coalesce(F.when(F.col("first_bound"), F.col("first.changed_at")), F.col("bound_time")))
+    )
+    carried = months.select(
+        *keys,
+        "first_opens",
+        "first_bound",
+        "rows_before",
+        F.coalesce(F.sum(F.col("n_opens") + F.col("first_opens").cast("int")).over(earlier), F.lit(0)).alias("versions_before"),
+        F.first("bound_time", ignorenulls=True).over(later).alias("next_time"),
+        F.coalesce(F.first("bound_at", ignorenulls=True).over(later), F.sum("n").over(Window.partitionBy("_account")) + 1).alias("next_at"),
+    )
+    following = in_month.rowsBetween(1, Window.unboundedFollowing)
+    joined = d.join(carried, keys)
+    opened, bound = F.col("_opens") | (first & F.col("first_opens")), F.col("_bound") | (first & F.col("first_bound"))
+    at = F.col("rows_before") + F.col("_at")
+    numbered = joined.withColumns({"_opened": opened, "_is_bound": bound, "_at": at}).withColumns(
+        {
+            "version_no": (F.col("versions_before") + F.sum(F.col("_opened").cast("int")).over(in_month)).cast("int"),
+            "valid_to": F.coalesce(F.first(F.when(F.col("_is_bound"), F.col("changed_at")), ignorenulls=True).over(following), F.col("next_time")),
+            "_next": F.coalesce(F.first(F.when(F.col("_is_bound"), F.col("_at")), ignorenulls=True).over(following), F.col("next_at")),
+        }
+    )
+    return numbered.where("_opened").select(*changes.columns, "version_no", "valid_to", (F.col("_next") - F.col("_at")).alias("n_changes"))
 
-def account_history_from(changes: DataFrame) -> DataFrame:
-    """Type-2 history: one row per version with [valid_from, valid_to).
 
-    An I or U change opens a version when no version is in force or its tracked
-    attributes differ (null-safely) from the change before it; a version ends at the next
-    opening change or D. The previous change, the next boundary and the version number
-    are computed per account and month with carries between months, so an account with
-    a very long change log is spread over many tasks.
-    """
-    c = changes.dropDuplicates(["change_id"]).select(*CHANGE_COLUMNS)
-    p = bucketed_previous(c, ["account_id"], _month(), CHANGE_ORDER, ["op", *TRACKED])
-    attrs = F.struct(*TRACKED)
-    prev_attrs = F.when(F.col("_prev").isNotNull(), F.struct(*[F.col(f"_prev.{a}").alias(a) for a in TRACKED]))
-    prev_op = F.col("_prev.op")
-    opens = (F.col("op") != "D") & (prev_op.isNull() | (prev_op == "D") | ~prev_attrs.eqNullSafe(attrs))
-    flagged = p.withColumn("_opens", opens).drop("_prev")
-    bounds = flagged.where(F.col("_opens") | (F.col("op") == "D"))
-    linked = bucketed_next(bounds, ["account_id"], _month(), CHANGE_ORDER, [])
-    versions = _with_valid_to(linked.where("_opens"), bounds).withColumn("_one", F.lit(1))
-    numbered = bucketed_running(versions, ["account_id"], _month(), CHANGE_ORDER, "_one")
-    return numbered.select(
+def account_history_from(changes: DataFrame) -> DataFrame:
+    """Type-2 history: one row per version with [valid_from, valid_to)."""
+    versions = version_starts(changes.select(*CHANGE_COLUMNS), [F.col(c) for c in TRACKED])
+    return versions.select(
         "account_id",
-        F.col("_seq").cast("int").alias("version_no"),
+        "version_no",
         F.col("changed_at").alias("valid_from"),
         "valid_to",
         F.col("valid_to").isNull().alias("is_current"),
@@ -156,35 +189,11 @@ def write_history(spark: SparkSession, path: str, new_changes: DataFrame, previo
 
 
 def account_status_intervals(spark: SparkSession, root: str) -> DataFrame:
-    """Pack each account's changes into intervals of unchanged (normalized) status.
-
-    Like the history, the previous change, change numbers and next boundary are computed
-    per account and month with carries between months.
-    """
-    c = Tables(spark, root).account_changes.dropDuplicates(["change_id"]).select(
-        "account_id", "change_id", "op", "changed_at", F.lower(F.trim("status")).alias("s")
-    )
-    c = bucketed_running(c.withColumn("_one", F.lit(1)), ["account_id"], _month(), CHANGE_ORDER, "_one")
-    c = c.withColumn("_rn", F.col("_seq")).drop("_cum", "_seq", "_one")
-    c = bucketed_previous(c, ["account_id"], _month(), CHANGE_ORDER, ["op", "s"])
-    prev_op = F.col("_prev.op")
-    prev_s = F.when(F.col("_prev").isNotNull(), F.col("_prev.s"))
-    starts = (F.col("op") != "D") & (prev_op.isNull() | (prev_op == "D") | ~prev_s.eqNullSafe(F.col("s")))
-    c = c.withColumn("_start", starts).drop("_prev")
-    bounds = c.where(F.col("_start") | (F.col("op") == "D"))
-    linked = bucketed_next(bounds, ["account_id"], _month(), CHANGE_ORDER, ["_rn"])
-    out = _with_valid_to(linked.where("_start"), bounds)
-    # The last interval of an account runs to its last change: it needs the change count.
-    last = out.where(F.col("_next").isNull())
-    counts = c.groupBy("account_id").agg(F.max("_rn").alias("_n")).withColumnRenamed("account_id", "_a")
-    last = last.join(counts, last["account_id"].eqNullSafe(counts["_a"]), "left").drop("_a")
-    out = out.where(F.col("_next").isNotNull()).withColumn("_n", F.lit(None).cast("long")).unionByName(last)
-    return out.select(
-        "account_id",
-        F.col("s").alias("status"),
-        F.col("changed_at").alias("valid_from"),
-        "valid_to",
-        (F.coalesce(F.col("_next._rn"), F.col("_n") + 1) - F.col("_rn")).cast("long").alias("n_changes"),
+    """Pack each account's changes into intervals of unchanged (normalized) status."""
+    changes = Tables(spark, root).account_changes.select("account_id", "change_id", "op", "changed_at", "status")
+    status = F.lower(F.trim("status"))
+    return version_starts(changes, [status]).select(
+        "account_id", status.alias("status"), F.col("changed_at").alias("valid_from"), "valid_to", "n_changes"
     )
 
 
@@ -280,7 +289,7 @@ def cdc_out_of_order_report(spark: SparkSession, root: str, ids_per_block: int =
     earlier_blocks = Window.partitionBy("account_id").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_block.select("account_id", "_blk", F.max("_bmax").over(earlier_blocks).alias("_cmax"))
     d = join_carry(d, carry, ["account_id", "_blk"])
-    d = bucketed_previous(d, ["account_id"], _month(), CHANGE_ORDER, TRACKED)
+    d = bucketed_previous(d, ["account_id"], F.trunc("changed_at", "month"), CHANGE_ORDER, TRACKED)
     same_instant = Window.partitionBy("account_id", "changed_at")
     attrs = F.struct(*TRACKED)
     prev_attrs = F.struct(*[F.col(f"_prev.{a}").alias(a) for a in TRACKED])
@@ -358,24 +367,49 @@ def dormant_accounts(spark: SparkSession, root: str, as_of: str = "2026-07-01 00
 
 
 def account_balance_rank(spark: SparkSession, root: str) -> DataFrame:
-    """Rank accounts by latest balance within their branch."""
+    """Rank accounts by latest balance within their branch.
+
+    Balances are ranked within steps of similar size; a step adds the accounts and distinct
+    balances of all greater ones in the branch. No task sorts a whole branch.
+    """
     snaps = Tables(spark, root).balance_snapshots
     bal = pick_per_key(snaps.select("account_id", "snapshot_date", "balance"), ["account_id"], ["snapshot_date", "balance"])
     cur = current_accounts(spark, root, ["branch_code"]).select("account_id", "branch_code")
-    j = bal.join(cur, "account_id")
-    by_balance = Window.partitionBy("branch_code").orderBy(F.col("balance").desc())
-    total = Window.partitionBy("branch_code").orderBy(F.col("balance").desc(), "account_id")
-    n = F.count(F.lit(1)).over(Window.partitionBy("branch_code"))
-    rk = F.rank().over(by_balance)
-    return j.select(
+    size = F.col("balance").cast("double")
+    j = bal.join(cur, "account_id").withColumn("_step", -F.signum(size) * F.floor(F.log2(F.abs(size) + 1) * 8))
+    steps = j.groupBy("branch_code", "_step").agg(F.count(F.lit(1)).alias("_n"), F.count_distinct("balance").alias("_distinct"))
+    branch = Window.partitionBy("branch_code")
+    greater = branch.orderBy("_step").rowsBetween(Window.unboundedPreceding, -1)
+    carry = steps.select(
+        "branch_code",
+        "_step",
+        F.coalesce(F.sum("_n").over(greater), F.lit(0)).alias("_before"),
+        F.coalesce(F.sum("_distinct").over(greater), F.lit(0)).alias("_distinct_before"),
+        F.sum("_n").over(branch).alias("_all"),
+    )
+    in_step = Window.partitionBy("branch_code", "_step")
+    by_balance = in_step.orderBy(F.col("balance").desc())
+    ranked = j.withColumns(
+        {
+            "_rank": F.rank().over(by_balance),
+            "_dense": F.dense_rank().over(by_balance),
+            "_row": F.row_number().over(in_step.orderBy(F.col("balance").desc(), "account_id")),
+        }
+    )
+    rank, row, n = F.col("_before") + F.col("_rank"), F.col("_before") + F.col("_row"), F.col("_all")
+    # The first n % 10 tenths hold one account more than the others.
+    small, longer = F.floor(n / 10), n % 10
+    in_longer = row <= longer * (small + 1)
+    decile = F.when(in_longer, F.ceil(row / (small + 1))).otherwise(longer + F.ceil(F.try_divide(row - longer * (small + 1), small)))
+    return join_carry(ranked, carry, ["branch_code", "_step"]).select(
         "account_id",
         "branch_code",
         "snapshot_date",
         "balance",
-        rk.cast("int").alias("bal_rank"),
-        F.dense_rank().over(by_balance).cast("int").alias("dense_rank"),
-        F.when(n == 1, F.lit(0.0)).otherwise((rk - 1) / (n - 1)).cast("double").alias("pct_rank"),
-        F.ntile(10).over(total).cast("int").alias("decile"),
+        rank.cast("int").alias("bal_rank"),
+        (F.col("_distinct_before") + F.col("_dense")).cast("int").alias("dense_rank"),
+        F.when(n == 1, F.lit(0.0)).otherwise((rank - 1) / (n - 1)).cast("double").alias("pct_rank"),
+        decile.cast("int").alias("decile"),
     )
 
 
@@ -392,6 +426,14 @@ cur AS (
 
 ACCOUNT_UPSERT_CURRENT_SQL = "WITH " + CURRENT_ACCOUNTS_CTE + " SELECT * FROM cur"
 
+ACCOUNT_BALANCE_RANK_SQL = "WITH " + CURRENT_ACCOUNTS_CTE + """,
+bal AS (SELECT account_id, snapshot_date, balance FROM balance_snapshots
+        QUALIFY ROW_NUMBER() OVER (PARTITION BY account_id ORDER BY snapshot_date DESC, balance DESC) = 1)
+SELECT account_id, branch_code, snapshot_date, balance, RANK() OVER b, DENSE_RANK() OVER b, PERCENT_RANK() OVER b,
+       NTILE(10) OVER (PARTITION BY branch_code ORDER BY balance DESC, account_id)
+FROM bal JOIN cur USING (account_id) WINDOW b AS (PARTITION BY branch_code ORDER BY balance DESC)
+"""
+
 # Reference SQL (DuckDB dialect) for the change-feed quality report. Nulls sort first, as in Spark.
 CDC_OUT_OF_ORDER_REPORT_SQL = """
 WITH per_change AS (

@@ -72,7 +72,7 @@ def ledger_fx_conversion(spark: SparkSession, root: str, max_age_days: int = 7)
 
     EUR entries, the bulk of the ledger, skip the join. The rest meet the quotes in a
     time-bucketed as-of join keyed by currency, so one busy currency is spread over its
-    days rather than sorted in one task.
+    hours rather than sorted in one task.
     """
     e = clean_ledger(spark, root, ["entry_id", "currency", "amount", "booked_at"]).withColumn("ccy", norm_upper("currency"))
     quotes = Tables(spark, root).fx_rates.where(valid_quote()).select(
@@ -80,7 +80,7 @@ def ledger_fx_conversion(spark: SparkSession, root: str, max_age_days: int = 7)
     )
     foreign = asof_join(
         e.where(F.col("ccy") != "EUR"), quotes, ["ccy"], "booked_at", "quoted_at", ["rate", "quote_id"],
-        prefer=[-F.col("quote_id")], tolerance_seconds=max_age_days * 86_400,
+        prefer=[-F.col("quote_id")], tolerance_seconds=max_age_days * 86_400, bucket_seconds=3_600,
     )
     home = e.where(F.col("ccy") == "EUR").select(
         *e.columns, F.lit(None).cast("timestamp_ntz").alias("quoted_at"), F.lit(1.0).alias("rate"), F.lit(None).cast("long").alias("quote_id")

@@ -33,6 +33,7 @@ CASES = [
     (app.login_streaks, app.LOGIN_STREAKS_SQL),
     (app.daily_active_accounts, app.DAILY_ACTIVE_ACCOUNTS_SQL),
     (app.impossible_travel_logins, app.IMPOSSIBLE_TRAVEL_LOGINS_SQL),
+    (accounts.account_balance_rank, accounts.ACCOUNT_BALANCE_RANK_SQL),
     (accounts.coerce_credit_limits, accounts.COERCE_CREDIT_LIMITS_SQL),
     (customers.account_360, customers.ACCOUNT_360_SQL),
     (customers.ledger_account_as_booked, customers.LEDGER_ACCOUNT_AS_BOOKED_SQL),
