@@ -9,6 +9,7 @@ from pyspark.sql.window import Window
 
 from tessera.functions.text import fold_name, norm_upper
 from tessera.operators.graph import follow_parents
+from tessera.session import cut_lineage
 from tessera.sources.tables import Tables
 
 
@@ -103,19 +104,24 @@ def fuzzy_merchant_duplicates(spark: SparkSession, root: str, max_edits: int = 2
     Exact without comparing all pairs: names that close share a string obtainable by
     deleting at most ``max_edits`` characters from each, so candidates meet in an
     equi-join on (country, variant) and are then verified with ``levenshtein``.
+    Names are matched once each; the merchants that carry them are joined afterwards.
     """
-    m = normalized_merchants(Tables(spark, root).merchants)
-    v = m.select("merchant_id", "name_norm", "country_norm", F.explode(deletion_variants(F.col("name_norm"), max_edits)).alias("variant"))
-    a, b = v.alias("a"), v.alias("b")
-    cand = a.join(
-        b,
-        (F.col("a.country_norm") == F.col("b.country_norm")) & (F.col("a.variant") == F.col("b.variant"))
-        & (F.col("a.merchant_id") < F.col("b.merchant_id")),
-    ).select(
-        F.col("a.merchant_id").alias("merchant_id_a"), F.col("b.merchant_id").alias("merchant_id_b"),
-        F.col("a.name_norm").alias("name_a"), F.col("b.name_norm").alias("name_b"),
-    ).distinct()
-    d = F.levenshtein("name_a", "name_b")
-    return cand.withColumn("distance", d.cast("int")).where(F.col("distance") <= max_edits).select(
-        "merchant_id_a", "merchant_id_b", "distance", "name_a", "name_b"
+    m = cut_lineage(normalized_merchants(Tables(spark, root).merchants))
+    names = m.select("name_norm", "country_norm").distinct()
+    v = names.select("name_norm", "country_norm", F.explode(deletion_variants(F.col("name_norm"), max_edits)).alias("variant"))
+    near = (
+        v.withColumnRenamed("name_norm", "name_x")
+        .join(v.withColumnRenamed("name_norm", "name_y"), ["country_norm", "variant"])
+        .select("country_norm", "name_x", "name_y")
+        .distinct()
+        .withColumn("distance", F.levenshtein("name_x", "name_y").cast("int"))
+        .where(F.col("distance") <= max_edits)
+    )
+    x = m.select("country_norm", F.col("name_norm").alias("name_x"), F.col("merchant_id").alias("merchant_id_a"))
+    y = m.select("country_norm", F.col("name_norm").alias("name_y"), F.col("merchant_id").alias("merchant_id_b"))
+    return (
+        near.join(x, ["country_norm", "name_x"])
+        .join(y, ["country_norm", "name_y"])
+        .where("merchant_id_a < merchant_id_b")
+        .select("merchant_id_a", "merchant_id_b", "distance", F.col("name_x").alias("name_a"), F.col("name_y").alias("name_b"))
     )

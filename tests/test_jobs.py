@@ -276,3 +276,20 @@ def test_history_matches_brute_force_with_untimed_changes(spark):
     df = spark.createDataFrame(rows, SCHEMAS["account_changes"])
     got = [(r.account_id, r.version_no, r.valid_from, r.valid_to, r.opened_by) for r in accounts.account_history_from(df).collect()]
     assert sorted(got, key=repr) == _brute_history(rows)
+
+
+def test_history_and_intervals_need_few_shuffles(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    for job in (accounts.account_history_scd2, accounts.account_status_intervals):
+        plan = job(spark, root)._jdf.queryExecution().executedPlan().toString()
+        assert 0 < plan.count("Exchange hashpartitioning") <= 10
+
+
+def test_session_and_category_jobs_read_only_what_they_use(spark, data_dir):
+    from tessera.plans import spend
+
+    root = os.path.join(data_dir, "sf0.001")
+    sessions = app.session_length_stats(spark, root)._jdf.queryExecution().executedPlan().toString()
+    assert "payload" not in sessions and "timings" not in sessions
+    groups = spend.monthly_group_change(spark, root)._jdf.queryExecution().executedPlan().toString()
+    assert "account_changes" not in groups
