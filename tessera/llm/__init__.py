@@ -8,3 +8,10 @@ Common rules, unless a module says otherwise: a null text counts as empty, a res
 only the columns that the operator names (extra input columns never reach it, so their names
 cannot clash), and an empty table gives an empty result.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks get this package's Python helpers by value, so they also run where it is not installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

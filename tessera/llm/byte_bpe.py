@@ -5,7 +5,6 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,6 @@ ROWS_AT_ONCE = 64
 WINDOW = 64  # first width of the window that is encoded again at a joint
 
 
-@lru_cache(maxsize=4)
 def _encoding(ranks: bytes) -> tiktoken.Encoding:
     pairs = (line.split() for line in ranks.splitlines() if line)
     return tiktoken.Encoding(

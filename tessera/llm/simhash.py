@@ -22,6 +22,7 @@ SEED = 42
 HASHES_AT_ONCE = 65_536
 FANOUT = 16
 QUERIES_AT_ONCE = 2_048
+LARGEST_NODE = 4_096  # fingerprints below an upper node that one task searches
 
 
 def simhash(text: str | None, words: int = SHINGLE_WORDS) -> int:
@@ -153,25 +154,59 @@ def _linked_in_groups(max_bits: int):
     return run
 
 
-def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+def _deeper_nodes(rows: DataFrame, blocks: int, max_bits: int) -> DataFrame:
+    """Put each row into the nodes one level down.
+
+    The bits that a row's node leaves free fall into ``blocks`` blocks. Near fingerprints differ in
+    at most ``max_bits`` of these and agree on the others, so each choice of others is a node. Its
+    free bits are cut in halves for the level below.
+    """
+
+    def mask(k: int) -> Column:
+        return F.expr(f"shiftleft(shiftleft(1L, free[{k}].width) - 1L, free[{k}].start)")
+
+    def halves(k: int) -> list[Column]:
+        start, width = F.col("free")[k]["start"], F.col("free")[k]["width"]
+        low = F.floor(width / 2).cast("int")
+        return [F.struct(start.alias("start"), low.alias("width")), F.struct((start + low).alias("start"), (width - low).alias("width"))]
+
+    nodes = []
+    for left_free in combinations(range(blocks), max_bits):
+        agreed = F.col("agreed")
+        for k in set(range(blocks)) - set(left_free):
+            agreed = agreed.bitwiseOR(mask(k))
+        nodes.append(F.struct(agreed.alias("agreed"), F.array(*(half for k in left_free for half in halves(k))).alias("free")))
+    placed = rows.select("print", F.explode(F.array(*nodes)).alias("n")).select("print", "n.*")
+    return placed.withColumn("node", F.xxhash64("agreed", F.col("print").bitwiseAND(F.col("agreed"))))
+
+
+def near_links(prints: DataFrame, max_bits: int = MAX_BITS, most: int = LARGEST_NODE) -> DataFrame:
     """Links between distinct fingerprints (``print``) that connect all within ``max_bits`` bits.
 
-    The top of the index is spread over the cluster: the 64 bits fall into ``max_bits + 2``
-    blocks, and near fingerprints agree on at least two of them. Every pair of blocks is a mask,
-    every pattern under a mask is a node that one task holds with the fingerprints below it.
-    Returns ``print`` and ``via``, the fingerprint it is tied to in that node.
+    The upper nodes of the index are spread over the cluster: a node is a pattern that
+    fingerprints share under a mask, and one task builds the tree below it. Nodes of more than
+    ``most`` fingerprints are split by further shared bits first. As fewer bits stay free at each
+    level, no node can stay large. Returns ``print`` and ``via``, the fingerprint it is tied to.
     """
     blocks = max_bits + 2
     cuts = [64 * k // blocks for k in range(blocks + 1)]
-    block = [((1 << high) - (1 << low)) for low, high in zip(cuts, cuts[1:])]
-    masks = [a | b for a, b in combinations(block, 2)]
-    signed = [m - (1 << 64) if m >> 63 else m for m in masks]
-    nodes = F.array(*(F.xxhash64(F.lit(k), F.col("print").bitwiseAND(F.lit(m).cast("long"))) for k, m in enumerate(signed)))
-    placed = prints.select("print", F.explode(nodes).alias("node"))
-    shared = placed.withColumn("size", F.count(F.lit(1)).over(Window.partitionBy("node"))).where("size > 1")
-    return (
-        shared.select("node", "print").sortWithinPartitions("node").mapInPandas(_linked_in_groups(max_bits), "print long, via long")
-    )
+    free = F.array(*(F.struct(F.lit(low).alias("start"), F.lit(high - low).alias("width")) for low, high in zip(cuts, cuts[1:])))
+    rows, links = prints.select("print", F.lit(0).cast("long").alias("agreed"), free.alias("free")), None
+    while True:
+        nodes = _deeper_nodes(rows, blocks, max_bits)
+        if links is not None:  # several large nodes can lead to the same one
+            nodes = nodes.dropDuplicates(["node", "print"])
+        sized = nodes.withColumn("size", F.count(F.lit(1)).over(Window.partitionBy("node")))
+        found = (
+            sized.where(F.col("size").between(2, most))
+            .select("node", "print")
+            .sortWithinPartitions("node")
+            .mapInPandas(_linked_in_groups(max_bits), "print long, via long")
+        )
+        links = found if links is None else links.unionByName(found)
+        rows, blocks = cut_lineage(sized.where(F.col("size") > most).select("print", "agreed", "free")), 2 * max_bits
+        if rows.isEmpty():
+            return links
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:

@@ -52,6 +52,31 @@ def test_index_finds_every_near_pair():
     assert found == set(zip(*(side.tolist() for side in np.nonzero(np.triu(distance <= 2, 1)))))
 
 
+def test_large_nodes_are_split_without_losing_links(spark):
+    draw = np.random.default_rng(3)
+    near_zero = [sum(1 << int(b) for b in draw.choice(64, draw.integers(0, 6), replace=False)) for _ in range(300)]
+    prints = sorted({p - 2**64 if p >> 63 else p for p in near_zero})
+    links = simhash.near_links(spark.createDataFrame([(p,) for p in prints], "print long"), most=8).collect()
+    group = {p: p for p in prints}
+
+    def root(p):
+        while group[p] != p:
+            p = group[p]
+        return p
+
+    for a, b in links:
+        assert a == b or (a in group and b in group)
+        group[root(a)] = root(b)
+    want = slow_components([(k, p % 2**64) for k, p in enumerate(prints)])
+    got = {}
+    for k, p in enumerate(prints):
+        got.setdefault(root(p), set()).add(k)
+    expected = {}
+    for k, first in want.items():
+        expected.setdefault(first, set()).add(k)
+    assert sorted(map(sorted, got.values())) == sorted(map(sorted, expected.values()))
+
+
 def test_one_document_of_each_near_group_stays(documents):
     text = " ".join(f"w{k}" for k in range(300))
     rows = [(5, text), (3, text), (3, text), (9, text + " more"), (7, "something else entirely"), (None, "no id but a text of its own")]
