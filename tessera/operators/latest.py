@@ -43,8 +43,3 @@ def pick_per_key(
     extra_cols = [c for c in out.columns if c not in set(keys) | {"_pick"}]
     # The grouping keys themselves are returned, so Spark knows how the result is partitioned.
     return out.select(*[F.col(c if c in keys else f"_pick._row.{c}").alias(c) for c in cols], *extra_cols)
-
-
-def first_copy(df: DataFrame, key: str, by: str) -> DataFrame:
-    """Each ``key`` once, as its copy with the smallest ``by`` (e.g. earliest received)."""
-    return pick_per_key(df, [key], [by], pick="min")

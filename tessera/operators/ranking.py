@@ -21,13 +21,6 @@ def top_n(df: DataFrame, by: Sequence[str], order: Sequence[Column], n: int, ran
     return df.withColumn(rank_col, F.row_number().over(w).cast("int")).where(F.col(rank_col) <= n)
 
 
-def running_total(df: DataFrame, by: Sequence[str], order: Sequence[str | Column], value: str, name: str) -> DataFrame:
-    """Running sum of ``value`` within ``by`` in ``order`` (rows frame, so ties are
-    resolved by the order's later keys)."""
-    w = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return df.withColumn(name, F.sum(value).over(w))
-
-
 def join_carry(d: DataFrame, carry: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left join of rows to their per-key-and-bucket carry, null keys matching null keys
     as they do in a window partition."""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tessera.operators.latest import pick_per_key
-from tessera.operators.ranking import bucketed_previous, bucketed_running, join_carry
+from tessera.operators.ranking import bucketed_previous, join_carry
 from tessera.sources.tables import Tables
 
 TRACKED = ["holder_name", "email", "iban", "status", "tier", "branch_code", "credit_limit", "address"]

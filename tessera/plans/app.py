@@ -32,10 +32,6 @@ def distinct_events(events: DataFrame, columns: Sequence[str] | None = None) ->
     return pick_per_key(events, ["event_id"], ["received_at"], pick="min", columns=kept)
 
 
-def app_events(spark: SparkSession, root: str) -> DataFrame:
-    return distinct_events(Tables(spark, root).app_events)
-
-
 def latest_device_event(spark: SparkSession, root: str) -> DataFrame:
     """Latest event per device and event type (event_time, received_at, event_id)."""
     ev = Tables(spark, root).app_events.select("device_id", "event_type", "event_id", "event_time", "received_at", "account_id")

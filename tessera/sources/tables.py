@@ -123,11 +123,6 @@ SCHEMAS: dict[str, T.StructType] = {
     ]),
 }
 
-# Reference tables whose size is bounded whatever the volume of the feeds; joins may
-# broadcast them after a row-count check (see ``tessera.operators.joins``).
-REFERENCE_TABLES = ("merchants", "mcc_groups", "branches", "staff", "ip_blocks")
-
-
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
