@@ -24,10 +24,26 @@ def _within(order: str, low: int, high: int):
     return Window.partitionBy(*DOCUMENT).orderBy(order).rangeBetween(low, high)
 
 
-def _agreeing(one: Column, other: Column) -> Column:
-    """How many leading elements two arrays share."""
-    differs = F.array_position(F.zip_with(one, other, lambda a, b: a.eqNullSafe(b)), False)
-    return F.when(differs > 0, differs - 1).otherwise(F.size(one)).cast("int")
+def _runs() -> Column:
+    """The gram of a row and its extensions, line by line in both directions.
+
+    ``run`` is a hash of all that an extension spans, so two places of a gram share it for as long
+    as their lines agree. ``from`` and ``to`` are the lines that the extension adds.
+    """
+
+    def run(reach: Column, lines: Column, first: Column, last: Column) -> Column:
+        return F.struct(F.xxhash64("check", reach, lines).alias("run"), first.cast("int").alias("from"), last.cast("int").alias("to"))
+
+    def one_more(side: str, way: int, nearest: Column) -> Column:
+        def extended(_, k: Column) -> Column:
+            line = nearest + way * k
+            return run(way * (k + 1), F.slice(side, F.lit(1), k + 1), line, line)
+
+        return F.transform(side, extended)
+
+    end = F.col("at") + F.col("lines")
+    own = run(F.lit(0), F.slice("before", 1, 0), F.col("at"), end - 1)
+    return F.concat(F.array(own), one_more("before", -1, F.col("at") - 1), one_more("after", 1, end))
 
 
 def line_fingerprints(docs: DataFrame, id_col: str, text_col: str, gram: int = GRAM_WORDS, window: int = WINDOW_WORDS) -> DataFrame:
@@ -86,21 +102,23 @@ def line_fingerprints(docs: DataFrame, id_col: str, text_col: str, gram: int = G
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id``, ``text_hash`` and ``spans`` (first and last line number) of what repeats earlier text.
 
-    The first occurrence of a gram, by id and line, stays. Each later one is laid beside it and
-    extended both ways for as long as the lines agree. Every deleted line has an equal one before
-    it, so one copy of each always remains. Null ids come last.
+    Each occurrence of a gram is extended both ways for as long as any earlier occurrence, by id
+    and line, has the same lines there. Every deleted line has an equal one before it, so one copy
+    of each always remains. Null ids come last.
     """
     written = scratch_path(docs.sparkSession, "line-fingerprints")
     line_fingerprints(docs, id_col, text_col).write.parquet(written)
     found = docs.sparkSession.read.parquet(written)
+    repeated = found.groupBy("gram", "check").agg(F.count(F.lit(1)).alias("places")).where("places > 1")
     place = F.struct(F.col("id").isNull().alias("no_id"), "id", "text_hash", "at")
-    first = found.groupBy("gram", "check").agg(F.min(F.struct(place.alias("place"), "before", "after")).alias("first"))
-    later = found.join(first, ["gram", "check"]).where(place > F.col("first.place"))
-    span = F.struct(
-        (F.col("at") - _agreeing(F.col("before"), F.col("first.before"))).alias("from"),
-        (F.col("at") + F.col("lines") - 1 + _agreeing(F.col("after"), F.col("first.after"))).alias("to"),
+    runs = (
+        found.join(repeated, ["gram", "check"], "left_semi")
+        .select("id", "text_hash", "gram", place.alias("place"), F.explode(_runs()).alias("run"))
+        .select("id", "text_hash", "gram", "place", "run.*")
     )
-    return later.groupBy("id", "text_hash").agg(F.collect_set(span).alias("spans"))
+    first = runs.groupBy("gram", "run").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("places")).where("places > 1")
+    later = runs.join(first, ["gram", "run"]).where("place > first")
+    return later.groupBy("id", "text_hash").agg(F.collect_set(F.struct("from", "to")).alias("spans"))
 
 
 def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

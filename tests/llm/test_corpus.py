@@ -134,6 +134,18 @@ def test_every_repeat_over_fifty_words_is_found_and_no_line_is_lost(documents):
         seen |= {tuple(lines[a:b]) for a in range(len(lines)) for b in range(a + 1, len(lines) + 1)}
 
 
+def test_repeats_are_cut_whole_beside_a_line_that_stands_alone_earlier(documents):
+    rows, want = [], {}
+    for k in range(8):
+        middle = passage(f"m{k}_", 30)
+        shared = "\n".join([passage(f"l{k}_", 15), middle, passage(f"r{k}_", 15)])
+        alone, one, other = (f"{passage(f'{x}{k}_', 30)}\n{{}}\n{passage(f'{x}{k}_end', 30)}" for x in "abc")
+        rows += [(k, alone.format(middle)), (10 + k, one.format(shared)), (20 + k, other.format(shared))]
+        want[20 + k] = other.replace("{}\n", "")
+    got = {r.row.doc_id: r.text for r in line_dedup.without_repeated_lines(documents(rows)).collect()}
+    assert {i: got[i] for i in want} == want
+
+
 def test_repeated_rows_and_null_ids_are_one_document(documents):
     text = passage("z", 80)
     rows = [(2, text), (2, text), (None, text), (None, passage("n", 80))]
