@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tessera.llm.common import read_documents, text_or_empty, whole_row
+from tessera.llm.common import read_documents, text_or_empty, whole_row, word_count
 from tessera.session import scratch_path
 
 # A repeated run of at least GRAM_WORDS + WINDOW_WORDS words is always found, one under GRAM_WORDS never.
@@ -64,7 +64,7 @@ def line_fingerprints(docs: DataFrame, id_col: str, text_col: str, gram: int = G
         "at",
         F.xxhash64("line").alias("hash"),
         F.xxhash64(F.lit("check"), "line").alias("check"),
-        (F.length("line") - F.length(F.translate("line", " ", "")) + 1).cast("long").alias("words"),
+        F.greatest(word_count("line"), F.lit(1)).alias("words"),
     )
     in_order = Window.partitionBy(*DOCUMENT).orderBy("at")
     # Rows that repeat an id with its text count as one document.

@@ -10,18 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tessera.llm.common import read_documents, text_or_empty, whole_row
+from tessera.llm.common import read_documents, whole_row, word_count
 
 # Weights go to the sources in order of their names, over and over.
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5  # words of the mix for each word of the corpus
 MOST_REPEATS = 2
 HASH_RANGES = 4_096
-WORD = r"[^\x20\x09-\x0D]+"
-
-
-def word_count(text: str | Column) -> Column:
-    return F.regexp_count(text_or_empty(text), F.lit(WORD)).cast("long")
 
 
 def share_out(sizes: Mapping[str | None, int], weights: Sequence[float] = WEIGHTS, share: float = SHARE, most: float = MOST_REPEATS) -> dict[str | None, float]:

@@ -146,6 +146,13 @@ def test_repeats_are_cut_whole_beside_a_line_that_stands_alone_earlier(documents
     assert {i: got[i] for i in want} == want
 
 
+def test_words_between_tabs_count(documents):
+    row = passage("cell", 60).replace(" ", "\t")
+    rows = [(1, f"{passage('a', 3)}\n{row}\n{passage('b', 3)}"), (2, f"{passage('c', 3)}\n{row}\n\n{passage('d', 3)}")]
+    got = {r.row.doc_id: r.text for r in line_dedup.without_repeated_lines(documents(rows)).collect()}
+    assert got == {1: rows[0][1], 2: f"{passage('c', 3)}\n\n{passage('d', 3)}"}
+
+
 def test_repeated_rows_and_null_ids_are_one_document(documents):
     text = passage("z", 80)
     rows = [(2, text), (2, text), (None, text), (None, passage("n", 80))]
