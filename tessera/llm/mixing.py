@@ -17,6 +17,8 @@ WEIGHTS = (5, 2, 1)
 SHARE = 1.5  # words of the mix for each word of the corpus
 MOST_REPEATS = 2
 HASH_RANGES = 4_096
+LAST_TURN = 2**63 - 1
+PASSES = "array<struct<most: long, after: long, last: long>>"
 
 
 def share_out(sizes: Mapping[str | None, int], weights: Sequence[float] = WEIGHTS, share: float = SHARE, most: float = MOST_REPEATS) -> dict[str | None, float]:
@@ -99,13 +101,13 @@ class Mix:
     def taken(self, rows: DataFrame) -> DataFrame:
         """``rows`` (``id``, ``sources``, ``size``, any more) with the words taken of each, repeats counted."""
         turn = _turn("id", "size")
-        once_more = (turn <= F.col("_last_turn")) | (turn == F.col("_extra_turn"))
+        once_more = _selected("_passes", turn, F.col("size")) | (turn == F.col("_extra_turn"))
         # One row per membership pattern, built from a list that the planning already held.
         return (
             rows.withColumn("_pattern", _pattern("sources"))
             .join(F.broadcast(self.decisions), "_pattern", "left")
             .withColumn("taken", F.col("size") * (F.col("_rounds") + F.when(once_more, 1).otherwise(0)))
-            .drop("_pattern", "_rounds", "_last_turn", "_extra_turn")
+            .drop("_pattern", "_rounds", "_passes", "_extra_turn")
         )
 
 
@@ -114,19 +116,60 @@ def _turn(id_col: str, size_col: str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.col(size_col), F.lit("mix")), 1)
 
 
+def _selected(passes: str, turn: Column, size: Column) -> Column:
+    """Whether one of the passes took a document: one no larger than ``most``, after ``after`` and up to ``last``."""
+    return F.exists(passes, lambda p: (size <= p["most"]) & (turn > p["after"]) & (turn <= p["last"]))
+
+
 def _pattern(sources: str) -> Column:
     """The sources of a row as one key; null is a source of its own."""
     return F.to_json(F.struct(F.array_sort(F.array_distinct(sources)).alias("s")), {"ignoreNullFields": "false"})
 
 
+def _next_pass(ranged: DataFrame, gaps: Mapping[str, tuple[int, int]]) -> dict[str, tuple[int | None, int]]:
+    """One pass over the documents that fit: where it stops, and the words still missing then.
+
+    ``gaps`` has the missing words of each pattern and the turn after which its pass begins. A pass
+    takes documents up to the first that no longer fits, whose turn is returned; it is null when
+    all fit. Patterns without any document that fits are left out.
+    """
+    state = ranged.sparkSession.createDataFrame([(p, gap, after) for p, (gap, after) in gaps.items()], "p string, gap long, after long")
+    # One row for each pattern.
+    fitting = ranged.join(F.broadcast(state), "p").where((F.col("size") > 0) & (F.col("size") <= F.col("gap")) & (F.col("turn") > F.col("after")))
+    up_to = F.sum("words").over(Window.partitionBy("p").orderBy("range"))
+    # The range of each pattern in which its gap is full, and what is left when it begins.
+    cut = (
+        fitting.groupBy("p", "range")
+        .agg(F.sum("size").alias("words"), F.first("gap").alias("gap"))
+        .withColumn("up_to", up_to)
+        .groupBy("p")
+        .agg(
+            F.min(F.when(F.col("up_to") > F.col("gap"), F.col("range"))).alias("range"),
+            (F.first("gap") - F.coalesce(F.max(F.when(F.col("up_to") <= F.col("gap"), F.col("up_to"))), F.lit(0))).alias("left"),
+        )
+    )
+    cuts = {r.p: (r.range, r.left) for r in cut.collect()}
+    stops: dict[str, tuple[int | None, int]] = {p: (None, left) for p, (_, left) in cuts.items()}
+    full = [(p, at, left) for p, (at, left) in cuts.items() if at is not None]
+    if full:
+        running = F.sum("size").over(Window.partitionBy("p").orderBy("turn").rangeBetween(Window.unboundedPreceding, Window.currentRow))
+        inside = fitting.join(F.broadcast(ranged.sparkSession.createDataFrame(full, "p string, range long, left long")), ["p", "range"])
+        stop = inside.withColumn("sum", running).groupBy("p").agg(
+            F.min(F.when(F.col("sum") > F.col("left"), F.col("turn"))).alias("turn"),
+            (F.first("left") - F.coalesce(F.max(F.when(F.col("sum") <= F.col("left"), F.col("sum"))), F.lit(0))).alias("left"),
+        )
+        stops |= {r.p: (r.turn, r.left) for r in stop.collect()}
+    return stops
+
+
 def plan_mix(rows: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE, repeats: int = MOST_REPEATS) -> Mix:
     """Decide how often each document of ``rows`` (``id``, ``sources``, ``size``) enters the mix.
 
     Sizes are summed by membership pattern, which leaves one row for each combination of sources
     that occurs, and the flow is solved on those. The whole rounds of a pattern take all its
-    documents. The rest takes documents in a seeded order while they fit, and then the one
-    document that fills the gap best, so whole documents come close to any target. Documents of
-    equal id and size share their fate.
+    documents. The rest takes documents in a seeded order, passing over those that no longer fit.
+    When none fits any more, the one document that fills the gap best is added, so whole documents
+    come close to any target. Documents of equal id and size share their fate.
     """
     slim = rows.select("sources", _pattern("sources").alias("p"), _turn("id", "size").alias("turn"), "size").persist()
     patterns = slim.groupBy("p").agg(F.first("sources").alias("sources"), F.sum("size").alias("size")).collect()
@@ -138,40 +181,30 @@ def plan_mix(rows: DataFrame, weights: Sequence[float] = WEIGHTS, share: float =
     flow = cheapest_flow({r.p: r["size"] for r in patterns}, {r.p: sorted(set(r.sources), key=str) for r in patterns}, targets, repeats)
     rounds = {r.p: divmod(flow[r.p], r["size"]) if r["size"] else (0, 0) for r in patterns}
     spark = rows.sparkSession
-    rest = spark.createDataFrame([(p, left) for p, (_, left) in rounds.items()], "p string, rest long")
-
     ranged = slim.withColumn("range", F.shiftrightunsigned("turn", 63 - (HASH_RANGES.bit_length() - 1)))
-    before = F.sum("words").over(Window.partitionBy("p").orderBy("range")) - F.col("words")
-    # The range of each pattern in which the rest runs out, and what is left when it begins.
-    cut = (
-        ranged.groupBy("p", "range")
-        .agg(F.sum("size").alias("words"))
-        .withColumn("before", before)
-        .join(F.broadcast(rest), "p")
-        .where("before <= rest AND rest < before + words")
-        .select("p", "range", (F.col("rest") - F.col("before")).alias("left"))
-    )
-    running = F.sum("size").over(Window.partitionBy("p").orderBy("turn").rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    inside = ranged.join(cut, ["p", "range"]).withColumn("sum", running)
-    range_start = F.shiftleft(F.col("range").cast("long"), 63 - (HASH_RANGES.bit_length() - 1))
-    last = inside.groupBy("p").agg(
-        F.coalesce(F.max(F.when(F.col("sum") <= F.col("left"), F.col("turn"))), F.min(range_start) - 1).alias("last"),
-        (F.min("left") - F.coalesce(F.max(F.when(F.col("sum") <= F.col("left"), F.col("sum"))), F.lit(0))).alias("gap"),
-    )
-    lasts = {r.p: (r["last"], r.gap) for r in last.collect()}
-    gaps = spark.createDataFrame([(p, last, gap) for p, (last, gap) in lasts.items()], "p string, last long, gap long")
+    missing = {p: left for p, (_, left) in rounds.items()}
+    passes: dict[str, list[tuple[int, int, int]]] = {p: [] for p in rounds}
+    open_gaps = {p: (left, -1) for p, left in missing.items() if left}
+    while open_gaps:
+        stops = _next_pass(ranged, open_gaps)
+        for p, (stop, left) in stops.items():
+            gap, after = open_gaps[p]
+            passes[p].append((gap, after, LAST_TURN if stop is None else stop - 1))
+            missing[p] = left
+        open_gaps = {p: (left, stop) for p, (stop, left) in stops.items() if left and stop is not None}
+    taken = spark.createDataFrame([(p, missing[p], passes[p]) for p in rounds], f"p string, gap long, passes {PASSES}")
     misfit = F.abs(F.col("size") - F.col("gap"))
     extra = (
-        slim.join(F.broadcast(gaps), "p")
-        .where((F.col("turn") > F.col("last")) & (misfit < F.col("gap")))
+        slim.join(F.broadcast(taken), "p")
+        .where((misfit < F.col("gap")) & ~_selected("passes", F.col("turn"), F.col("size")))
         .groupBy("p")
         .agg(F.min(F.struct(misfit.alias("misfit"), "turn")).alias("best"))
     )
     extras = {r.p: r.best.turn for r in extra.collect()}
     slim.unpersist()
     decisions = spark.createDataFrame(
-        [(p, whole, lasts.get(p, (-1, 0))[0], extras.get(p, -1)) for p, (whole, _) in rounds.items()],
-        "_pattern string, _rounds long, _last_turn long, _extra_turn long",
+        [(p, whole, passes[p], extras.get(p, -1)) for p, (whole, _) in rounds.items()],
+        f"_pattern string, _rounds long, _passes {PASSES}, _extra_turn long",
     )
     return Mix(decisions, dict(sizes), targets)
 

@@ -186,6 +186,15 @@ def test_mix_comes_near_its_targets(spark, documents, save):
         assert abs(sum(r.taken for r in own) - own[0].target) <= 0.005 * own[0].target
 
 
+def test_one_long_document_does_not_end_the_selection(spark):
+    rows = [(1000 * s + k, [f"s{s}"], 6000 if k == 0 else 30) for s in range(8) for k in range(201)]
+    mix = mixing.plan_mix(spark.createDataFrame(rows, "id long, sources array<string>, size long"), weights=(1,), share=0.25)
+    got = Counter()
+    for r in mix.taken(spark.createDataFrame(rows, "id long, sources array<string>, size long")).collect():
+        got[r.sources[0]] += r.taken
+    assert mix.targets == {f"s{s}": 3000 for s in range(8)} == dict(got)
+
+
 def test_mixed_documents_are_whole_and_repeat(documents):
     rows = [(i, f"text {i}", "en", "ab"[i % 2]) for i in range(100)] + [(200, None, None, None)]
     mixed = mixing.mix_documents(documents(rows).selectExpr("*", "1 AS size", "2 AS taken", "3 AS `row`"))
