@@ -6,6 +6,7 @@ import re
 from collections import defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import accumulate
 from math import log1p
 
 import pandas as pd
@@ -16,7 +17,7 @@ from tessera.llm.common import read_pages
 
 # Elements that never hold running text of the article.
 SKIPPED = {
-    "head", "title", "script", "style", "noscript", "template", "nav", "footer", "aside", "form", "button",
+    "head", "title", "script", "style", "noscript", "template", "nav", "footer", "aside", "button",
     "select", "textarea", "iframe", "object", "svg", "canvas", "dialog", "menu",
 }
 # Elements without an end tag.
@@ -27,13 +28,15 @@ INLINE = {
     "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var",
 }
 ARTICLE = {"article", "main"}
-# Words in a class or id that mark what surrounds an article.
+# Words in a class or id that may mark what surrounds an article.
 SURROUNDINGS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|overlay|newsletter|subscribe"
     r"|menu|nav\w*|breadcrumbs?|sidebar|footer|masthead|site-header|page-header|comments?|disqus|respond|replies|related"
     r"|recommended|share|sharing|social|widget|toolbar|pagination|pager|login|signup|search)(?=$|[\s_-])",
     re.IGNORECASE,
 )
+# Those of them that stay surroundings however much text they hold.
+COMMENTS_AND_ADVERTS = re.compile(r"comment|disqus|respond|replies|^ads?$|advert|sponsor|cookie|consent", re.IGNORECASE)
 # Start tags that end an open paragraph, list item or cell before them.
 ENDS_ITSELF = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 PUNCTUATION = re.compile(r"[.,;:!?…。，、！？；：]")
@@ -47,16 +50,32 @@ ARTICLE_WEIGHT = 8.0
 class Block:
     path: tuple[str, ...]
     heading: bool
+    doubts: frozenset[str]
     text: list[str] = field(default_factory=list)
     linked: int = 0
 
 
+def _doubts(tag: str, marks: str, in_article: bool) -> set[str]:
+    """Signs that an element surrounds the article: forms, page headers and words in its class, id or role.
+
+    A word with something before it stands for all that begin alike, such as the widgets of one page builder.
+    """
+    if tag in ARTICLE or tag in ("html", "body"):
+        return set()
+    words = {mark[: m.end()] if m.start() else mark for mark in marks.split() for m in SURROUNDINGS.finditer(mark)}
+    return words | ({f"<{tag}>"} if tag == "form" or (tag == "header" and not in_article) else set())
+
+
 class PageBlocks(HTMLParser):
     """Cuts a page into blocks of text with the path of block elements above each."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, str, bool]] = []  # tag, label in the path, whether it is skipped
+        self.doubts: list[frozenset[str]] = [frozenset()]  # of each open element and those above it
+        self.articles: list[tuple[str, int, frozenset[str]]] = []  # tag, number of its first block, doubts above it
+        self.article_ends: dict[int, int] = {}
+        self.open_articles: list[int] = []
         self.skipped = self.links = 0
         self.blocks: list[Block] = []
         self.fresh = True
@@ -72,9 +91,14 @@ class PageBlocks(HTMLParser):
             self._end_unclosed(tag)
         marks = " ".join(value for name, value in attrs if name in ("class", "id", "role") and value)
         in_article = any(name in ARTICLE for name, _, _ in self.open)
-        skip = tag in SKIPPED or (tag == "header" and not in_article) or bool(
-            marks and tag not in ARTICLE and tag not in ("html", "body") and SURROUNDINGS.search(marks)
-        )
+        skip = tag in SKIPPED
+        if tag in ARTICLE and not self.skipped:
+            self.open_articles.append(len(self.articles))
+            self.articles.append((tag, len(self.blocks), self.doubts[-1]))
+        elif tag in ARTICLE:
+            self.open_articles.append(-1)
+        found = _doubts(tag, marks, in_article)
+        self.doubts.append(self.doubts[-1] | found if found else self.doubts[-1])
         self.skipped += skip
         self.links += tag == "a"
         self.open.append((tag, tag + re.sub(r"\d+", "", f".{marks}" if marks else ""), skip))
@@ -93,7 +117,9 @@ class PageBlocks(HTMLParser):
         for tag, _, skip in self.open[at:]:
             self.skipped -= skip
             self.links -= tag == "a"
-        del self.open[at:]
+            if tag in ARTICLE:
+                self.article_ends[self.open_articles.pop()] = len(self.blocks)
+        del self.open[at:], self.doubts[at + 1 :]
 
     def handle_endtag(self, tag):
         if tag not in INLINE:
@@ -110,12 +136,40 @@ class PageBlocks(HTMLParser):
             if data.isspace():
                 return
             above = tuple(label for tag, label, _ in self.open if tag not in INLINE)
-            self.blocks.append(Block(above, any(re.fullmatch(r"h[1-6]", tag) for tag, _, _ in self.open)))
+            self.blocks.append(Block(above, any(re.fullmatch(r"h[1-6]", tag) for tag, _, _ in self.open), self.doubts[-1]))
             self.fresh = False
         self.blocks[-1].text.append(data)
         self.blocks[-1].linked += len(data) if self.links else 0
 
 
+def _without_surroundings(parser: PageBlocks) -> list[Block]:
+    """Blocks of a page without forms, adverts, comments and the like.
+
+    A sign of surroundings is ignored on a page where it stands above the main element or the
+    longest article, or over more than half of the text there that is neither linked nor a comment
+    or advert. A page without such an element is judged as a whole.
+    """
+    plain = [max(0, len("".join(b.text).strip()) - b.linked) for b in parser.blocks]
+    before = [0, *accumulate(plain)]
+    length = [before[parser.article_ends.get(k, len(plain))] - before[first] for k, (_, first, _) in enumerate(parser.articles)]
+    ignored: set[str] = set()
+    first, last = 0, len(plain)
+    for kind in ("main", "article"):
+        for _, k in sorted((n, k) for k, n in enumerate(length) if n and parser.articles[k][0] == kind)[-1:]:
+            first, last = parser.articles[k][1], parser.article_ends.get(k, len(plain))
+            ignored |= parser.articles[k][2]
+    held: dict[str, int] = defaultdict(int)
+    total = 0
+    for block, n in zip(parser.blocks[first:last], plain[first:last]):
+        doubts = block.doubts - ignored
+        if not any(map(COMMENTS_AND_ADVERTS.search, doubts)):
+            total += n
+            for doubt in doubts:
+                held[doubt] += n
+    ignored |= {doubt for doubt, n in held.items() if 2 * n > total}
+    return [b for b in parser.blocks if b.doubts <= ignored] or parser.blocks
+
+
 def page_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, one to a line.
 
@@ -128,7 +182,7 @@ def page_text(html: str | None) -> str:
     parser = PageBlocks()
     parser.feed(html or "")
     parser.close()
-    found = [(b, WHITE.sub(" ", "".join(b.text)).strip()) for b in parser.blocks]
+    found = [(b, WHITE.sub(" ", "".join(b.text)).strip()) for b in _without_surroundings(parser)]
     found = [(block, text) for block, text in found if text]
     if not found:
         return ""

@@ -151,6 +151,17 @@ def test_article_is_kept_whole_and_alone():
     assert page_text.page_text(None) == page_text.page_text("") == page_text.page_text("<p> </p>") == ""
 
 
+@pytest.mark.parametrize("wrapper", ["div class='content has-sidebar'", "div class='elementor-widget'", "form id=aspnetForm"])
+def test_wrapper_of_the_whole_article_is_no_surrounding(wrapper):
+    body = "A first sentence, with a comma. And a second one; it is longer than the first."
+    # Invented page whose layout names what it also holds.
+    page = f"<body><{wrapper}><h1>Title</h1><p>{body}</p><p>{body}</p><div class=sidebar>Read this, too.</div></{wrapper.split()[0]}></body>"
+    assert page_text.page_text(page) == f"Title\n{body}\n{body}"
+    comments = f"<div class=comments><article><p>{body} Nice!</p></article></div>"
+    inside = f"<{wrapper}><article><h1>Title</h1><p>{body}</p><p>{body}</p></article>{comments}</{wrapper.split()[0]}>"
+    assert page_text.page_text(inside) == f"Title\n{body}\n{body}"
+
+
 def test_page_texts_of_all_pages(spark, sf001):
     rows = page_text.page_main_texts(spark, sf001).collect()
     assert len(rows) == spark.read.parquet(f"{sf001}/pages.parquet").count()
