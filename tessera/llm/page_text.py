@@ -44,6 +44,9 @@ WHITE = re.compile(r"\s+")
 # A path counts as content from this share of the page's best score.
 THRESHOLD = 0.1
 ARTICLE_WEIGHT = 8.0
+# Elements that can hold a whole article, and the share of the content that the one chosen holds.
+CONTAINERS = {"article", "main", "section", "div", "form", "td", "center"}
+CONTAINER_SHARE = 0.9
 
 
 @dataclass
@@ -51,6 +54,7 @@ class Block:
     path: tuple[str, ...]
     heading: bool
     doubts: frozenset[str]
+    elements: tuple[int, ...]  # numbers of the elements in the path
     text: list[str] = field(default_factory=list)
     linked: int = 0
 
@@ -72,6 +76,8 @@ class PageBlocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, str, bool]] = []  # tag, label in the path, whether it is skipped
+        self.numbers: list[int] = []  # of the open elements
+        self.started = 0
         self.doubts: list[frozenset[str]] = [frozenset()]  # of each open element and those above it
         self.articles: list[tuple[str, int, frozenset[str]]] = []  # tag, number of its first block, doubts above it
         self.article_ends: dict[int, int] = {}
@@ -99,6 +105,8 @@ class PageBlocks(HTMLParser):
             self.open_articles.append(-1)
         found = _doubts(tag, marks, in_article)
         self.doubts.append(self.doubts[-1] | found if found else self.doubts[-1])
+        self.started += 1
+        self.numbers.append(self.started)
         self.skipped += skip
         self.links += tag == "a"
         self.open.append((tag, tag + re.sub(r"\d+", "", f".{marks}" if marks else ""), skip))
@@ -119,7 +127,7 @@ class PageBlocks(HTMLParser):
             self.links -= tag == "a"
             if tag in ARTICLE:
                 self.article_ends[self.open_articles.pop()] = len(self.blocks)
-        del self.open[at:], self.doubts[at + 1 :]
+        del self.open[at:], self.numbers[at:], self.doubts[at + 1 :]
 
     def handle_endtag(self, tag):
         if tag not in INLINE:
@@ -136,7 +144,9 @@ class PageBlocks(HTMLParser):
             if data.isspace():
                 return
             above = tuple(label for tag, label, _ in self.open if tag not in INLINE)
-            self.blocks.append(Block(above, any(re.fullmatch(r"h[1-6]", tag) for tag, _, _ in self.open), self.doubts[-1]))
+            elements = tuple(number for number, (tag, _, _) in zip(self.numbers, self.open) if tag not in INLINE)
+            heading = any(re.fullmatch(r"h[1-6]", tag) for tag, _, _ in self.open)
+            self.blocks.append(Block(above, heading, self.doubts[-1], elements))
             self.fresh = False
         self.blocks[-1].text.append(data)
         self.blocks[-1].linked += len(data) if self.links else 0
@@ -170,13 +180,39 @@ def _without_surroundings(parser: PageBlocks) -> list[Block]:
     return [b for b in parser.blocks if b.doubts <= ignored] or parser.blocks
 
 
+def _whole_article(found: list[tuple[Block, str]], content: list[bool]) -> list[bool]:
+    """``content`` with all other blocks of the element that holds the article.
+
+    That is the outermost article element with more than half of the content, or else the innermost
+    element with nearly all of it. Without one, all between the first and last content is kept.
+    """
+    held: dict[int, int] = defaultdict(int)
+    for (block, text), chosen in zip(found, content):
+        for element in block.elements if chosen else ():
+            held[element] += len(text)
+    total = sum(len(text) for (_, text), chosen in zip(found, content) if chosen)
+    articles, others = set(), set()
+    for (block, _), chosen in zip(found, content):
+        for depth, (element, label) in enumerate(zip(block.elements, block.path)) if chosen else ():
+            tag = label.split(".")[0]
+            if tag == "article" and 2 * held[element] > total:
+                articles.add((depth, element))
+            elif tag in CONTAINERS and depth < len(block.path) - 1 and held[element] >= CONTAINER_SHARE * total:
+                others.add((depth, element))
+    if articles or others:
+        _, container = min(articles) if articles else max(others)
+        return [chosen or container in block.elements for (block, _), chosen in zip(found, content)]
+    first, last = content.index(True), len(content) - content[::-1].index(True)
+    return [first <= k < last for k in range(len(content))]
+
+
 def page_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, one to a line.
 
     Every tag path gets its text length and punctuation per block, less what is linked. The two
     ratios are fused with the path's place in an article element, smoothed over the blocks that
-    follow each other, and the paths that reach a share of the best score are kept whole, short
-    blocks included. A heading is scored like the block after it. White space inside a block
+    follow each other, and the paths that reach a share of the best score show where the article
+    is. All of its blocks are kept, links and table cells included. A heading is scored like the block after it. White space inside a block
     becomes one space. A null or empty page, or one without text, gives an empty text.
     """
     parser = PageBlocks()
@@ -208,7 +244,8 @@ def page_text(html: str | None) -> str:
         by_path[block.path].append(min(score, 2 * own))
     path_score = {path: sum(values) / len(values) for path, values in by_path.items()}
     least = THRESHOLD * max(path_score.values())
-    return "\n".join(text for block, text in found if path_score[block.path] >= least)
+    kept = _whole_article(found, [path_score[block.path] >= least for block, _ in found])
+    return "\n".join(text for (_, text), keep in zip(found, kept) if keep)
 
 
 def main_text(html: Column) -> Column:

@@ -162,6 +162,15 @@ def test_wrapper_of_the_whole_article_is_no_surrounding(wrapper):
     assert page_text.page_text(inside) == f"Title\n{body}\n{body}"
 
 
+@pytest.mark.parametrize("holder", ["article", "div"])
+def test_links_and_table_cells_of_the_article_stay(holder):
+    body = "A sentence, with a comma. " * 24
+    # Invented page with a list of sources and a table of short cells.
+    article = f"<h1>Title</h1><p>{body}</p><table><tr><td>1<td>22</table><p>{body}</p><h2>Sources</h2><ul><li><a href=/s>Source</a></ul>"
+    page = f"<body><div><ul><li><a href=/>Home</a></ul></div><{holder}>{article}</{holder}>"
+    assert page_text.page_text(page).split("\n") == ["Title", body.strip(), "1", "22", body.strip(), "Sources", "Source"]
+
+
 def test_page_texts_of_all_pages(spark, sf001):
     rows = page_text.page_main_texts(spark, sf001).collect()
     assert len(rows) == spark.read.parquet(f"{sf001}/pages.parquet").count()
