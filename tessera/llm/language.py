@@ -17,6 +17,7 @@ from tessera.llm.common import read_documents, text_or_empty, whole_row
 # their whole texts fill one dictionary of at most DICTIONARY_BYTES.
 SAMPLE_DOCS = 200
 DICTIONARY_BYTES = 32_768
+LONG_PIECES = 16
 BLOCK_BYTES = 1_024
 # Blanks after each block. Without them zstandard stores short texts as they are, in any language.
 PADDING = b" " * 64
@@ -43,22 +44,29 @@ def learn_dictionaries(
 ) -> dict[str, bytes]:
     """One raw-content dictionary per language, from a bounded sample of labelled documents.
 
-    The sample is the ``sample_docs`` documents of each language whose ids hash lowest. Texts
-    enter whole; one that no longer fits is left out. Rows without a language are ignored.
+    The sample is the ``sample_docs`` documents of each language whose ids hash lowest among those
+    that fit a dictionary. Texts enter whole; one that no longer fits is left out. A language that
+    has only longer texts is learned from the beginnings of a sample of those. Rows without a
+    language are ignored.
     """
     known = labelled.where(F.col(lang_col).isNotNull())
     turn = F.xxhash64(F.col(id_col))
-    first = F.row_number().over(Window.partitionBy("lang").orderBy("turn", "id"))
+    text = text_or_empty(text_col)
+    is_long = F.octet_length(text) > dictionary_bytes
+    first = F.row_number().over(Window.partitionBy("lang", "long").orderBy("turn", "id"))
     sample = (
-        known.select(F.col(lang_col).alias("lang"), turn.alias("turn"), F.col(id_col).alias("id"))
+        known.select(F.col(lang_col).alias("lang"), is_long.alias("long"), turn.alias("turn"), F.col(id_col).alias("id"))
         .withColumn("place", first)
-        .where(F.col("place") <= sample_docs)
-        .select("lang", "turn")
+        .where(F.col("place") <= F.when(F.col("long"), LONG_PIECES).otherwise(sample_docs))
+        .select("lang", "long", "turn")
         .distinct()
     )
-    texts = known.select(F.col(lang_col).alias("lang"), turn.alias("turn"), text_or_empty(text_col).alias("text"))
-    # The sample holds at most sample_docs rows per language.
-    rows = texts.where(F.octet_length("text") <= dictionary_bytes).join(F.broadcast(sample), ["lang", "turn"]).collect()
+    piece = F.when(is_long, F.left(text, F.lit(dictionary_bytes // LONG_PIECES))).otherwise(text)
+    texts = known.select(F.col(lang_col).alias("lang"), is_long.alias("long"), turn.alias("turn"), piece.alias("text"))
+    # The sample holds at most sample_docs + LONG_PIECES rows per language.
+    rows = texts.join(F.broadcast(sample), ["lang", "long", "turn"]).collect()
+    short = {row.lang for row in rows if not row.long and _letters(row.text).strip()}
+    rows = [row for row in rows if not row.long or row.lang not in short]
     learned: dict[str, bytearray] = {}
     for row in sorted(rows, key=lambda r: (r.lang, r.turn, r.text)):
         words, dictionary = _letters(row.text), learned.setdefault(row.lang, bytearray())

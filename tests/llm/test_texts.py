@@ -84,6 +84,14 @@ def test_language_without_letters_or_labels(spark, documents, save):
     assert next(r.lang for r in kept if r.doc_id == 22) == "de"
 
 
+def test_languages_of_long_texts_are_learned(documents):
+    long_text = "der hund und die katze " * 2_000
+    rows = [(i, long_text, "de", "books") for i in range(20)] + [(i, long_text, "nl", "books") for i in range(20, 40)]
+    learned = language.learn_dictionaries(documents([*rows, (40, "de hond en de kat", "nl", "web")]), sample_docs=2)
+    assert learned["nl"].strip() == b"de hond en de kat"
+    assert b"hund und die katze" in learned["de"] and len(learned["de"]) <= language.DICTIONARY_BYTES
+
+
 def test_fingerprints_and_next_document(spark, documents, save):
     rows = [(i, " ".join(f"word{(i * 37 + k * k) % 997}" for k in range(200))) for i in range(60)] + [(100, None), (101, "ab"), (102, "")]
     got = {r.doc_id: r for r in order_minhash.document_fingerprints(spark, save("documents", documents(rows))).collect()}
