@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The six characters that separate words: space, tab, line feed, vertical tab, form feed, return.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
+TEXT_AT_ONCE = 8 << 20  # bytes of text that a task works on together
 
 
 def read_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -43,3 +47,11 @@ def lookup_spread(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_
     dealt = rows.withColumn("_way", F.pmod(F.xxhash64(spread_by), F.lit(ways)).cast("int"))
     copied = lookup.withColumn("_way", F.explode(F.sequence(F.lit(0), F.lit(ways - 1))))
     return dealt.join(copied, [*on, "_way"], "left").drop("_way")
+
+
+def text_slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """``batch`` in runs of rows with about TEXT_AT_ONCE bytes in their column ``text``, one row at least."""
+    sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+    turn = np.cumsum(sizes, dtype=np.int64) // TEXT_AT_ONCE
+    edges = [0, *(np.flatnonzero(np.diff(turn)) + 1), batch.num_rows]
+    return (batch.slice(low, high - low) for low, high in zip(edges, edges[1:]) if high > low)

@@ -15,13 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
-from tessera.llm.common import read_documents
+from tessera.llm.common import read_documents, text_slices
 from tessera.session import scratch_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 CAPACITY = 4_096  # most tokens in a sequence
 END_ID = 1  # follows the tokens of every document
-TEXT_AT_ONCE = 8 << 20  # bytes of text that are encoded together
 REMEMBERED_PARTS = 500_000
 LONGEST_REMEMBERED = 64
 
@@ -96,14 +95,6 @@ class WordEncoder:
         return _joined(distinct.take(pa.array(place).take(coded.indices)), ends)
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """``batch`` in runs of rows with about TEXT_AT_ONCE bytes of text, one row at least."""
-    sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
-    turn = np.cumsum(sizes) // TEXT_AT_ONCE
-    edges = [0, *(np.flatnonzero(np.diff(turn)) + 1), batch.num_rows]
-    return (batch.slice(low, high - low) for low, high in zip(edges, edges[1:]) if high > low)
-
-
 def token_pieces(rows: DataFrame, tokenizer: str, longest: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
     """Token ids of rows with ``id`` and ``text``, in pieces of at most ``longest`` tokens.
 
@@ -115,7 +106,7 @@ def token_pieces(rows: DataFrame, tokenizer: str, longest: int = CAPACITY, end_i
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(tokenizer)
-        for part in (part for batch in batches for part in _slices(batch)):
+        for part in (part for batch in batches for part in text_slices(batch)):
             found = [(row, ids + end) for row, ids in enumerate(encoder.texts(part.column("text")).to_pylist())]
             pieces = [(row, at, ids[at : at + 4 * longest]) for row, ids in found for at in range(0, len(ids), 4 * longest)]
             row, at, ids = zip(*pieces)

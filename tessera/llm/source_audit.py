@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import combinations
-from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -12,27 +11,70 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tessera.llm.common import read_documents, text_or_empty
+from tessera.llm.common import read_documents, text_or_empty, text_slices
 from tessera.operators.ranking import top_n
 from tessera.session import scratch_path
 
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"  # letters, and all characters beyond ASCII
+# For each byte of a UTF-8 text: itself with A to Z lower-cased, and whether it belongs to a term.
+LOWERED = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+IN_TERM = np.array([byte >= 0x80 or chr(byte).isalpha() for byte in range(256)])
 MIN_DOCS = 30  # documents of a language that must hold a term
 ADDED = 5  # to each count, so that unseen terms have a share
 WHOLE = 1_000_000_000  # shares are counted in parts of this
 TOP_TERMS = 50
 
 
-def term_counts(docs: DataFrame, lang_col: str, source_col: str, text_col: str) -> DataFrame:
-    """``lang``, ``source``, ``term``, ``count`` (occurrences) and ``docs`` (documents that hold it)."""
-    terms = F.regexp_extract_all(F.translate(text_or_empty(text_col), ascii_uppercase, ascii_lowercase), F.lit(TERM), F.lit(0))
-    split = docs.select(text_or_empty(lang_col).alias("lang"), text_or_empty(source_col).alias("source"), terms.alias("terms"))
+def _terms(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Row and number of each term in ``texts``, and the terms by their numbers.
+
+    The texts are cut wherever letters and other characters meet, all in one pass over their bytes.
+    """
+    _, offsets, content = texts.buffers()
+    ends = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    content = LOWERED[np.frombuffer(content or b"", np.uint8)[ends[0] : ends[-1]]]
+    ends = ends - ends[0]
+    letters = IN_TERM[content]
+    starts = np.union1d(np.flatnonzero(letters[1:] != letters[:-1]) + 1, ends[:-1])
+    starts = starts[starts < len(content)]
+    bounds = np.append(starts, len(content))
+    cut = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(content)]).dictionary_encode()
+    kept = letters[starts]
+    return np.searchsorted(ends, starts[kept], side="right") - 1, cut.indices.to_numpy()[kept].astype(np.int64), cut.dictionary
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Term counts of a few megabytes of text at a time."""
+    for part in (part for batch in batches for part in text_slices(batch)):
+        row, term, terms = _terms(part.column("text").cast(pa.large_string()))
+        held, times = np.unique(row * len(terms) + term, return_counts=True)  # once per row and term
+        if not len(held):
+            continue
+        groups = pa.StructArray.from_arrays([part.column("lang"), part.column("source")], ["lang", "source"])
+        names = [part.column(name).dictionary_encode() for name in ("lang", "source")]
+        lang, source = (name.indices.to_numpy().astype(np.int64) for name in names)
+        _, first, group = np.unique(lang * len(names[1].dictionary) + source, return_index=True, return_inverse=True)
+        found, place = np.unique(group[held // len(terms)] * len(terms) + held % len(terms), return_inverse=True)
+        own = groups.take(pa.array(first[found // len(terms)]))
+        yield pa.RecordBatch.from_arrays(
+            [
+                own.field("lang"),
+                own.field("source"),
+                terms.take(pa.array(found % len(terms))).cast(pa.string()),
+                pa.array(np.bincount(place, times).astype(np.int64)),
+                pa.array(np.bincount(place)),
+            ],
+            ["lang", "source", "term", "count", "docs"],
+        )
 
-    def seen(terms: Column | str, count: int, docs: int) -> Column:
-        return F.transform(terms, lambda t: F.struct(t.alias("term"), F.lit(count).alias("count"), F.lit(docs).alias("docs")))
 
-    each = F.concat(seen("terms", 1, 0), seen(F.array_distinct("terms"), 0, 1))
-    return split.select("lang", "source", F.inline(each)).groupBy("lang", "source", "term").agg(F.sum("count").alias("count"), F.sum("docs").alias("docs"))
+def term_counts(docs: DataFrame, lang_col: str, source_col: str, text_col: str) -> DataFrame:
+    """``lang``, ``source``, ``term``, ``count`` (occurrences) and ``docs`` (documents that hold it).
+
+    A term is a run of letters and characters beyond ASCII; of these only A to Z are lower-cased.
+    """
+    texts = docs.select(*(text_or_empty(c).alias(name) for c, name in ((lang_col, "lang"), (source_col, "source"), (text_col, "text"))))
+    counted = texts.mapInArrow(_counted, "lang string, source string, term string, count long, docs long")
+    return counted.groupBy("lang", "source", "term").agg(F.sum("count").alias("count"), F.sum("docs").alias("docs"))
 
 
 def kept_vocabulary(counts: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
