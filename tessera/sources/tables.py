@@ -121,6 +121,18 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("line_no", T.IntegerType()),
         T.StructField("raw_line", T.StringType()),
     ]),
+    "payment_hub_entries": T.StructType([
+        T.StructField("hub_entry_id", T.LongType()),
+        T.StructField("account_id", T.LongType()),
+        T.StructField("merchant_id", T.LongType()),
+        T.StructField("counterparty", T.StringType()),
+        T.StructField("booked_at", T.TimestampNTZType()),
+        T.StructField("received_at", T.TimestampNTZType()),
+        T.StructField("amount", MONEY),
+        T.StructField("currency", T.StringType()),
+        T.StructField("channel", T.StringType()),
+        T.StructField("status", T.StringType()),
+    ]),
 }
 
 def table_path(root: str, name: str) -> str:

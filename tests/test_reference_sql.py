@@ -5,7 +5,7 @@ import os
 import pytest
 
 from helpers import assert_same_rows, duck_connect, duck_rows, spark_rows
-from tessera.plans import accounts, app, balances, customers, enriched, fx, ledger, monitoring, spend
+from tessera.plans import accounts, app, balances, customers, enriched, fraud, fx, ledger, lifetime, monitoring, spend
 
 CASES = [
     (ledger.ledger_entry_dedup, ledger.LEDGER_ENTRY_DEDUP_SQL),
@@ -47,6 +47,10 @@ CASES = [
     (balances.account_balance_drift, balances.ACCOUNT_BALANCE_DRIFT_SQL),
     (app.experiment_readout, app.EXPERIMENT_READOUT_SQL),
     (accounts.cdc_out_of_order_report, accounts.CDC_OUT_OF_ORDER_REPORT_SQL),
+    (fraud.card_testing_bursts, fraud.CARD_TESTING_BURSTS_SQL),
+    (fraud.dormant_reactivation_watch, fraud.DORMANT_REACTIVATION_WATCH_SQL),
+    (lifetime.account_survival_by_tier, lifetime.ACCOUNT_SURVIVAL_BY_TIER_SQL),
+    (lifetime.customer_cash_flow_forecast, lifetime.CUSTOMER_CASH_FLOW_FORECAST_SQL),
 ]
 
 
