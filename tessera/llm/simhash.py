@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tessera.llm.common import lookup_spread, read_documents, whole_row
+from tessera.llm.common import lookup_spread, read_documents, text_or_empty, whole_row
 from tessera.operators.graph import connected_components
 from tessera.session import cut_lineage
 
@@ -209,6 +209,18 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS, most: int = LARGEST_
             return links
 
 
+def _groups(printed: DataFrame, max_bits: int) -> DataFrame:
+    """``print``, ``copies`` (rows that have it), ``linked`` and ``first`` of its group, for distinct fingerprints.
+
+    ``printed`` has ``print`` and ``place``, by which the first row of each group is chosen.
+    """
+    smallest = cut_lineage(printed.groupBy("print").agg(F.min("place").alias("place"), F.count(F.lit(1)).alias("copies")))
+    tied = connected_components(near_links(smallest.select("print"), max_bits), "print", "via")
+    groups = smallest.join(tied, "print", "left").withColumn("cluster", F.coalesce("cluster_id", "print"))
+    named = groups.groupBy("cluster").agg(F.min("place").alias("first"))
+    return groups.join(named, "cluster").select("print", "copies", F.col("cluster_id").isNotNull().alias("linked"), "first")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``id_col``, ``print`` and ``component_id`` of every row.
 
@@ -217,26 +229,27 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     linked like any other. Ids that are all null give a null component.
     """
     printed = cut_lineage(docs.select(F.col(id_col).alias("id"), fingerprints(F.col(text_col), words).alias("print")))
-    smallest = cut_lineage(printed.groupBy("print").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")))
-    tied = connected_components(near_links(smallest.select("print"), max_bits), "print", "via")
-    groups = smallest.join(tied, "print", "left").withColumn("cluster", F.coalesce("cluster_id", "print"))
-    named = groups.groupBy("cluster").agg(F.min("id").alias("component_id"))
-    several = groups.where("copies > 1 OR cluster_id IS NOT NULL").join(named, "cluster").select("print", "component_id")
+    groups = _groups(printed.select("print", F.struct(F.col("id").isNull().alias("no_id"), "id").alias("place")), max_bits)
+    several = groups.where("copies > 1 OR linked").select("print", F.col("first.id").alias("component_id"))
     return lookup_spread(printed, several, ["print"], "id").select(
         F.col("id").alias(id_col), "print", F.coalesce("component_id", "id").alias("component_id")
     )
 
 
-def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The documents that name their near-duplicate group, with their own columns.
+def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """One document of each near-duplicate group, with its own columns.
 
-    Of rows that repeat such an id, one stays. Rows without an id count as one id.
+    The smallest id stays, a null id comes last. Rows are told apart by id and text together, so
+    different texts without an id or under one id are judged like any others.
     """
-    key = F.coalesce("doc_id", F.lit(-(1 << 63)))
-    keepers = near_duplicates(docs).where("doc_id <=> component_id").select(key.alias("key")).distinct()
-    repeat_of_id = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    kept = docs.select(key.alias("key"), whole_row(docs)).join(keepers, "key", "left_semi")
-    return kept.withColumn("repeat", repeat_of_id).where("repeat = 1").select("row.*")
+    row_key = [F.xxhash64(F.lit(seed), F.col(id_col).isNull(), id_col, text_or_empty(text_col)).alias(f"key{seed}") for seed in (1, 2)]
+    place = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), *row_key)
+    printed = cut_lineage(docs.select(place.alias("place"), fingerprints(F.col(text_col), words).alias("print")))
+    keepers = _groups(printed, max_bits).select("first.key1", "first.key2").distinct()
+    kept = docs.select(*row_key, whole_row(docs)).join(keepers, ["key1", "key2"], "left_semi")
+    # Of rows that repeat both id and text, one stays.
+    repeat = F.row_number().over(Window.partitionBy("key1", "key2").orderBy("key1"))
+    return kept.withColumn("repeat", repeat).where("repeat = 1").select("row.*")
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
