@@ -49,22 +49,19 @@ def learn_dictionaries(
     has only longer texts is learned from the beginnings of a sample of those. Rows without a
     language are ignored.
     """
-    known = labelled.where(F.col(lang_col).isNotNull())
-    turn = F.xxhash64(F.col(id_col))
     text = text_or_empty(text_col)
     is_long = F.octet_length(text) > dictionary_bytes
-    first = F.row_number().over(Window.partitionBy("lang", "long").orderBy("turn", "id"))
-    sample = (
-        known.select(F.col(lang_col).alias("lang"), is_long.alias("long"), turn.alias("turn"), F.col(id_col).alias("id"))
-        .withColumn("place", first)
-        .where(F.col("place") <= F.when(F.col("long"), LONG_PIECES).otherwise(sample_docs))
-        .select("lang", "long", "turn")
-        .distinct()
+    known = labelled.where(F.col(lang_col).isNotNull()).select(
+        F.col(lang_col).alias("lang"), is_long.alias("long"), F.xxhash64(F.col(id_col)).alias("turn"), F.xxhash64(text).alias("print"), text.alias("text")
     )
-    piece = F.when(is_long, F.left(text, F.lit(dictionary_bytes // LONG_PIECES))).otherwise(text)
-    texts = known.select(F.col(lang_col).alias("lang"), is_long.alias("long"), turn.alias("turn"), piece.alias("text"))
-    # The sample holds at most sample_docs + LONG_PIECES rows per language.
-    rows = texts.join(F.broadcast(sample), ["lang", "long", "turn"]).collect()
+    key = ["lang", "long", "turn", "print"]
+    place = F.row_number().over(Window.partitionBy("lang", "long").orderBy("turn", "print"))
+    # The plain limit lets every task drop the rest before the shuffle.
+    sample = known.select(*key).withColumn("place", place).where(F.col("place") <= max(sample_docs, LONG_PIECES))
+    drawn = sample.where(~F.col("long") | (F.col("place") <= LONG_PIECES)).select(*key).distinct()
+    piece = F.when(F.col("long"), F.left("text", F.lit(dictionary_bytes // LONG_PIECES))).otherwise(F.col("text"))
+    # Rows that repeat an id with its text count once, so at most sample_docs + LONG_PIECES rows per language are left.
+    rows = known.join(F.broadcast(drawn), key).groupBy(*key).agg(F.first(piece).alias("text")).collect()
     short = {row.lang for row in rows if not row.long and _letters(row.text).strip()}
     rows = [row for row in rows if not row.long or row.lang not in short]
     learned: dict[str, bytearray] = {}
