@@ -117,7 +117,10 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .select("id", "text_hash", "gram", "place", "run.*")
     )
     first = runs.groupBy("gram", "run").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("places")).where("places > 1")
-    later = runs.join(first, ["gram", "run"]).where("place > first")
+    # As a stored table, so that Spark can split the join where one passage has very many places.
+    stored = scratch_path(docs.sparkSession, "first-places")
+    first.drop("places").write.parquet(stored)
+    later = runs.join(docs.sparkSession.read.parquet(stored), ["gram", "run"]).where("place > first")
     return later.groupBy("id", "text_hash").agg(F.collect_set(F.struct("from", "to")).alias("spans"))
 
 
