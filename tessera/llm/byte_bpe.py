@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +21,15 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RANK_FILE = "byte_bpe_50k.tiktoken"
 LEAF = 16_384  # code points or ids that are handled in one piece
 ROWS_AT_ONCE = 64
+# White space so long that the split pattern, which looks ahead after it, would run out of memory.
+LONG_BLANK = re.compile(r"[^\S\x1C-\x1F]{10000,}")
 WINDOW = 64  # first width of the window that is encoded again at a joint
 
 
-def _encoding(ranks: bytes) -> tiktoken.Encoding:
+def _encoding(ranks: bytes, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     pairs = (line.split() for line in ranks.splitlines() if line)
     return tiktoken.Encoding(
-        "byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks={base64.b64decode(t): int(r) for t, r in pairs}, special_tokens={}
+        "byte_bpe", pat_str=pattern, mergeable_ranks={base64.b64decode(t): int(r) for t, r in pairs}, special_tokens={}
     )
 
 
@@ -43,9 +47,21 @@ class TreeCodec:
 
     def __init__(self, ranks: bytes, leaf: int = LEAF, window: int = WINDOW):
         self.encoding, self.leaf, self.window = _encoding(ranks), leaf, window
+        self.ranks = ranks
+
+    @cached_property
+    def _blanks(self) -> tiktoken.Encoding:
+        return _encoding(self.ranks, r"\s+")
 
     def _ids(self, text: str) -> np.ndarray:
-        return self.encoding.encode_to_numpy(text, disallowed_special=()).astype(np.int32)
+        """Ids of a piece. Long white space is one match up to its last character, which may belong to what follows."""
+        found, done = [], 0
+        for blank in LONG_BLANK.finditer(text) if len(text) >= 10_000 else ():
+            end = blank.end() - (blank.end() < len(text))
+            found += [self.encoding.encode_to_numpy(text[done : blank.start()], disallowed_special=()), self._blanks.encode_to_numpy(text[blank.start() : end])]
+            done = end
+        rest = self.encoding.encode_to_numpy(text[done:], disallowed_special=())
+        return (np.concatenate([*found, rest]) if found else rest).astype(np.int32)
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of ``text``, the same as if it had been encoded in one go."""
