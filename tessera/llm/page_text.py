@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
-from itertools import accumulate
 from math import log1p
 
 import pandas as pd
@@ -28,61 +27,71 @@ INLINE = {
     "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var",
 }
 ARTICLE = {"article", "main"}
-# Words in a class or id that may mark what surrounds an article.
-SURROUNDINGS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|overlay|newsletter|subscribe"
-    r"|menu|nav\w*|breadcrumbs?|sidebar|footer|masthead|site-header|page-header|comments?|disqus|respond|replies|related"
-    r"|recommended|share|sharing|social|widget|toolbar|pagination|pager|login|signup|search)(?=$|[\s_-])",
+# Words in a class, id or role that speak against an element: parts of a page around its article, and
+# texts of others that often stand inside it.
+AROUND = re.compile(
+    r"(?:^|[\s_-])(?:promo\w*|banner|cookies?|consent|notice|popup|modal|overlay|newsletter|subscribe|menu|nav\w*|breadcrumbs?|sidebar|footer"
+    r"|masthead|site-header|page-header|related|recommended|share|sharing|social|widget|toolbar|pagination|pager|login|signup|search)(?=$|[\s_-])",
     re.IGNORECASE,
 )
-# Those of them that stay surroundings however much text they hold.
-COMMENTS_AND_ADVERTS = re.compile(r"comment|disqus|respond|replies|^ads?$|advert|sponsor|cookie|consent", re.IGNORECASE)
+FOREIGN = re.compile(
+    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|comments?|commentlist|disqus|respond|repl(?:y|ies)|reactions?|discussion|feedback|teasers?)(?=$|[\s_-])",
+    re.IGNORECASE,
+)
+# What a word leaves of the worth of the text below it.
+AROUND_FACTOR, FOREIGN_FACTOR = 0.5, 0.1
 # Start tags that end an open paragraph, list item or cell before them.
 ENDS_ITSELF = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 PUNCTUATION = re.compile(r"[.,;:!?…。，、！？；：]")
 WHITE = re.compile(r"\s+")
-# A path counts as content from this share of the page's best score.
-THRESHOLD = 0.1
 ARTICLE_WEIGHT = 8.0
-# Elements that can hold a whole article, and the share of the content that the one chosen holds.
+# Elements that can hold a whole article, and the share of the page's worth that the one chosen holds.
 CONTAINERS = {"article", "main", "section", "div", "form", "td", "center"}
 CONTAINER_SHARE = 0.9
+# Elements of running text. Only a whole word speaks against one, not a part of it as in "share-price".
+TEXT_ELEMENTS = {"p", "li", "dt", "dd", "td", "th", "tr", "blockquote", "pre", "figure", "figcaption", "h1", "h2", "h3", "h4", "h5", "h6"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Below this share of the best score, text is short, linked or without punctuation.
+POOR = 0.75
+
+
+@dataclass
+class Element:
+    tag: str
+    parent: int
+    path: int  # number of its tag path with classes
+    tags: int  # number of its tag path alone
+    factor: float  # what its own words leave
+    in_article: bool
 
 
 @dataclass
 class Block:
-    path: tuple[str, ...]
+    element: int
     heading: bool
-    doubts: frozenset[str]
-    elements: tuple[int, ...]  # numbers of the elements in the path
     text: list[str] = field(default_factory=list)
     linked: int = 0
 
 
-def _doubts(tag: str, marks: str, in_article: bool) -> set[str]:
-    """Signs that an element surrounds the article: forms, page headers and words in its class, id or role.
-
-    A word with something before it stands for all that begin alike, such as the widgets of one page builder.
-    """
+def _factor(tag: str, names: list[str]) -> float:
     if tag in ARTICLE or tag in ("html", "body"):
-        return set()
-    words = {mark[: m.end()] if m.start() else mark for mark in marks.split() for m in SURROUNDINGS.finditer(mark)}
-    return words | ({f"<{tag}>"} if tag == "form" or (tag == "header" and not in_article) else set())
+        return 1.0
+    for words, factor in ((FOREIGN, FOREIGN_FACTOR), (AROUND, AROUND_FACTOR)):
+        if any(words.fullmatch(name) if tag in TEXT_ELEMENTS else words.search(name) for name in names):
+            return factor
+    return FOREIGN_FACTOR if tag == "form" else 1.0
 
 
 class PageBlocks(HTMLParser):
-    """Cuts a page into blocks of text with the path of block elements above each."""
+    """Cuts a page into blocks of text and numbers the elements above them, parents first."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = []  # tag, label in the path, whether it is skipped
-        self.numbers: list[int] = []  # of the open elements
-        self.started = 0
-        self.doubts: list[frozenset[str]] = [frozenset()]  # of each open element and those above it
-        self.articles: list[tuple[str, int, frozenset[str]]] = []  # tag, number of its first block, doubts above it
-        self.article_ends: dict[int, int] = {}
-        self.open_articles: list[int] = []
-        self.skipped = self.links = 0
+        self.elements = [Element("", 0, 0, 0, 1.0, False)]
+        self.open: list[tuple[str, int]] = []  # tag and element; an inline tag shares the element around it
+        self.opened: Counter[str] = Counter()
+        self.paths: dict[tuple, int] = {}
+        self.skipped = self.links = self.headings = 0
         self.blocks: list[Block] = []
         self.fresh = True
 
@@ -95,21 +104,26 @@ class PageBlocks(HTMLParser):
         if tag not in INLINE:
             self.fresh = True
             self._end_unclosed(tag)
-        marks = " ".join(value for name, value in attrs if name in ("class", "id", "role") and value)
-        in_article = any(name in ARTICLE for name, _, _ in self.open)
-        skip = tag in SKIPPED
-        if tag in ARTICLE and not self.skipped:
-            self.open_articles.append(len(self.articles))
-            self.articles.append((tag, len(self.blocks), self.doubts[-1]))
-        elif tag in ARTICLE:
-            self.open_articles.append(-1)
-        found = _doubts(tag, marks, in_article)
-        self.doubts.append(self.doubts[-1] | found if found else self.doubts[-1])
-        self.started += 1
-        self.numbers.append(self.started)
-        self.skipped += skip
-        self.links += tag == "a"
-        self.open.append((tag, tag + re.sub(r"\d+", "", f".{marks}" if marks else ""), skip))
+        at = self.open[-1][1] if self.open else 0
+        if tag not in INLINE:
+            given = {name: value for name, value in attrs if name in ("class", "id", "role") and value}
+            around = self.elements[at]
+            path = self._numbered(around.path, tag, re.sub(r"\d+", "", given.get("class", "")))
+            names = [name for value in given.values() for name in value.split()]
+            in_article = around.in_article or tag in ARTICLE
+            self.elements.append(Element(tag, at, path, self._numbered(around.tags, tag), _factor(tag, names), in_article))
+            at = len(self.elements) - 1
+        self.open.append((tag, at))
+        self._count(tag, 1)
+
+    def _numbered(self, *path) -> int:
+        return self.paths.setdefault(path, len(self.paths) + 1)
+
+    def _count(self, tag, step):
+        self.opened[tag] += step
+        self.skipped += step * (tag in SKIPPED)
+        self.links += step * (tag == "a")
+        self.headings += step * (tag in HEADINGS)
 
     def _end_unclosed(self, tag):
         """A block element ends the paragraph before it, and a list item or cell the one before."""
@@ -122,20 +136,15 @@ class PageBlocks(HTMLParser):
                 return
 
     def _close(self, at):
-        for tag, _, skip in self.open[at:]:
-            self.skipped -= skip
-            self.links -= tag == "a"
-            if tag in ARTICLE:
-                self.article_ends[self.open_articles.pop()] = len(self.blocks)
-        del self.open[at:], self.numbers[at:], self.doubts[at + 1 :]
+        for tag, _ in self.open[at:]:
+            self._count(tag, -1)
+        del self.open[at:]
 
     def handle_endtag(self, tag):
         if tag not in INLINE:
             self.fresh = True
-        for k in range(len(self.open) - 1, -1, -1):
-            if self.open[k][0] == tag:
-                self._close(k)
-                return
+        if self.opened[tag] > 0:
+            self._close(next(k for k in range(len(self.open) - 1, -1, -1) if self.open[k][0] == tag))
 
     def handle_data(self, data):
         if self.skipped:
@@ -143,109 +152,96 @@ class PageBlocks(HTMLParser):
         if self.fresh:
             if data.isspace():
                 return
-            above = tuple(label for tag, label, _ in self.open if tag not in INLINE)
-            elements = tuple(number for number, (tag, _, _) in zip(self.numbers, self.open) if tag not in INLINE)
-            heading = any(re.fullmatch(r"h[1-6]", tag) for tag, _, _ in self.open)
-            self.blocks.append(Block(above, heading, self.doubts[-1], elements))
+            self.blocks.append(Block(self.open[-1][1] if self.open else 0, self.headings > 0))
             self.fresh = False
         self.blocks[-1].text.append(data)
         self.blocks[-1].linked += len(data) if self.links else 0
 
 
-def _without_surroundings(parser: PageBlocks) -> list[Block]:
-    """Blocks of a page without forms, adverts, comments and the like.
+def _path_scores(found: list[tuple[Block, str]], elements: list[Element]) -> list[float]:
+    """Score of each block's tag path.
 
-    A sign of surroundings is ignored on a page where it stands above the main element or the
-    longest article, or over more than half of the text there that is neither linked nor a comment
-    or advert. A page without such an element is judged as a whole.
+    A path gets its text length and punctuation per block, less what is linked. The ratios are fused
+    and smoothed over the blocks that follow each other. A heading is scored like the block after it.
     """
-    plain = [max(0, len("".join(b.text).strip()) - b.linked) for b in parser.blocks]
-    before = [0, *accumulate(plain)]
-    length = [before[parser.article_ends.get(k, len(plain))] - before[first] for k, (_, first, _) in enumerate(parser.articles)]
-    ignored: set[str] = set()
-    first, last = 0, len(plain)
-    for kind in ("main", "article"):
-        for _, k in sorted((n, k) for k, n in enumerate(length) if n and parser.articles[k][0] == kind)[-1:]:
-            first, last = parser.articles[k][1], parser.article_ends.get(k, len(plain))
-            ignored |= parser.articles[k][2]
-    held: dict[str, int] = defaultdict(int)
-    total = 0
-    for block, n in zip(parser.blocks[first:last], plain[first:last]):
-        doubts = block.doubts - ignored
-        if not any(map(COMMENTS_AND_ADVERTS.search, doubts)):
-            total += n
-            for doubt in doubts:
-                held[doubt] += n
-    ignored |= {doubt for doubt, n in held.items() if 2 * n > total}
-    return [b for b in parser.blocks if b.doubts <= ignored] or parser.blocks
-
-
-def _whole_article(found: list[tuple[Block, str]], content: list[bool]) -> list[bool]:
-    """``content`` with all other blocks of the element that holds the article.
-
-    That is the outermost article element with more than half of the content, or else the innermost
-    element with nearly all of it. Without one, all between the first and last content is kept.
+    sums: dict[int, list[float]] = defaultdict(lambda: [0, 0, 0, 0])
+    for block, text in found:
+        for k, amount in enumerate((1, len(text), len(PUNCTUATION.findall(text)), min(block.linked, len(text)))):
+            sums[elements[block.element].path][k] += amount
+    ratio = {path: log1p(length / n) * (1 + log1p(marks / n)) * (1 - linked / length) for path, (n, length, marks, linked) in sums.items()}
+    scores = [ratio[elements[block.element].path] for block, _ in found]
+    for k in range(len(found) - 2, -1, -1):
+        if found[k][0].heading:
+            scores[k] = max(scores[k], scores[k + 1])
+    padded = [scores[0], *scores, scores[-1]]
+    by_path: dict[int, list[float]] = defaultdict(list)
+    for (block, _), before, own, after in zip(found, padded, scores, padded[2:]):
+        by_path[elements[block.element].path].append(min((before + 2 * own + after) / 4, 2 * own))
+    return [sum(values) / len(values) for values in (by_path[elements[block.element].path] for block, _ in found)]
+
+
+def _container(worth: list[float], elements: list[Element]) -> int:
+    """The element that holds the article, from the worth of the text directly in each element.
+
+    That is the outermost article or main element with more than half of the page's worth, or else the
+    innermost element with nearly all of it.
     """
-    held: dict[int, int] = defaultdict(int)
-    for (block, text), chosen in zip(found, content):
-        for element in block.elements if chosen else ():
-            held[element] += len(text)
-    total = sum(len(text) for (_, text), chosen in zip(found, content) if chosen)
-    articles, others = set(), set()
-    for (block, _), chosen in zip(found, content):
-        for depth, (element, label) in enumerate(zip(block.elements, block.path)) if chosen else ():
-            tag = label.split(".")[0]
-            if tag == "article" and 2 * held[element] > total:
-                articles.add((depth, element))
-            elif tag in CONTAINERS and depth < len(block.path) - 1 and held[element] >= CONTAINER_SHARE * total:
-                others.add((depth, element))
-    if articles or others:
-        _, container = min(articles) if articles else max(others)
-        return [chosen or container in block.elements for (block, _), chosen in zip(found, content)]
-    first, last = content.index(True), len(content) - content[::-1].index(True)
-    return [first <= k < last for k in range(len(content))]
+    held = list(worth)
+    for k in range(len(elements) - 1, 0, -1):
+        held[elements[k].parent] += held[k]
+    articles = (k for k, e in enumerate(elements) if e.tag == "article" and 2 * held[k] > held[0])
+    return next(articles, max(k for k, e in enumerate(elements) if k == 0 or (e.tag in CONTAINERS and held[k] >= CONTAINER_SHARE * held[0])))
 
 
 def page_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, one to a line.
 
-    Every tag path gets its text length and punctuation per block, less what is linked. The two
-    ratios are fused with the path's place in an article element, smoothed over the blocks that
-    follow each other, and the paths that reach a share of the best score show where the article
-    is. All of its blocks are kept, links and table cells included. A heading is scored like the block after it. White space inside a block
-    becomes one space. A null or empty page, or one without text, gives an empty text.
+    Each block is worth its length times the score of its tag path, less where words in the names of
+    the elements above speak against it. The element with most of that worth holds the article. All
+    in it is kept, links and table cells included, except for elements with such words that also differ
+    from the article in structure: no word alone removes text. White space inside a block becomes one
+    space. A null or empty page, or one without text, gives an empty text.
     """
     parser = PageBlocks()
     parser.feed(html or "")
     parser.close()
-    found = [(b, WHITE.sub(" ", "".join(b.text)).strip()) for b in _without_surroundings(parser)]
+    elements = parser.elements
+    found = [(b, WHITE.sub(" ", "".join(b.text)).strip()) for b in parser.blocks]
     found = [(block, text) for block, text in found if text]
     if not found:
         return ""
-    sums: dict[tuple[str, ...], list[float]] = defaultdict(lambda: [0, 0, 0, 0])
-    for block, text in found:
-        for k, amount in enumerate((1, len(text), len(PUNCTUATION.findall(text)), min(block.linked, len(text)))):
-            sums[block.path][k] += amount
-
-    def fused(path: tuple[str, ...]) -> float:
-        blocks, length, marks, linked = sums[path]
-        in_article = any(label.split(".")[0] in ARTICLE for label in path)
-        return log1p(length / blocks) * (1 + log1p(marks / blocks)) * (1 - linked / length) * (ARTICLE_WEIGHT if in_article else 1)
-
-    ratio = {path: fused(path) for path in sums}
-    scores = [ratio[block.path] for block, _ in found]
-    for k in range(len(found) - 2, -1, -1):
-        if found[k][0].heading:
-            scores[k] = max(scores[k], scores[k + 1])
-    padded = [scores[0], *scores, scores[-1]]
-    smooth = [(before + 2 * here + after) / 4 for before, here, after in zip(padded, scores, padded[2:])]
-    by_path: dict[tuple[str, ...], list[float]] = defaultdict(list)
-    for (block, _), score, own in zip(found, smooth, scores):
-        by_path[block.path].append(min(score, 2 * own))
-    path_score = {path: sum(values) / len(values) for path, values in by_path.items()}
-    least = THRESHOLD * max(path_score.values())
-    kept = _whole_article(found, [path_score[block.path] >= least for block, _ in found])
-    return "\n".join(text for (_, text), keep in zip(found, kept) if keep)
+    scores = _path_scores(found, elements)
+    best = max(scores)
+    factors = [1.0] * len(elements)
+    for k, element in enumerate(elements[1:], 1):
+        factors[k] = factors[element.parent] * element.factor
+    worth = [0.0] * len(elements)
+    for (block, text), score in zip(found, scores):
+        worth[block.element] += len(text) * score * factors[block.element] * (ARTICLE_WEIGHT if elements[block.element].in_article else 1)
+    container = _container(worth, elements)
+
+    # For each element inside the container, the outermost one around it that words speak against (0: none).
+    inside, doubted = [k == container for k in range(len(elements))], [0] * len(elements)
+    for k, element in enumerate(elements[1:], 1):
+        if inside[element.parent]:
+            inside[k] = True
+            doubted[k] = doubted[element.parent] or (k if element.factor < 1 or element.tag == "article" else 0)
+    own = [(block, text, score) for (block, text), score in zip(found, scores) if inside[block.element]]
+    usual = {elements[block.element].tags for block, _, _ in own if not doubted[block.element]}
+    parts: dict[int, list[tuple[Block, str, float]]] = defaultdict(list)
+    for part in own:
+        parts[doubted[part[0].element]].append(part)
+
+    def belongs(element: int, texts: list[tuple[Block, str, float]]) -> bool:
+        """Whether a doubted element is a part of the article: a section like others, or good text under a weak doubt."""
+        if not element or not usual:
+            return True
+        like_others = texts[0][0].heading and all(elements[block.element].tags in usual for block, _, _ in texts)
+        good = sum(len(text) * score for _, text, score in texts) >= POOR * best * sum(len(text) for _, text, _ in texts)
+        return like_others or (elements[element].factor == AROUND_FACTOR and good)
+
+    kept = {element for element, texts in parts.items() if belongs(element, texts)}
+    return "\n".join(text for block, text, _ in own if doubted[block.element] in kept)
 
 
 def main_text(html: Column) -> Column:
