@@ -86,6 +86,13 @@ def test_one_document_of_each_near_group_stays(documents):
     assert simhash.keep_one_of_each_group(documents([])).count() == 0
 
 
+def test_different_texts_stay_whatever_their_ids(documents):
+    texts = [" ".join(f"{name}{k * k % 97}" for k in range(120)) for name in "abcdefg"]
+    rows = [(None, t) for t in texts[:5]] + [(4, texts[5]), (4, texts[6]), (4, texts[6]), (None, texts[0]), (9, texts[1])]
+    kept = simhash.keep_one_of_each_group(documents(rows)).collect()
+    assert sorted(r.text for r in kept) == sorted(texts) and Counter(r.doc_id for r in kept) == {None: 4, 4: 2, 9: 1}
+
+
 def passage(name, words):
     return " ".join(f"{name}{k}" for k in range(words))
 

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -179,7 +180,61 @@ def test_links_and_table_cells_of_the_article_stay(holder):
     assert page_text.page_text(page).split("\n") == ["Title", body.strip(), "1", "22", body.strip(), "Sources", "Source"]
 
 
+GOOD = "A first sentence, with a comma. And a second one; it is longer than the first."
+# Invented layouts in which names of elements mislead, with the text that belongs to the article.
+MISLEADING = {
+    "sections named after their headings": (
+        f"<article><h1>Guide</h1>" + "".join(f"<section id={n}><h2>{n}</h2><p>{GOOD}</p><p>{n} {GOOD}</p></section>" for n in ("start", "search", "comments")) + "</article>",
+        ["Guide"] + [line for n in ("start", "search", "comments") for line in (n, GOOD, f"{n} {GOOD}")],
+    ),
+    "a paragraph on share prices": (f"<article><h1>T</h1><p>{GOOD}</p><p class='share-price'>Up, again.</p><p>{GOOD}</p></article>", ["T", GOOD, "Up, again.", GOOD]),
+    "reader reactions below the article": (
+        f"<article><h1>T</h1><p>{GOOD}</p><p>{GOOD}</p></article><div class=reader-reactions><div><b>Ann</b><p>{GOOD} Nice!</p></div></div>",
+        ["T", GOOD, GOOD],
+    ),
+    "reader reactions in the article": (
+        f"<article><h1>T</h1><p>{GOOD}</p><p>{GOOD}</p><div class=reader-reactions><div><b>Ann</b><p>{GOOD} Nice!</p></div></div></article>",
+        ["T", GOOD, GOOD],
+    ),
+    "a teaser of another story": (f"<main><article><h1>T</h1><p>{GOOD}</p><p>{GOOD}</p></article><article><h2>Other</h2><p>{GOOD}</p></article></main>", ["T", GOOD, GOOD]),
+    "a long paragraph in a box named search": (f"<article><h1>T</h1><p>{GOOD}</p><div class=search><p>{GOOD}</p></div><p>{GOOD}</p></article>", ["T", GOOD, GOOD, GOOD]),
+    "more comments than article": (f"<div id=a><h1>T</h1><p>{GOOD}</p><p>{GOOD}</p></div><div id=comments>" + f"<div><p>{GOOD} Yes!</p></div>" * 9 + "</div>", ["T", GOOD, GOOD]),
+}
+
+
+@pytest.mark.parametrize("layout", MISLEADING)
+def test_names_of_elements_alone_remove_nothing(layout):
+    page, want = MISLEADING[layout]
+    assert page_text.page_text(f"<body><nav><a href=/>Home</a></nav>{page}<footer>me</footer></body>").split("\n") == want
+
+
+@pytest.mark.parametrize("nested", ["<div>", "<ul><li>", "<div class=a></p>"])
+def test_deeply_nested_pages_take_time_in_proportion(nested):
+    started = time.process_time()
+    assert page_text.page_text(nested * 8_000 + GOOD) == GOOD
+    assert time.process_time() - started < 5
+
+
+def test_page_texts_of_no_pages(spark, save):
+    assert page_text.page_main_texts(spark, save("pages", spark.createDataFrame([], "page_id long, url string, html string"))).collect() == []
+
+
 def test_page_texts_of_all_pages(spark, sf001):
     rows = page_text.page_main_texts(spark, sf001).collect()
     assert len(rows) == spark.read.parquet(f"{sf001}/pages.parquet").count()
     assert all(r.n_chars == len(r.text) > 0 and "©" not in r.text.split("\n")[-1] for r in rows)
+
+
+def test_very_long_white_space_is_encoded():
+    codec = byte_bpe.TreeCodec(byte_bpe.read_ranks())
+    for text in ("a" + " " * 300_000 + "b", "\n" * 40_000, " \t" * 9_000 + " x"):
+        ids = codec.encode(text)
+        assert codec.decode(ids) == text.encode()
+        if len(text) < 50_000:
+            assert ids.tolist() == codec.encoding.encode_ordinary(text)
+
+
+def test_language_sample_is_bounded_without_ids(documents):
+    rows = [(None, f"der hund {k}", "de", "web") for k in range(300)] + [(None, "the cat", "en", "web")] * 50
+    learned = language.learn_dictionaries(documents(rows), sample_docs=20)
+    assert learned["en"].split() == [b"the", b"cat"] and learned["de"].count(b"hund") == 20
