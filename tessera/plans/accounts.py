@@ -9,15 +9,19 @@ by batch in any split, as long as deletions are kept as tombstones.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 from pyspark.sql.window import Window
 
 from tessera.operators.latest import pick_per_key
 from tessera.operators.ranking import bucketed_previous, join_carry
-from tessera.sources.tables import Tables
+from tessera.session import cut_lineage
+from tessera.sources.tables import SCHEMAS, Tables
 
 TRACKED = ["holder_name", "email", "iban", "status", "tier", "branch_code", "credit_limit", "address"]
 CHANGE_COLUMNS = ["change_id", "account_id", "op", "changed_at", *TRACKED]
@@ -50,20 +54,70 @@ def account_upsert_current(spark: SparkSession, root: str) -> DataFrame:
     return current_accounts(spark, root)
 
 
+BUCKETS = 64
+
+
+def _placed(changes: DataFrame) -> DataFrame:
+    return changes.withColumn("bucket", F.pmod(F.xxhash64("account_id"), F.lit(BUCKETS)).cast("int"))
+
+
+def _slots_in_use(spark: SparkSession, state_dir: str) -> dict[int, int]:
+    """The slot that holds the current version of each bucket. Empty before the first merge."""
+    try:
+        slots = spark.read.schema("bucket int, slot int, batch_id long").parquet(f"{state_dir}/in_use")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}
+    # BUCKETS rows for each batch.
+    latest = slots.groupBy("bucket").agg(F.max_by("slot", "batch_id").alias("slot"))
+    return {row.bucket: row.slot for row in latest.collect()}
+
+
+def _stored(spark: SparkSession, state_dir: str, slots: Mapping[int, int]) -> DataFrame:
+    """Deciding changes of the buckets in ``slots``, each read from its slot alone."""
+    folders = StructType([StructField("slot", IntegerType()), StructField("bucket", IntegerType())])
+    schema = StructType([*(f for f in SCHEMAS["account_changes"].fields), *folders.fields])
+    wanted = reduce(Column.__or__, [(F.col("slot") == slot) & F.col("bucket").isin([b for b, s in slots.items() if s == slot]) for slot in (0, 1)])
+    return spark.read.schema(schema).parquet(f"{state_dir}/accounts").where(wanted & F.col("account_id").isNotNull())
+
+
 def merge_changes(state_dir: str, batch: DataFrame, batch_id: int) -> None:
-    """Merge a batch of changes into the state table at ``state_dir``.
+    """Merge a batch of changes into the current-accounts table at ``state_dir``.
 
-    The state is what each batch decides: the latest change per account in it, tombstones
-    included, in a folder of the batch's own. A batch therefore writes no more than its own
-    accounts and touches nothing that others wrote. Running it again, also after it stopped half
-    way, replaces its folder. Readers apply the same rule over all batches.
+    Accounts are dealt into buckets, and only buckets that the batch touches are written again. Each has
+    two slots: the merged version goes to the free one, ``in_use`` then switches readers to it, and the
+    old version is emptied. Personal data of a deleted account is thereby gone from all files; its id and
+    the place of its deletion stay, so that a late change cannot bring it back. A batch that is run again,
+    also after it stopped half way, leaves the same table. Readers that started before a merge start again.
     """
-    latest_changes(batch).write.mode("overwrite").parquet(f"{state_dir}/batch_id={batch_id}")
+    spark = batch.sparkSession
+    new = cut_lineage(_placed(latest_changes(batch)))
+    touched = [row.bucket for row in new.select("bucket").distinct().collect()]
+    used = _slots_in_use(spark, state_dir)
+    old = {bucket: used[bucket] for bucket in touched if bucket in used}
+    free = {bucket: 1 - old.get(bucket, 1) for bucket in touched}
+    both = new.unionByName(_stored(spark, state_dir, old).select(*new.columns)) if old else new
+    if touched:
+        slot = F.create_map(*(F.lit(value) for pair in free.items() for value in pair))[F.col("bucket")]
+        _replace_buckets(cut_lineage(_placed(latest_changes(both)).withColumn("slot", slot)), state_dir)
+    slots = spark.createDataFrame(list((used | free).items()), "bucket int, slot int")
+    slots.coalesce(1).write.mode("overwrite").parquet(f"{state_dir}/in_use/batch_id={batch_id}")
+    if old:
+        emptied = spark.createDataFrame([(slot, bucket) for bucket, slot in old.items()], "slot int, bucket int")
+        nothing = spark.createDataFrame([], SCHEMAS["account_changes"])
+        _replace_buckets(nothing.unionByName(emptied, allowMissingColumns=True), state_dir)
+
+
+def _replace_buckets(rows: DataFrame, state_dir: str) -> None:
+    """Write ``rows`` over the slots and buckets that they name."""
+    by_bucket = rows.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    by_bucket.partitionBy("slot", "bucket").parquet(f"{state_dir}/accounts")
 
 
 def current_from_state(spark: SparkSession, state_dir: str) -> DataFrame:
     """Current accounts as the batches merged so far leave them."""
-    return current_accounts_from(spark.read.parquet(state_dir))
+    return to_current(_stored(spark, state_dir, _slots_in_use(spark, state_dir)))
 
 
 CHANGE_ORDER = ["changed_at", "change_id"]
@@ -193,7 +247,7 @@ def account_status_intervals(spark: SparkSession, root: str) -> DataFrame:
     changes = Tables(spark, root).account_changes.select("account_id", "change_id", "op", "changed_at", "status")
     status = F.lower(F.trim("status"))
     return version_starts(changes, [status]).select(
-        "account_id", status.alias("status"), F.col("changed_at").alias("valid_from"), "valid_to", "n_changes"
+        "account_id", status.alias("status"), F.col("changed_at").alias("valid_from"), "valid_to", "n_changes", F.col("change_id").alias("first_change_id")
     )
 
 

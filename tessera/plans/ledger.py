@@ -99,7 +99,9 @@ def write_by_booking_month(df: DataFrame, path: str, months: list[str] | None =
     """
     out = with_booking_month(df)
     if months is None:
-        out.hint("rebalance", "booking_month").write.mode("overwrite").partitionBy("booking_month").parquet(path)
+        # Static: months that have no rows any more go too, whatever the session says.
+        whole = out.hint("rebalance", "booking_month").write.mode("overwrite").option("partitionOverwriteMode", "static")
+        whole.partitionBy("booking_month").parquet(path)
         return
     for month in months:
         out.where(F.col("booking_month") == month).drop("booking_month").write.mode("overwrite").parquet(f"{path}/booking_month={month}")

@@ -25,7 +25,9 @@ def write_settlement_tables(spark: SparkSession, root: str, out_dir: str) -> dic
     per-file trailer check; return the three tables as read back."""
     parsed = parse_lines(Tables(spark, root).settlement_lines).cache()
     try:
-        valid_records(parsed).write.mode("overwrite").partitionBy("settled_date").parquet(f"{out_dir}/records")
+        # Static: dates that have no records any more go too, whatever the session says.
+        whole = valid_records(parsed).write.mode("overwrite").option("partitionOverwriteMode", "static")
+        whole.partitionBy("settled_date").parquet(f"{out_dir}/records")
         quarantine(parsed).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
         trailer_check(parsed).write.mode("overwrite").parquet(f"{out_dir}/trailer_check")
     finally:

@@ -2,10 +2,11 @@
 
 import datetime as dt
 import os
+import shutil
 
 from tessera.operators.joins import lookup_join
 from tessera.operators.ranking import grouped_median
-from tessera.plans import accounts, customers, ledger, models
+from tessera.plans import accounts, customers, ledger, models, settlement
 from tessera.sources.tables import SCHEMAS
 
 T0 = dt.datetime(2025, 5, 1, 8, 0, 0)
@@ -55,11 +56,52 @@ def test_merge_repeats_a_batch_that_stopped_half_way(spark, scratch):
     second = spark.createDataFrame([change(3, 10, "frozen"), change(4, 12, "active")], SCHEMAS["account_changes"])
     state = f"{scratch}/state"
     accounts.merge_changes(state, first, 0)
-    # The batch stopped after part of its output was in place.
-    accounts.latest_changes(second).where("account_id = 12").write.parquet(f"{state}/batch_id=1")
+    # The batch stopped after its rows were in place, before readers were switched to them.
+    stopped = f"{scratch}/stopped"
+    shutil.copytree(state, stopped)
     accounts.merge_changes(state, second, 1)
-    got = {r.account_id: r.status for r in accounts.current_from_state(spark, state).collect()}
-    assert got == {10: "frozen", 11: "active", 12: "active"}
+    shutil.copytree(f"{state}/accounts", f"{stopped}/accounts", dirs_exist_ok=True, ignore=lambda at, names: [n for n in names if n == "slot=0"])
+    assert {r.account_id: r.status for r in accounts.current_from_state(spark, stopped).collect()} == {10: "active", 11: "active"}
+    for folder in (state, stopped):
+        for _ in range(2):
+            accounts.merge_changes(folder, second, 1)
+            got = {r.account_id: r.status for r in accounts.current_from_state(spark, folder).collect()}
+            assert got == {10: "frozen", 11: "active", 12: "active"}
+
+
+def test_deleted_accounts_leave_no_personal_data(spark, scratch):
+    def change(change_id, account, op, name):
+        return (change_id, account, op, T0 + dt.timedelta(minutes=change_id), name, *[None] * 7)
+
+    # Invented holders; the second batch deletes one of them.
+    for n, rows in enumerate(([(1, 10, "I", "Ann Lee"), (2, 11, "I", "Bo Ray")], [(3, 10, "D", None)], [])):
+        accounts.merge_changes(f"{scratch}/state", spark.createDataFrame([change(*row) for row in rows], SCHEMAS["account_changes"]), n)
+    assert [r.holder_name for r in accounts.current_from_state(spark, f"{scratch}/state").collect()] == ["Bo Ray"]
+    stored = spark.read.parquet(f"{scratch}/state/accounts").collect()
+    assert {r.holder_name for r in stored} == {None, "Bo Ray"}
+    # A change that arrives late, dated before the deletion, brings nothing back.
+    late = spark.createDataFrame([change(2, 10, "U", "Ann Lee")], SCHEMAS["account_changes"])
+    accounts.merge_changes(f"{scratch}/state", late, 3)
+    assert [r.account_id for r in accounts.current_from_state(spark, f"{scratch}/state").collect()] == [11]
+
+
+def test_full_rewrites_leave_nothing_of_the_table_before(spark, data_dir, scratch):
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == "dynamic"
+    root = os.path.join(data_dir, "sf0.001")
+    entries = ledger.clean_ledger(spark, root)
+    ledger.write_by_booking_month(entries, f"{scratch}/months")
+    fewer = entries.where("booked_at >= '2025-06-01'")
+    ledger.write_by_booking_month(fewer, f"{scratch}/months")
+    assert ledger.read_by_booking_month(spark, f"{scratch}/months").count() == fewer.count() < entries.count()
+
+    settlement.write_settlement_tables(spark, root, f"{scratch}/settled")
+    lines = spark.read.parquet(f"{root}/settlement_lines.parquet")
+    first = lines.agg({"file_name": "min"}).first()[0]
+    lines.where(lines.file_name == first).write.parquet(f"{scratch}/one/settlement_lines.parquet")
+    stored = settlement.write_settlement_tables(spark, f"{scratch}/one", f"{scratch}/settled")
+    want = settlement.ingest_settlement_files(spark, f"{scratch}/one")
+    assert rows_of(stored["records"].select(*want.columns)) == rows_of(want)
+    assert {r.file_name for r in stored["trailer_check"].collect()} == {first}
 
 
 def test_segments_cover_accounts_without_any_channel(spark, data_dir):
