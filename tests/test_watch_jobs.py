@@ -176,3 +176,41 @@ def test_reach_is_answered_from_summaries_and_days_are_added_alone(spark, data_d
     for key, accounts in exact.items():
         n = len(set(accounts))
         assert got[key][0] == len(accounts) and abs(got[key][1] - n) <= max(2, 0.08 * n)
+
+
+def test_holders_are_linked_without_labels(spark):
+    from tessera.plans import holders
+
+    # Made-up people; every third has a second account, misspelt and with something missing.
+    draw = np.random.default_rng(6)
+    people = ["".join(draw.choice(list("abcdefghijklm"), 7)) + f" {k}" for k in range(300)]
+    rows = [(k, f" {name.upper()}", f"{name}@mail", (f"Lane {k}", "Town", f"{k % 40}")) for k, name in enumerate(people)]
+    rows += [(1000 + k, people[k][1] + people[k][0] + people[k][2:], None if k % 2 else f"{people[k]}@MAIL ", (f"lane {k}" if k % 2 else None, None, f"{k % 40}")) for k in range(0, 300, 3)]
+    # A household shares its address, and nobody is linked over missing values.
+    rows += [(2000, "Xu Yo", "xu@mail", ("Lane 1", None, "1")), (2001, None, None, None), (2002, "", " ", None)]
+    frame = spark.createDataFrame(rows, "account_id long, holder_name string, email string, address struct<street: string, city: string, postcode: string>")
+    found, weights = holders.link_holders(frame)
+    truth = spark.createDataFrame([(k, 1000 + k) for k in range(0, 300, 3)], "account_a long, account_b long")
+    quality = holders.linkage_quality(found, truth).first()
+    assert quality.precision > 0.95 and quality.recall > 0.95
+    bits = {(r.attribute, r.level): r.bits for r in weights.collect()}
+    assert bits["email", "equal"] > 3 and bits["street", "differ"] < 0
+    assert all(0.5 <= r.probability <= 1 for r in found.collect())
+    assert holders.link_holders(frame.limit(0))[0].collect() == []
+
+
+def test_written_reports_equal_their_jobs_also_after_a_second_run(spark, data_dir, scratch):
+    from tessera.plans import balances, customers, settlement
+
+    root = os.path.join(data_dir, "sf0.001")
+    for write, job in (
+        (settlement.write_reconciliation, settlement.settlement_reconciliation),
+        (balances.write_break_report, balances.balance_ledger_reconciliation),
+        (customers.write_account_profiles, customers.account_360),
+    ):
+        write(spark, root, f"{scratch}/{write.__name__}")
+        assert sorted(map(repr, write(spark, root, f"{scratch}/{write.__name__}").collect())) == sorted(map(repr, job(spark, root).collect()))
+    parts = ledger.write_rule_outcome(spark, root, f"{scratch}/rules")
+    bad = {r.entry_id for r in parts["violations"].collect()}
+    assert {r.entry_id for r in parts["quarantine"].collect()} == bad and not bad & {r.entry_id for r in parts["valid"].collect()}
+    assert parts["quarantine"].count() + parts["valid"].count() == ledger.clean_ledger(spark, root).count()
