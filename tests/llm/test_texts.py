@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import re
 import time
 
 import numpy as np
@@ -238,3 +239,72 @@ def test_language_sample_is_bounded_without_ids(documents):
     rows = [(None, f"der hund {k}", "de", "web") for k in range(300)] + [(None, "the cat", "en", "web")] * 50
     learned = language.learn_dictionaries(documents(rows), sample_docs=20)
     assert learned["en"].split() == [b"the", b"cat"] and learned["de"].count(b"hund") == 20
+
+
+def test_exact_copies_match_a_plain_version(documents):
+    draw = random.Random(4)
+    rows = [(k, "".join(draw.choices("ab \t\n", k=draw.randrange(6)))) for k in range(200)]
+    groups = {}
+    for k, text in rows:
+        groups.setdefault("".join(text.split()), []).append((-len(text), k))
+    want = {k: (min(groups["".join(t.split())])[1], len(groups["".join(t.split())])) for k, t in rows}
+    got = exact_dedup.exact_copies(documents(rows)).collect()
+    assert {r.doc_id: (r.keep_id, r.group_size) for r in got} == want
+    assert all(r.kept == (r.doc_id == r.keep_id) for r in got)
+
+
+def slow_order_minhash(text):
+    """The fingerprint with loops: k-mers numbered by occurrence, the smallest of each slot hashed in text order."""
+    full = 2**64
+
+    def mix(x):
+        for _ in range(2):
+            x = (x ^ (x >> 32)) * 0xD6E8FEB86659FD93 % full
+        return x
+
+    codes, width = [mix(ord(c) + 1) for c in text], 1
+    while width < order_minhash.GRAM and len(codes) > width:
+        codes = [mix((a * 3 + b) % full) for a, b in zip(codes, codes[width:])]
+        width *= 2
+    bits, seen, slots = len(codes).bit_length(), {}, {}
+    for at, code in enumerate(codes):
+        value = code >> bits
+        numbered = mix((value + seen.get(value, 0) * 0x9E3779B97F4A7C15) % full)
+        seen[value] = seen.get(value, 0) + 1
+        slots.setdefault(numbered * order_minhash.SLOTS // full, []).append((numbered >> bits, at))
+    out = []
+    for slot in range(order_minhash.SLOTS):
+        smallest = sorted(slots.get(slot, []))[: order_minhash.PER_SLOT]
+        in_text = [value for value, at in sorted(smallest, key=lambda pair: pair[1])] + [0] * (order_minhash.PER_SLOT - len(smallest))
+        code = 0
+        for value in in_text:
+            code = mix((code * 31 + value) % full)
+        out.append(code >> 48 | 1 if smallest else 0)
+    return out
+
+
+def test_fingerprint_matches_a_plain_version():
+    draw = random.Random(9)
+    for text in ["a", "abc", "aaaaaaaaaaaaaaaa" * 9, "漢字 😀" * 40] + ["".join(draw.choices("abc de", k=draw.randrange(1, 900))) for _ in range(60)]:
+        assert order_minhash.order_minhash(text).tolist() == slow_order_minhash(text)
+
+
+def test_url_verdicts_match_a_plain_version(spark, save):
+    rules = {("org", "/"): "allow", ("example.org", "/es/"): "block", ("example.org", "/en/1"): "block", ("com", "/fr/"): "allow", ("com", "/de/"): "block"}
+    draw = random.Random(2)
+    urls = [
+        f"{draw.choice(['http', 'x', ''])}{draw.choice(['://', '://', ':/'])}{draw.choice(['', 'a.', 'A.b.', 'not'])}{draw.choice(['example.org', 'Com', 'org', 'net'])}"
+        f"{draw.choice(['', '/', '/es/', '/en/12', '/fr/x', '/de/', '/de'])}{draw.choice(['', '?q=/es/', '#/de/'])}"
+        for _ in range(400)
+    ]
+
+    def verdict(url):
+        rest = url.partition("://")[2]
+        host = re.match(r"[^/?#]*", rest)[0]
+        path = re.match(r"[^?#]*", rest[len(host) :])[0]
+        host = host.lower()
+        fits = [(len(h + p), h + p, v) for (h, p), v in rules.items() if (host == h or host.endswith("." + h)) and path.startswith(p)]
+        return (host, path, *(max(fits)[1:] if fits else (None, "allow")))
+
+    root = save("pages", spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"))
+    assert {r.page_id: tuple(r)[1:] for r in url_rules.page_url_verdicts(spark, root).collect()} == {k: verdict(u) for k, u in enumerate(urls)}
