@@ -149,7 +149,8 @@ def pair_divergences(vocabulary: DataFrame, sizes: Mapping[str, tuple[int, Mappi
                 yield pa.RecordBatch.from_pydict({"lang": [lang] * len(names), "source": one, "item": other, "value": values})
 
     equal = vocabulary.groupBy("lang", "counts").agg(F.count(F.lit(1)).alias("terms"))
-    in_order = equal.repartitionByRange("lang", "counts").sortWithinPartitions("lang", "counts")
+    # The first counts are enough to deal out ranges; Spark samples them on the driver.
+    in_order = equal.repartitionByRange("lang", F.slice("counts", 1, 2)).sortWithinPartitions("lang", "counts")
     parts = in_order.mapInArrow(encode, "lang string, source string, item string, value long")
     half = parts.groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
     return half.unionByName(half.select("lang", F.col("item").alias("source"), F.col("source").alias("item"), "value"))
