@@ -1,6 +1,5 @@
 """Operators that need the whole corpus at once: source audit, whitening and packing, against plain versions."""
 
-import os
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -153,6 +152,6 @@ def test_each_bin_is_as_full_as_any_choice_makes_it():
 def test_packing_of_an_empty_table_and_of_equal_lengths(documents, save, spark):
     assert packing.document_sequences(spark, save("documents", documents([]))).collect() == []
     got = packing.document_sequences(spark, save("documents", documents([(7, None)] * 3 + [(None, "hello")]))).collect()
-    assert sorted(r.offset for r in got if r.doc_id == 7) == [0, 1, 2] or len({r.offset for r in got}) == 4
+    assert len({r.sequence_id for r in got}) == 1 and len({r.offset for r in got}) == 4
+    assert sum(r.length for r in got) == max(r.offset + r.length for r in got)
     assert {r.ids_crc32 for r in got if r.doc_id == 7} == {zlib.crc32(b"\x01\x00\x00\x00")}
-    assert os.environ["TOKENIZER_DIR"]
