@@ -10,7 +10,7 @@ The package is layered:
   the folder holding one Parquet file per table, and returns a DataFrame
 * ``tessera.streaming`` Structured Streaming jobs over the same feeds
 
-Every job is a lazy DataFrame plan; nothing is collected to the driver.
+Every job is a DataFrame plan; only summaries of bounded size are collected.
 """
 
 __all__ = ["session"]
