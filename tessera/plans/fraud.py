@@ -17,6 +17,7 @@ from tessera.plans.accounts import current_accounts
 from tessera.plans.app import impossible_travel_logins
 from tessera.plans.ledger import CLEAN_LEDGER_CTE, booked_entries, clean_ledger
 from tessera.plans.monitoring import transfer_pass_through
+from tessera.session import cut_lineage, scratch_path
 from tessera.sources.tables import Tables
 
 DAY_SECONDS = 86_400
@@ -41,8 +42,10 @@ def micros(time: str | Column) -> Column:
 def _island(df: DataFrame, by: str, time: str, gap: int, name: str, tiebreak: Sequence[str] = ()) -> DataFrame:
     """Number the runs of rows in which each comes at most ``gap`` microseconds after the one before.
 
-    Times are long counts. Rows are put in order per key and 30 days, so a busy key is spread out.
+    Times are long counts. Rows are put in order per key and 30 days, so a busy key is spread out. ``df`` is
+    read several times and therefore stored first.
     """
+    df = cut_lineage(df)
     bucket = F.floor(F.col(time) / (30 * DAY_SECONDS * SECOND))
     before = bucketed_previous(df, [by], bucket, [time, *tiebreak], [])
     starts = before.withColumn("_start", F.coalesce(F.col(time) - F.col(f"_prev.{time}") > gap, F.lit(True)).cast("int"))
@@ -56,13 +59,14 @@ def bursts(visits: DataFrame, minutes: int, accounts: int) -> DataFrame:
     counts from an entry until its next one or until ``minutes`` have passed, so the number of accounts
     at any time is a running sum of arrivals and departures, and no merchant is joined with itself.
     """
+    visits = cut_lineage(visits)  # few beside all entries, and read several times
     span = minutes * 60 * SECOND
     hour = F.floor(F.col("t") / (3_600 * SECOND))
     times = visits.select("merchant_id", "account_id", "t").distinct()
     held = bucketed_next(times, ["merchant_id", "account_id"], hour, ["t"], [])
     leaves = F.least(F.col("t") + span, F.coalesce(F.col("_next.t"), F.col("t") + span))
     changes = held.select("merchant_id", F.explode(F.array(F.struct("t", F.lit(1).alias("d")), F.struct(leaves.alias("t"), F.lit(-1).alias("d")))).alias("c"))
-    steps = changes.groupBy("merchant_id", F.col("c.t").alias("t")).agg(F.sum("c.d").alias("d"), F.max("c.d").alias("came"))
+    steps = cut_lineage(changes.groupBy("merchant_id", F.col("c.t").alias("t")).agg(F.sum("c.d").alias("d"), F.max("c.d").alias("came")))
     present = bucketed_running(steps, ["merchant_id"], hour, ["t"], "d")
     alerts = present.where((F.col("came") > 0) & (F.col("_cum") >= accounts)).select("merchant_id", "t", F.col("_cum").alias("accounts"))
     # Two windows share an entry exactly when the second alert comes before the first window's length has passed.
@@ -246,6 +250,5 @@ def write_fraud_cases(spark: SparkSession, root: str, path: str) -> DataFrame:
 
 
 def fraud_case_queue(spark: SparkSession, root: str) -> DataFrame:
-    from tessera.session import scratch_path
-
+    """One case for each account and run of alerts, read back from the stored case list."""
     return write_fraud_cases(spark, root, scratch_path(spark, "fraud-cases"))
