@@ -8,6 +8,8 @@ changed); no rows are collected.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,34 +43,40 @@ def connected_components(edges: DataFrame, node: str, via: str) -> DataFrame:
     return labels.select(F.col("n").alias(node), F.col("label").alias("cluster_id"))
 
 
-def follow_parents(nodes: DataFrame, node: str, parent: str) -> DataFrame:
+def follow_parents(nodes: DataFrame, node: str, parent: str, steps: int = 8) -> DataFrame:
     """Walk each node's parent links to the top.
 
     Returns (node, path, status): ``path`` lists the nodes reached, starting with the
     node itself, without repeats; ``status`` is 'ok' when the walk ends at a null
     parent, 'orphan' when a parent id names no node, 'cycle' when it reaches a node
     already on the path.
+
+    Every round walks ``steps`` links and stores the walks once. Finished walks are set
+    aside, so a round handles only those that still go on.
     """
-    links = nodes.select(F.col(node).alias("_cur"), F.col(parent).alias("_next"), F.lit(True).alias("_found"))
-    state = nodes.select(
+    links = nodes.select(F.col(node).alias("_at"), F.col(parent).alias("_next"))
+    walks = nodes.select(
         F.col(node).alias("id"), F.array(F.col(node)).alias("path"), F.col(parent).alias("_cur"), F.lit(None).cast("string").alias("status")
-    )
-    state = cut_lineage(state)
+    ).repartition("id")
+    finished = []
     while True:
-        done = state.where(F.col("status").isNotNull())
-        active = state.where(F.col("status").isNull()).join(links, "_cur", "left")
-        status = (
-            F.when(F.col("_cur").isNull(), "ok")
-            .when(F.col("_found").isNull(), "orphan")
-            .when(F.array_contains("path", F.col("_cur")), "cycle")
-        )
-        stepped = active.select(
-            "id",
-            F.when(status.isNull(), F.concat("path", F.array("_cur"))).otherwise(F.col("path")).alias("path"),
-            F.when(status.isNull(), F.col("_next")).otherwise(F.col("_cur")).alias("_cur"),
-            status.alias("status"),
-        )
-        state = cut_lineage(done.unionByName(stepped))
-        if state.where(F.col("status").isNull()).limit(1).count() == 0:
+        for _ in range(steps):
+            ended = (
+                F.when(F.col("status").isNotNull(), F.col("status"))
+                .when(F.col("_cur").isNull(), "ok")
+                .when(F.col("_at").isNull(), "orphan")
+                .when(F.array_contains("path", F.col("_cur")), "cycle")
+            )
+            # A finished walk has no current link, so later steps leave it as it is.
+            walks = walks.join(links, F.col("_cur") == F.col("_at"), "left").withColumn("status", ended).select(
+                "id",
+                F.when(F.col("status").isNull(), F.concat("path", F.array("_cur"))).otherwise(F.col("path")).alias("path"),
+                F.when(F.col("status").isNull(), F.col("_next")).alias("_cur"),
+                "status",
+            )
+        walks = cut_lineage(walks)
+        finished.append(walks.where(F.col("status").isNotNull()))
+        walks = walks.where(F.col("status").isNull())
+        if walks.isEmpty():
             break
-    return state.select(F.col("id").alias(node), "path", "status")
+    return reduce(DataFrame.unionAll, finished).select(F.col("id").alias(node), "path", "status")

@@ -147,6 +147,13 @@ def test_follow_parents_statuses(spark):
     assert got[8] == ("cycle", [8])
 
 
+def test_long_walks_do_not_multiply_the_tasks(spark):
+    df = spark.createDataFrame([(i, i - 1 if i else None) for i in range(12)], "id long, boss long")
+    walks = follow_parents(df, "id", "boss")
+    assert {r.id: (r.status, list(r.path)) for r in walks.collect()} == {i: ("ok", list(range(i, -1, -1))) for i in range(12)}
+    assert walks.rdd.getNumPartitions() <= 8 * df.rdd.getNumPartitions()
+
+
 def test_bucketed_previous_matches_lag(spark):
     rnd = random.Random(11)
     rows = [
