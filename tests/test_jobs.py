@@ -293,3 +293,12 @@ def test_session_and_category_jobs_read_only_what_they_use(spark, data_dir):
     assert "payload" not in sessions and "timings" not in sessions
     groups = spend.monthly_group_change(spark, root)._jdf.queryExecution().executedPlan().toString()
     assert "account_changes" not in groups
+
+
+def test_reporting_chain_of_many_levels(spark, tmp_path):
+    levels = 20
+    rows = [{"staff_id": i, "full_name": "A", "title": "B", "hired_on": dt.date(2025, 1, 1), "manager_id": i - 1 if i else None} for i in range(levels)]
+    full = [tuple(row.get(f.name) for f in SCHEMAS["staff"].fields) for row in rows]
+    spark.createDataFrame(full, SCHEMAS["staff"]).write.parquet(f"{tmp_path}/staff.parquet")
+    got = {r.staff_id: (r.top_id, r.depth, r.chain_status, list(r.path)) for r in reference.staff_reporting_chain(spark, str(tmp_path)).collect()}
+    assert got == {i: (0, i, "ok", list(range(i, -1, -1))) for i in range(levels)}
